@@ -1,0 +1,61 @@
+"""Versioned tables: every write is a new immutable version; readers see the newest committed one.
+
+Without a transactional table format, a job cannot overwrite a Parquet table
+it is reading. A versioned table sidesteps that and survives failures:
+
+* data of version ``n`` lives in the ``version=n`` partition of the folder and
+  is written with dynamic partition overwrite, so a retried write replaces a
+  partial attempt;
+* ``_log`` (a hidden sibling table) records ``n`` only after the data write
+  succeeded; readers use the newest logged version, so a half-written version
+  is never visible.
+
+Older versions are kept (they are the table's history); removing them is a
+housekeeping decision left to the table's owner.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSION_COL = "version"
+
+
+class VersionedTable:
+    """A folder of Parquet files holding successive versions of one table."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.log_path = os.path.join(path, "_log")
+
+    def latest_version(self) -> int | None:
+        """The newest committed version number, or ``None`` for a new table."""
+        try:
+            row = self.spark.read.parquet(self.log_path).agg(F.max(VERSION_COL)).first()
+        except AnalysisException:
+            return None
+        return None if row is None else row[0]
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """Rows of ``version`` (default: newest committed), or ``None`` for a new table."""
+        v = self.latest_version() if version is None else version
+        if v is None:
+            return None
+        # Read the version's own folder: it prunes every other version without
+        # listing them, and keeps the read path distinct from the write path.
+        return self.spark.read.parquet(os.path.join(self.path, f"{VERSION_COL}={v}"))
+
+    def commit(self, df: DataFrame) -> int:
+        """Write ``df`` as the next version and return its number."""
+        v = (self.latest_version() or 0) + 1
+        (df.withColumn(VERSION_COL, F.lit(v)).write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic").partitionBy(VERSION_COL)
+           .parquet(self.path))
+        (self.spark.createDataFrame([(v,)], f"{VERSION_COL} INT")
+           .write.mode("append").parquet(self.log_path))
+        return v
