@@ -15,6 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmart.functions import columns as X
 from fleetmart.functions import masking
 from fleetmart.operators import calendar
 from fleetmart.operators.history import retain_snapshots
@@ -139,9 +140,8 @@ def monthly_refresh(spark: SparkSession, t, as_of: dt.date, current_table: str,
     expected = previous_month_end(as_of)
     current = spark.read.schema(t.fleet_auto.schema).parquet(current_table) \
         .select(*t.fleet_auto.columns)
-    snapshots = VersionedTable(spark, snapshot_table)
     incoming = current.where(F.col("DATE_FROM") == F.lit(expected))
-    snapshots.commit(retain_snapshots(snapshots.read(), incoming, "DATE_FROM", newest=expected))
+    load_snapshot(spark, incoming, snapshot_table, schema=t.fleet_auto.schema)
 
     policy = policy or masking.default_policy()
     if jdbc_url:
@@ -271,6 +271,48 @@ def masked_table_publication(spark: SparkSession, source_dir: str,
     return spark.read.parquet(dest)
 
 
+SNAPSHOTS_KEPT = 3
+
+
+def load_snapshot(spark: SparkSession, incoming: DataFrame, table: str, schema=None,
+                  keep: int = SNAPSHOTS_KEPT, period_col: str = "DATE_FROM") -> DataFrame:
+    """Load one period into the snapshot table (partitioned by period) and expire old periods.
+
+    The rows of the incoming period replace any earlier load of it; periods
+    more than ``keep - 1`` months older than the newest loaded one are dropped.
+    Each load commits a new version of the table, so reloading a period
+    leaves the same content. Returns the table after the load.
+    """
+    snapshots = VersionedTable(spark, table)
+    history = snapshots.read(schema=schema)
+    if history is not None and schema is not None:
+        history = history.select(*schema.fieldNames())
+    kept = retain_snapshots(history, incoming, period_col, keep=keep).drop("snapshot_age")
+    snapshots.commit(kept, partition_by=[period_col])
+    return snapshots.read(schema=schema)
+
+
+def snapshot_retention(spark: SparkSession, source_dir: str, newest: dt.date = PERIOD) -> DataFrame:
+    """Load the automated fleet month by month into the snapshot table, then reload the newest.
+
+    The result keeps the current, previous and two-month-old periods, each
+    row once per source row, labelled with its age in months.
+    """
+    t = inputs(spark, source_dir)
+    fleet = t.fleet_auto
+    periods = [r[0] for r in fleet.where(F.col("DATE_FROM").isNotNull())
+               .select("DATE_FROM").distinct().orderBy("DATE_FROM").collect()]
+    table = table_path(spark, "fleet_snapshots", source_dir)
+    current = None
+    for p in periods + [newest]:
+        current = load_snapshot(spark, fleet.where(F.col("DATE_FROM") == F.lit(p)), table,
+                                schema=fleet.schema)
+    latest = current.agg(F.max("DATE_FROM")).first()[0]
+    aged = current.withColumn("snapshot_age", X.months_between_ends(F.lit(latest), "DATE_FROM"))
+    return aged.select("CD_COMPANY", "CD_CONTRACT", "KEY_CONTRACT", "DATE_FROM", "snapshot_age",
+                       "AVG_PRICE_VEHICLE")
+
+
 def status_document(spark: SparkSession, status_path: str) -> dict:
     """Read back the JSON status document written by :func:`monthly_refresh`."""
     text = spark.read.text(status_path).first()[0]

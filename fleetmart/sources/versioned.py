@@ -17,10 +17,12 @@ housekeeping decision left to the table's owner.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 VERSION_COL = "version"
 
@@ -41,20 +43,24 @@ class VersionedTable:
             return None
         return None if row is None else row[0]
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """Rows of ``version`` (default: newest committed), or ``None`` for a new table."""
+    def read(self, version: int | None = None, schema: StructType | None = None) -> DataFrame | None:
+        """Rows of ``version`` (default: newest committed), or ``None`` for a new table.
+
+        ``schema`` fixes the column types, including those of partition columns.
+        """
         v = self.latest_version() if version is None else version
         if v is None:
             return None
         # Read the version's own folder: it prunes every other version without
         # listing them, and keeps the read path distinct from the write path.
-        return self.spark.read.parquet(os.path.join(self.path, f"{VERSION_COL}={v}"))
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(os.path.join(self.path, f"{VERSION_COL}={v}"))
 
-    def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number."""
+    def commit(self, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        """Write ``df`` as the next version (partitioned by ``partition_by`` within it)."""
         v = (self.latest_version() or 0) + 1
         (df.withColumn(VERSION_COL, F.lit(v)).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").partitionBy(VERSION_COL)
+           .option("partitionOverwriteMode", "dynamic").partitionBy(VERSION_COL, *partition_by)
            .parquet(self.path))
         (self.spark.createDataFrame([(v,)], f"{VERSION_COL} INT")
            .write.mode("append").parquet(self.log_path))
