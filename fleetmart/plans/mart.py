@@ -7,7 +7,7 @@ Plan shape, chosen for scale:
 2. The feeds are stacked with ``UNION ALL``; only the used-car feed is
    deduplicated (a shuffle of that feed alone).
 3. Stock rows are the running master contracts no feed reports: an anti join
-   against the projected key column of the union, never a collected key list.
+   against the feeds' raw key columns, never a collected key list.
 4. All per-contract lookups (contract and vehicle masters, battery, mileage,
    accounting, depreciation) are folded into one narrow facts table, so the
    wide contract rows are shuffled once, on (subsidiary, contract).
@@ -75,6 +75,22 @@ def conformed_feeds(src: MartInputs, schema: StructType, as_of: dt.date) -> Data
     return union_feeds(conform_columns(f, schema) for f in feeds)
 
 
+def reported_contract_keys(src: MartInputs) -> DataFrame:
+    """``KEY_CONTRACT`` of every row the feeds report, taken from the raw key columns.
+
+    Deduplicating a feed cannot change its set of keys, so the anti join of
+    the stock gap fill reads one narrow column per feed instead of the
+    deduplicated, conformed union.
+    """
+    manual = feed_ops.manual_feed_rows(src.fleet_manual, src.fleet).select(
+        X.composite_key("CD_COMPANY", "CD_CONTRACT").alias("KEY_CONTRACT"))
+    keys = [src.fleet.select("KEY_CONTRACT"), manual, src.orders.select("KEY_CONTRACT"),
+            src.used_sales.select("KEY_CONTRACT")]
+    keys += [f.select("KEY_CONTRACT") for f in (src.fleet_secondary, src.used_sales_secondary)
+             if f is not None]
+    return union_feeds(keys)
+
+
 def build_contract_mart(src: MartInputs, as_of: dt.date = AS_OF,
                         schema: StructType | None = None,
                         stock_count: Observation | None = None) -> DataFrame:
@@ -86,7 +102,7 @@ def build_contract_mart(src: MartInputs, as_of: dt.date = AS_OF,
     schema = schema or contract_table_schema()
     reported = conformed_feeds(src, schema, as_of)
     stock = conform_columns(feed_ops.feed_stock(src.contracts, src.vehicles, as_of), schema)
-    added = unreported(stock, reported.select("KEY_CONTRACT"), "KEY_CONTRACT")
+    added = unreported(stock, reported_contract_keys(src), "KEY_CONTRACT")
     if stock_count is not None:
         added = added.observe(stock_count, F.count(F.lit(1)).alias("stock_rows"))
     mart = reported.unionByName(added)
