@@ -132,8 +132,11 @@ def monthly_refresh(spark: SparkSession, t, as_of: dt.date, current_table: str,
     4. The status is written as one JSON document to ``status_path``.
 
     Rerunning on the same day rewrites the same partitions with the same rows.
+    The status (one row per subsidiary) is computed once and written next to
+    the JSON document; every later step reads it from there.
     """
-    status = refresh_status(t, as_of)
+    sinks.overwrite_table(refresh_status(t, as_of), status_path + "_table")
+    status = spark.read.parquet(status_path + "_table")
     rows = refreshed_rows(t, status)
     sinks.refresh_partitions(rows, current_table, ["CD_COMPANY"])
 
@@ -288,8 +291,8 @@ def load_snapshot(spark: SparkSession, incoming: DataFrame, table: str, schema=N
     if history is not None and schema is not None:
         history = history.select(*schema.fieldNames())
     kept = retain_snapshots(history, incoming, period_col, keep=keep).drop("snapshot_age")
-    snapshots.commit(kept, partition_by=[period_col])
-    return snapshots.read(schema=schema)
+    version = snapshots.commit(kept, partition_by=[period_col])
+    return snapshots.read(version=version, schema=schema)
 
 
 def snapshot_retention(spark: SparkSession, source_dir: str, newest: dt.date = PERIOD) -> DataFrame:

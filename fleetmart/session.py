@@ -10,8 +10,11 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time and splits skewed join partitions;
-# the session time zone pins date arithmetic on timestamps.
+# the session time zone pins date arithmetic on timestamps. The contract table
+# has 181 columns: raising the whole-stage code generation limit above that
+# keeps its projections compiled instead of interpreted.
 RECOMMENDED_CONF: dict[str, str] = {
+    "spark.sql.codegen.maxFields": "400",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -16,6 +16,7 @@ housekeeping decision left to the table's owner.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Sequence
 
@@ -34,14 +35,20 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.log_path = os.path.join(path, "_log")
+        self._latest: int | None = None
 
     def latest_version(self) -> int | None:
-        """The newest committed version number, or ``None`` for a new table."""
-        try:
-            row = self.spark.read.parquet(self.log_path).agg(F.max(VERSION_COL)).first()
-        except AnalysisException:
-            return None
-        return None if row is None else row[0]
+        """The newest committed version number, or ``None`` for a new table.
+
+        Read from the log once per instance and then kept current by :meth:`commit`.
+        """
+        if self._latest is None:
+            try:
+                row = self.spark.read.parquet(self.log_path).agg(F.max(VERSION_COL)).first()
+            except AnalysisException:
+                return None
+            self._latest = None if row is None else row[0]
+        return self._latest
 
     def read(self, version: int | None = None, schema: StructType | None = None) -> DataFrame | None:
         """Rows of ``version`` (default: newest committed), or ``None`` for a new table.
@@ -54,7 +61,15 @@ class VersionedTable:
         # Read the version's own folder: it prunes every other version without
         # listing them, and keeps the read path distinct from the write path.
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(os.path.join(self.path, f"{VERSION_COL}={v}"))
+        try:
+            return reader.parquet(os.path.join(self.path, f"{VERSION_COL}={v}"))
+        except AnalysisException:
+            # A version without rows has no folder: rebuild its (empty) table
+            # from the schema recorded in the log.
+            logged = (self.spark.read.parquet(self.log_path)
+                      .where(F.col(VERSION_COL) == F.lit(v)).select("schema").first())
+            stored = StructType.fromJson(json.loads(logged[0]))
+            return self.spark.createDataFrame([], schema or stored)
 
     def commit(self, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Write ``df`` as the next version (partitioned by ``partition_by`` within it)."""
@@ -62,6 +77,7 @@ class VersionedTable:
         (df.withColumn(VERSION_COL, F.lit(v)).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic").partitionBy(VERSION_COL, *partition_by)
            .parquet(self.path))
-        (self.spark.createDataFrame([(v,)], f"{VERSION_COL} INT")
+        (self.spark.createDataFrame([(v, df.schema.json())], f"{VERSION_COL} INT, schema STRING")
            .write.mode("append").parquet(self.log_path))
+        self._latest = v
         return v

@@ -1,0 +1,24 @@
+"""Versioned tables: reads see the newest committed version; empty versions read back empty."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+from fleetmart.sources.versioned import VersionedTable
+
+
+def test_versions_and_empty_version(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="versioned-"), "t")
+    table = VersionedTable(spark, path)
+    assert table.read() is None
+    first = spark.createDataFrame([("A", 1), ("B", None)], "k STRING, v INT")
+    assert table.commit(first) == 1
+    assert sorted(table.read().collect()) == sorted(first.collect())
+    empty = spark.createDataFrame([], "k STRING, v INT")
+    assert table.commit(empty) == 2
+    again = VersionedTable(spark, path)
+    assert again.latest_version() == 2
+    assert again.read().count() == 0
+    assert again.read().columns == ["k", "v"]
+    assert sorted(again.read(version=1).collect()) == sorted(first.collect())
