@@ -26,7 +26,8 @@ def retain_snapshots(history: DataFrame | None, incoming: DataFrame, period_col:
     months older than the newest period are dropped, and every row is labelled
     with its age in months. Loading the same period twice gives the same result.
     ``newest`` is the newest period after the load; when omitted it is read
-    from the data (a one-value aggregate).
+    from the data (a one-value aggregate, computed now so that chained loads
+    do not nest their plans).
     """
     incoming = incoming.where(F.col(period_col).isNotNull()).drop(age_col)
     if history is None:

@@ -310,8 +310,8 @@ def snapshot_retention(spark: SparkSession, source_dir: str, newest: dt.date = P
     for p in periods + [newest]:
         current = load_snapshot(spark, fleet.where(F.col("DATE_FROM") == F.lit(p)), table,
                                 schema=fleet.schema)
-    latest = current.agg(F.max("DATE_FROM")).first()[0]
-    aged = current.withColumn("snapshot_age", X.months_between_ends(F.lit(latest), "DATE_FROM"))
+    latest = current.agg(F.max("DATE_FROM")).scalar()
+    aged = current.withColumn("snapshot_age", X.months_between_ends(latest, "DATE_FROM"))
     return aged.select("CD_COMPANY", "CD_CONTRACT", "KEY_CONTRACT", "DATE_FROM", "snapshot_age",
                        "AVG_PRICE_VEHICLE")
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.plans.common import PERIOD, fleet_period, inputs
@@ -49,13 +49,12 @@ def approx_top_models(spark: SparkSession, source_dir: str, period: dt.date = PE
     """Generic models holding more than ``report_share`` of the fleet rows of ``period``.
 
     Counts are partial-aggregated per task before the shuffle; the share test
-    runs on the per-model counts (one row per model), whose total is the
-    number of rows.
+    compares each model's count with the total, a scalar subquery over the
+    per-model counts (one row per model).
     """
     t = inputs(spark, source_dir)
     counts = (fleet_period(t, period).groupBy(F.col("DESC_GENERIC_MODEL").alias("model"))
               .agg(F.count(F.lit(1)).alias("__n")))
-    total = F.sum("__n").over(Window.partitionBy())
-    return (counts.withColumn("__total", total)
-            .where(F.col("model").isNotNull() & (F.col("__n") > F.lit(report_share) * F.col("__total")))
+    total = counts.agg(F.sum("__n")).scalar()
+    return (counts.where(F.col("model").isNotNull() & (F.col("__n") > F.lit(report_share) * total))
             .select("model", F.col("__n").cast("double").alias("approx_rows")))
