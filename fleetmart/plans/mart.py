@@ -175,6 +175,24 @@ def contract_mart_build(spark: SparkSession, source_dir: str, as_of: dt.date = A
     return spark.read.parquet(dest).select(*CONTRACT_MART_COLUMNS)
 
 
+def contract_table_audit(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
+                         period: dt.date = PERIOD) -> DataFrame:
+    """Audit of the contract table per subsidiary and source.
+
+    Rows, distinct contract keys, rows the contract master could not enrich
+    (no vehicle code), rows whose rate was defaulted, and the vehicle value in
+    euro. Built on the same lazy plan as the table, so it can run before a
+    write to check what the write would publish.
+    """
+    table = build_contract_mart(mart_inputs(spark, source_dir, period), as_of)
+    return (table.groupBy("SUBSIDIARY_CODE", "SOURCE_TABLE")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.countDistinct("KEY_CONTRACT").alias("contracts"),
+                 F.count(F.when(F.col("VEHICLECODE").isNull(), 1)).alias("no_vehicle_code"),
+                 F.count(F.when(F.col("RATE_DEFAULTED"), 1)).alias("rate_defaulted"),
+                 F.sum("PRICE_VEHICLE_AM_EUR").alias("vehicle_value_eur")))
+
+
 def fleet_value_by_subsidiary_source(spark: SparkSession, source_dir: str,
                                      period: dt.date = PERIOD,
                                      as_of: dt.date = AS_OF) -> DataFrame:

@@ -47,6 +47,26 @@ def due_for_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF
         "subsidiaryCode", "ISO_COUNTRY_CODE", "REFRESH_WAVE", "working_day")
 
 
+def refresh_schedule(spark: SparkSession, source_dir: str, month: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
+    """The date in ``month`` on which each subsidiary's refresh wave falls in its country.
+
+    A wave is a working-day number, so the refresh date is the wave-th working
+    day of the month in the subsidiary's country (NULL without a country).
+    """
+    t = inputs(spark, source_dir)
+    first = month.replace(day=1)
+    last = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
+    cal = (calendar.working_day_calendar(t.subsidiaries.select(F.col("ISO_COUNTRY_CODE").alias("country")),
+                                         t.holidays, first, last)
+           .where(F.col("is_working"))
+           .select(F.col("country").alias("__c"), F.col("working_day").alias("__wd"),
+                   F.col("date").alias("refresh_date")))
+    subs = t.subsidiaries.select("subsidiaryCode", "ISO_COUNTRY_CODE", "REFRESH_WAVE")
+    return (subs.join(cal, (F.col("ISO_COUNTRY_CODE") == F.col("__c")) & (F.col("REFRESH_WAVE") == F.col("__wd")),
+                      "left")
+            .select("subsidiaryCode", "ISO_COUNTRY_CODE", "REFRESH_WAVE", "refresh_date"))
+
+
 def previous_month_end(as_of: dt.date) -> dt.date:
     """The last day of the month before ``as_of``: the period a refresh expects."""
     return as_of.replace(day=1) - dt.timedelta(days=1)
