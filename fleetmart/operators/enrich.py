@@ -94,11 +94,15 @@ def battery_averages(specs: DataFrame) -> DataFrame:
 
 def enrich_battery(df: DataFrame, specs: DataFrame, subsidiary: str = SUB,
                    model_code: str = MODEL_CODE, drop_code: bool = True) -> DataFrame:
-    """Attach battery averages on (subsidiary, model code); then drop the model code."""
+    """Attach battery averages on (subsidiary, model code); then drop the model code.
+
+    The averages have one row per (subsidiary, model code), a catalogue-sized
+    table, broadcast once its size is proven small.
+    """
     out = lookup(df, battery_averages(specs),
                  {subsidiary: "dataHeader_subsidiaryCode", model_code: "jatocode"},
                  {"BATTERY_CAPACITY_NOMINAL": "BATTERY_CAPACITY_NOMINAL",
-                  "BATTERY_RANGE": "BATTERY_RANGE"})
+                  "BATTERY_RANGE": "BATTERY_RANGE"}, small=True)
     return out.drop(model_code) if drop_code else out
 
 
@@ -153,13 +157,13 @@ def enrich_depreciation(df: DataFrame, operations: DataFrame, subsidiary: str =
 def enrich_subsidiary(df: DataFrame, subsidiaries: DataFrame, subsidiary: str = SUB) -> DataFrame:
     """Attach hub, back-office system and country codes; fill a missing subsidiary name.
 
-    The dimension has one row per subsidiary; Spark broadcasts it when its
-    size estimate is small.
+    The dimension has one row per subsidiary; it is broadcast once its size
+    is proven small.
     """
     cols = dict(SUBSIDIARY_FACT_COLUMNS)
     cols["SUBSIDIARY_NAME"] = X.normalize_name("COMPANYNAME")
     fill = ["SUBSIDIARY_NAME"] if "SUBSIDIARY_NAME" in df.columns else []
-    return lookup(df, subsidiaries, {subsidiary: "subsidiaryCode"}, cols, fill=fill)
+    return lookup(df, subsidiaries, {subsidiary: "subsidiaryCode"}, cols, fill=fill, small=True)
 
 
 def contract_facts(contracts: DataFrame, vehicles: DataFrame, specs: DataFrame | None,

@@ -20,6 +20,7 @@ from fleetmart.functions import masking
 from fleetmart.operators import calendar
 from fleetmart.operators.history import retain_snapshots
 from fleetmart.operators.quality import validate_rows
+from fleetmart.operators.relational import bounded_broadcast
 from fleetmart.operators.schema import conform_columns
 from fleetmart.plans.common import AS_OF, PERIOD, fleet_period, inputs
 from fleetmart.session import table_path
@@ -218,14 +219,18 @@ def quality_violations(spark: SparkSession, source_dir: str, period: dt.date = P
 
 
 def master_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each subsidiary's newest automated period in one table, with hub and country attached."""
+    """Each subsidiary's newest automated period in one table, with hub and country attached.
+
+    The newest period per subsidiary and the subsidiary dimension are one row
+    per subsidiary and are broadcast once their size is proven small.
+    """
     t = inputs(spark, source_dir)
     fleet = t.fleet_auto.where(F.col("CD_COMPANY").isNotNull() & F.col("DATE_FROM").isNotNull())
     newest = fleet.groupBy(F.col("CD_COMPANY").alias("__sub")).agg(F.max("DATE_FROM").alias("__p"))
-    rows = fleet.join(newest, (F.col("CD_COMPANY") == F.col("__sub"))
+    rows = fleet.join(bounded_broadcast(newest), (F.col("CD_COMPANY") == F.col("__sub"))
                       & (F.col("DATE_FROM") == F.col("__p")), "left_semi")
     subs = t.subsidiaries.select(F.col("subsidiaryCode").alias("__s"), "HUBCODE", "ISO_COUNTRY_CODE")
-    return (rows.join(subs, F.col("CD_COMPANY") == F.col("__s"), "left")
+    return (rows.join(bounded_broadcast(subs), F.col("CD_COMPANY") == F.col("__s"), "left")
             .select("CD_COMPANY", "CD_CONTRACT", "KEY_CONTRACT", "DATE_FROM",
                     F.col("HUBCODE").alias("HUB_NAME"),
                     F.col("ISO_COUNTRY_CODE").alias("COUNTRY_CODE_ISO"), "AVG_PRICE_VEHICLE"))
