@@ -288,7 +288,11 @@ def manual_feed_rows(manual: DataFrame, automated: DataFrame) -> DataFrame:
 
 def feed_fleet_manual(manual: DataFrame, automated: DataFrame) -> DataFrame:
     """Manual fleet files -> contract rows tagged ``FLEET_CSV`` (see :func:`manual_feed_rows`)."""
-    rows = manual_feed_rows(manual, automated)
+    return map_fleet_manual(manual_feed_rows(manual, automated))
+
+
+def map_fleet_manual(rows: DataFrame) -> DataFrame:
+    """Map manual rows already selected by :func:`manual_feed_rows`, tagged ``FLEET_CSV``."""
     derived = {"KEY_CONTRACT": X.composite_key("CD_COMPANY", "CD_CONTRACT"),
                "FUNDED_FLEET": X.funded_flag("HOLDING_CONTRACT_TYPE"),
                **_durations("CONTRACT_DURATION", "START_KM", "CONTRACTUAL_KM")}

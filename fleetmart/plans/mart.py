@@ -63,10 +63,16 @@ class MartInputs:
     used_sales_secondary: DataFrame | None = None
 
 
-def conformed_feeds(src: MartInputs, schema: StructType, as_of: dt.date) -> DataFrame:
-    """The reported feeds conformed to ``schema`` and stacked (no stock rows yet)."""
-    feeds = [feed_ops.feed_fleet(src.fleet),
-             feed_ops.feed_fleet_manual(src.fleet_manual, src.fleet)]
+def conformed_feeds(src: MartInputs, schema: StructType, as_of: dt.date,
+                    manual_rows: DataFrame | None = None) -> DataFrame:
+    """The reported feeds conformed to ``schema`` and stacked (no stock rows yet).
+
+    ``manual_rows`` are the manual rows kept by the precedence rule, when
+    already computed.
+    """
+    if manual_rows is None:
+        manual_rows = feed_ops.manual_feed_rows(src.fleet_manual, src.fleet)
+    feeds = [feed_ops.feed_fleet(src.fleet), feed_ops.map_fleet_manual(manual_rows)]
     if src.fleet_secondary is not None:
         feeds.append(feed_ops.feed_fleet_secondary(src.fleet_secondary))
     feeds += [feed_ops.feed_orders(src.orders), feed_ops.feed_used_sales(src.used_sales, as_of)]
@@ -75,15 +81,16 @@ def conformed_feeds(src: MartInputs, schema: StructType, as_of: dt.date) -> Data
     return union_feeds(conform_columns(f, schema) for f in feeds)
 
 
-def reported_contract_keys(src: MartInputs) -> DataFrame:
+def reported_contract_keys(src: MartInputs, manual_rows: DataFrame | None = None) -> DataFrame:
     """``KEY_CONTRACT`` of every row the feeds report, taken from the raw key columns.
 
     Deduplicating a feed cannot change its set of keys, so the anti join of
     the stock gap fill reads one narrow column per feed instead of the
     deduplicated, conformed union.
     """
-    manual = feed_ops.manual_feed_rows(src.fleet_manual, src.fleet).select(
-        X.composite_key("CD_COMPANY", "CD_CONTRACT").alias("KEY_CONTRACT"))
+    if manual_rows is None:
+        manual_rows = feed_ops.manual_feed_rows(src.fleet_manual, src.fleet)
+    manual = manual_rows.select(X.composite_key("CD_COMPANY", "CD_CONTRACT").alias("KEY_CONTRACT"))
     keys = [src.fleet.select("KEY_CONTRACT"), manual, src.orders.select("KEY_CONTRACT"),
             src.used_sales.select("KEY_CONTRACT")]
     keys += [f.select("KEY_CONTRACT") for f in (src.fleet_secondary, src.used_sales_secondary)
@@ -100,9 +107,10 @@ def build_contract_mart(src: MartInputs, as_of: dt.date = AS_OF,
     it is filled once the returned frame has been written.
     """
     schema = schema or contract_table_schema()
-    reported = conformed_feeds(src, schema, as_of)
+    manual_rows = feed_ops.manual_feed_rows(src.fleet_manual, src.fleet)
+    reported = conformed_feeds(src, schema, as_of, manual_rows)
     stock = conform_columns(feed_ops.feed_stock(src.contracts, src.vehicles, as_of), schema)
-    added = unreported(stock, reported_contract_keys(src), "KEY_CONTRACT")
+    added = unreported(stock, reported_contract_keys(src, manual_rows), "KEY_CONTRACT")
     if stock_count is not None:
         added = added.observe(stock_count, F.count(F.lit(1)).alias("stock_rows"))
     mart = reported.unionByName(added)
