@@ -154,10 +154,12 @@ def monthly_refresh(spark: SparkSession, t, as_of: dt.date, current_table: str,
 
     Rerunning on the same day rewrites the same partitions with the same rows.
     The status (one row per subsidiary) is computed once and written next to
-    the JSON document; every later step reads it from there.
+    the JSON document, one folder per refresh day; every later step reads it
+    from there.
     """
-    sinks.overwrite_table(refresh_status(t, as_of), status_path + "_table")
-    status = spark.read.parquet(status_path + "_table")
+    status_table = f"{status_path}_by_day/as_of={as_of.isoformat()}"
+    sinks.overwrite_table(refresh_status(t, as_of), status_table)
+    status = spark.read.parquet(status_table)
     rows = refreshed_rows(t, status)
     sinks.refresh_partitions(rows, current_table, ["CD_COMPANY"])
 
