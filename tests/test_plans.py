@@ -37,3 +37,17 @@ def test_result_independent_of_partitioning(spark, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_feeds_never_shuffled_by_subsidiary(spark):
+    """With automatic broadcasts off (as for inputs too large to estimate), the manual feed's
+    precedence joins still broadcast their per-subsidiary sides instead of shuffling the feed."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        df = feeds.feed_fleet_manual(spark, data_dir("sf0.01"))
+        text = plan_text(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(CD_COMPANY" not in text
+    assert "BroadcastHashJoin" in text
