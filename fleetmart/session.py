@@ -43,22 +43,28 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+SHARED_DIR_CONF = "fleetmart.shared.dir"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs cut lineage and keep their state tables there. When the setting is
-    absent on a local session (tests, a laptop) a fresh private folder is made
-    and registered; on a cluster the setting is required, because a
-    machine-local folder is not visible to other executors.
+    Jobs cut lineage and keep their state tables there. A checkpoint folder
+    set on the context (``setCheckpointDir``) is used as well. When neither is
+    set on a local session (tests, a laptop) a fresh private folder is made
+    and registered as the checkpoint folder; on a cluster the setting is
+    required, because a machine-local folder is not visible to executors.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    candidates = [spark.conf.get("spark.checkpoint.dir", None),
+                  spark.sparkContext.getConf().get("spark.checkpoint.dir", None),
+                  spark.conf.get(SHARED_DIR_CONF, None),
+                  spark.sparkContext.getCheckpointDir()]
+    base = next((c for c in candidates if c), None)
     if not base:
         if not _is_local(spark):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         base = tempfile.mkdtemp(prefix="fleetmart-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        spark.conf.set(SHARED_DIR_CONF, base)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))
     return base
