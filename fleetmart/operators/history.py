@@ -83,16 +83,16 @@ def compare_periods(old: DataFrame, new: DataFrame, keys: Sequence[str],
                     measures: Sequence[str], deltas: dict[str, str]) -> DataFrame:
     """Classify each key as added, removed, changed, unchanged or ambiguous between two snapshots.
 
-    Each side is deduplicated and reduced to one row per key first (a key with
-    two distinct rows on a side is ``ambiguous``), then the sides are full
-    outer joined on the keys. ``deltas`` maps an output name to a measure;
-    it is new minus old when both sides give values and the key is not
-    ambiguous.
+    Each side is deduplicated over all its columns and reduced to one row per
+    key first (a key with two distinct rows on a side is ``ambiguous``, even if
+    they differ outside the measures), then the sides are full outer joined on
+    the keys. ``deltas`` maps an output name to a measure; it is new minus old
+    when both sides give values and the key is not ambiguous.
     """
     keys, measures = list(keys), list(measures)
 
     def side(df: DataFrame, tag: str) -> DataFrame:
-        d = df.select(*keys, *measures).distinct()
+        d = df.distinct()
         return d.groupBy(*keys).agg(
             F.count(F.lit(1)).alias(f"__n_{tag}"),
             *[F.min(m).alias(f"{m}__{tag}") for m in measures])

@@ -1,8 +1,8 @@
 -- Contract changes between the October and November reports.
-WITH o AS (SELECT DISTINCT CD_COMPANY, CD_CONTRACT, AVG_PRICE_VEHICLE, CONTRACTUAL_KM, CONTRACT_DURATION, HOLDING_CONTRACT_STATUS
-           FROM fleet_auto WHERE DATE_FROM = DATE '2025-10-31' AND CD_COMPANY IS NOT NULL AND CD_CONTRACT IS NOT NULL),
-n AS (SELECT DISTINCT CD_COMPANY, CD_CONTRACT, AVG_PRICE_VEHICLE, CONTRACTUAL_KM, CONTRACT_DURATION, HOLDING_CONTRACT_STATUS
-      FROM fleet_auto WHERE DATE_FROM = DATE '2025-11-30' AND CD_COMPANY IS NOT NULL AND CD_CONTRACT IS NOT NULL),
+WITH o AS (SELECT DISTINCT * FROM fleet_auto
+           WHERE DATE_FROM = DATE '2025-10-31' AND CD_COMPANY IS NOT NULL AND CD_CONTRACT IS NOT NULL),
+n AS (SELECT DISTINCT * FROM fleet_auto
+      WHERE DATE_FROM = DATE '2025-11-30' AND CD_COMPANY IS NOT NULL AND CD_CONTRACT IS NOT NULL),
 oc AS (SELECT CD_COMPANY, CD_CONTRACT, count(*) AS n, min(AVG_PRICE_VEHICLE) AS p, min(CONTRACTUAL_KM) AS k,
               min(CONTRACT_DURATION) AS d, min(HOLDING_CONTRACT_STATUS) AS s FROM o GROUP BY 1, 2),
 nc AS (SELECT CD_COMPANY, CD_CONTRACT, count(*) AS n, min(AVG_PRICE_VEHICLE) AS p, min(CONTRACTUAL_KM) AS k,

@@ -203,14 +203,20 @@ def test_keep_last_mask(spark):
 
 
 def test_compare_periods_classification(spark):
-    old = spark.createDataFrame([("S", "1", 10.0), ("S", "2", 5.0), ("S", "3", None), ("S", "5", 1.0),
-                                 ("S", "5", 2.0)], "s STRING, c STRING, p DOUBLE")
-    new = spark.createDataFrame([("S", "1", 12.0), ("S", "3", None), ("S", "4", 7.0), ("S", "5", 1.0)],
-                                "s STRING, c STRING, p DOUBLE")
+    old = spark.createDataFrame([("S", "1", 10.0, "a"), ("S", "2", 5.0, "a"), ("S", "3", None, "a"),
+                                 ("S", "5", 1.0, "a"), ("S", "5", 2.0, "a"), ("S", "6", 1.0, "a"),
+                                 ("S", "7", 1.0, "a"), ("S", "7", 1.0, "a")],
+                                "s STRING, c STRING, p DOUBLE, other STRING")
+    new = spark.createDataFrame([("S", "1", 12.0, "a"), ("S", "3", None, "a"), ("S", "4", 7.0, "a"),
+                                 ("S", "5", 1.0, "a"), ("S", "6", 1.0, "a"), ("S", "6", 1.0, "b"),
+                                 ("S", "7", 1.0, "a")], "s STRING, c STRING, p DOUBLE, other STRING")
     out = history.compare_periods(old, new, ["s", "c"], ["p"], {"d": "p"})
+    # Key 6 differs only outside the measures on the new side: still two distinct rows.
+    # Key 7 is an exact repeat on the old side: one row.
     assert rows(out) == [("S", "1", "changed", 2.0), ("S", "2", "removed", None),
                          ("S", "3", "unchanged", None), ("S", "4", "added", None),
-                         ("S", "5", "ambiguous", None)]
+                         ("S", "5", "ambiguous", None), ("S", "6", "ambiguous", None),
+                         ("S", "7", "unchanged", 0.0)]
 
 
 def test_change_versions_runs_and_gaps(spark):
