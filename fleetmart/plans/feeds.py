@@ -11,6 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetmart.functions.columns import composite_key
 from fleetmart.operators import feeds as ops
@@ -72,13 +73,19 @@ def feed_stock(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) ->
 
 def feed_union(spark: SparkSession, source_dir: str, period: dt.date = PERIOD,
                as_of: dt.date = AS_OF) -> DataFrame:
-    """The reported feeds conformed to the contract table and stacked, one row per feed row."""
+    """The reported feeds conformed to the contract table and stacked, one row per feed row.
+
+    Only the returned columns of the contract schema are conformed, which keeps
+    the plan as narrow as the result.
+    """
     from fleetmart.plans.mart import conformed_feeds, mart_inputs
     from fleetmart.plans.target import contract_table_schema
 
-    stacked = conformed_feeds(mart_inputs(spark, source_dir, period), contract_table_schema(), as_of)
-    return stacked.select("SOURCE_TABLE", "SUBSIDIARY_CODE", "CONTRACT_NUMBER", "KEY_CONTRACT",
-                          "SNAPSHOT_PERIOD", "PRICE_VEHICLE_AM_LOC")
+    cols = ["SOURCE_TABLE", "SUBSIDIARY_CODE", "CONTRACT_NUMBER", "KEY_CONTRACT", "SNAPSHOT_PERIOD",
+            "PRICE_VEHICLE_AM_LOC"]
+    full = contract_table_schema()
+    narrow = StructType([full[c] for c in cols])
+    return conformed_feeds(mart_inputs(spark, source_dir, period), narrow, as_of)
 
 
 def _stock_candidates(t, as_of: dt.date) -> DataFrame:
