@@ -31,8 +31,7 @@ from fleetmart.functions import columns as X
 from fleetmart.functions.masking import default_policy, mask_columns
 from fleetmart.operators import feeds as feed_ops
 from fleetmart.operators.currency import convert_currency, enrich_rate
-from fleetmart.operators.enrich import (CONTRACT_FACT_COLUMNS, VEHICLE_FACT_COLUMNS,
-                                        contract_facts, enrich_subsidiary)
+from fleetmart.operators.enrich import contract_facts, enrich_subsidiary
 from fleetmart.operators.relational import lookup, union_feeds, unreported
 from fleetmart.operators.schema import conform_columns
 from fleetmart.plans.common import AS_OF, PERIOD, fleet_period, inputs
@@ -223,7 +222,3 @@ def fleet_value_by_subsidiary_source(spark: SparkSession, source_dir: str,
                          F.col("SOURCE_TABLE").alias("source"))
             .agg(F.count(F.lit(1)).alias("contracts"),
                  F.sum("PRICE_VEHICLE_AM_EUR").alias("vehicle_value_eur")))
-
-
-__all__ = ["MartInputs", "build_contract_mart", "refresh_contract_table", "contract_mart_build",
-           "fleet_value_by_subsidiary_source", "CONTRACT_FACT_COLUMNS", "VEHICLE_FACT_COLUMNS"]
