@@ -20,9 +20,17 @@ def _ddl(name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet",
                file_name: str | None = None) -> DataFrame:
-    """Read input table ``name`` from ``folder`` with its declared schema."""
+    """Read input table ``name`` from ``folder`` with its declared schema.
+
+    ``fmt`` is any Spark file format (``parquet``, ``orc``, ``csv`` with a
+    header line, ``json``); the table is a file or a folder of files named
+    ``<name>.<fmt>`` unless ``file_name`` says otherwise.
+    """
     path = os.path.join(folder, file_name or f"{name}.{fmt}")
-    return spark.read.schema(_ddl(name)).format(fmt).load(path)
+    reader = spark.read.schema(_ddl(name)).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    return reader.load(path)
 
 
 def scan_table(spark: SparkSession, name: str, database: str | None = None,

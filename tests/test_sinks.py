@@ -60,3 +60,13 @@ def test_read_and_scan_with_declared_schema(spark):
     spark.createDataFrame([("x",)], "subsidiaryCode STRING").createOrReplaceTempView("thin_view")
     with pytest.raises(ValueError):
         scan_table(spark, "thin_view", schema_name="subsidiaries")
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json", "orc"])
+def test_input_tables_in_other_formats(spark, fmt):
+    folder = tempfile.mkdtemp(prefix="inputs-")
+    src = read_table(spark, data_dir("odd"), "lease_accounting")
+    sinks.export_dataset(src, os.path.join(folder, f"lease_accounting.{fmt}"), fmt)
+    back = read_table(spark, folder, "lease_accounting", fmt=fmt)
+    assert back.schema == src.schema
+    assert normalized(back.collect()) == normalized(src.collect())
