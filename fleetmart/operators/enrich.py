@@ -88,8 +88,8 @@ def battery_averages(specs: DataFrame) -> DataFrame:
     """Mean capacity and range per (subsidiary, model code) over current rows; NULLs ignored."""
     return (current_rows(specs, "dataHeader_current")
             .groupBy("dataHeader_subsidiaryCode", "jatocode")
-            .agg(F.avg("vehiclebatterycapacity").alias("BATTERY_CAPACITY_NOMINAL"),
-                 F.avg("vehicleelectricrange").alias("BATTERY_RANGE")))
+            .agg(X.exact_avg("vehiclebatterycapacity").alias("BATTERY_CAPACITY_NOMINAL"),
+                 X.exact_avg("vehicleelectricrange").alias("BATTERY_RANGE")))
 
 
 def enrich_battery(df: DataFrame, specs: DataFrame, subsidiary: str = SUB,

@@ -197,7 +197,7 @@ def contract_table_audit(spark: SparkSession, source_dir: str, as_of: dt.date =
                  F.countDistinct("KEY_CONTRACT").alias("contracts"),
                  F.count(F.when(F.col("VEHICLECODE").isNull(), 1)).alias("no_vehicle_code"),
                  F.count(F.when(F.col("RATE_DEFAULTED"), 1)).alias("rate_defaulted"),
-                 F.sum("PRICE_VEHICLE_AM_EUR").alias("vehicle_value_eur")))
+                 X.exact_sum("PRICE_VEHICLE_AM_EUR").alias("vehicle_value_eur")))
 
 
 def fleet_value_by_subsidiary_source(spark: SparkSession, source_dir: str,
@@ -221,4 +221,4 @@ def fleet_value_by_subsidiary_source(spark: SparkSession, source_dir: str,
     return (rows.groupBy(F.col("SUBSIDIARY_CODE").alias("subsidiary"),
                          F.col("SOURCE_TABLE").alias("source"))
             .agg(F.count(F.lit(1)).alias("contracts"),
-                 F.sum("PRICE_VEHICLE_AM_EUR").alias("vehicle_value_eur")))
+                 X.exact_sum("PRICE_VEHICLE_AM_EUR").alias("vehicle_value_eur")))
