@@ -92,27 +92,33 @@ def _stock_candidates(t, as_of: dt.date) -> DataFrame:
     return ops.feed_stock(t.contract_master, t.vehicle_master, as_of)
 
 
+STOCK_GAP_COLUMNS = ["SOURCE_TABLE", "SUBSIDIARY_CODE", "CONTRACT_NUMBER", "KEY_CONTRACT",
+                     "SNAPSHOT_PERIOD", "VEHICLECODE"]
+
+
 def stock_gap_fill(spark: SparkSession, source_dir: str, period: dt.date = PERIOD,
                    as_of: dt.date = AS_OF) -> DataFrame:
-    """Running master contracts no feed reports, appended to the reported rows as stock.
+    """Running master contracts no feed reports, appended to the contract rows as stock.
 
-    Writes the reported keys plus the appended stock rows to a table (a full
-    overwrite, so a rerun leaves the same table), logs how many stock rows
-    were added and returns those rows as read back from the table.
+    Writes the contract rows of the reported feeds (key columns) with the
+    unreported stock rows appended - a full overwrite, so a rerun leaves the
+    same table - logs how many stock rows were added and returns those rows
+    as read back from the table.
     """
-    t = inputs(spark, source_dir)
-    cols = ["SOURCE_TABLE", "SUBSIDIARY_CODE", "CONTRACT_NUMBER", "KEY_CONTRACT", "VEHICLECODE"]
-    reported = reported_keys(t, period)
-    added = unreported(_stock_candidates(t, as_of).select(*cols), reported, "KEY_CONTRACT")
+    from fleetmart.plans.mart import conformed_feeds, mart_inputs, reported_contract_keys
+    from fleetmart.plans.target import contract_table_schema
+
+    full = contract_table_schema()
+    narrow = StructType([full[c] for c in STOCK_GAP_COLUMNS])
+    src = mart_inputs(spark, source_dir, period)
+    manual_rows = ops.manual_feed_rows(src.fleet_manual, src.fleet)
+    reported = conformed_feeds(src, narrow, as_of, manual_rows)
+    stock = conform_columns(ops.feed_stock(src.contracts, src.vehicles, as_of), narrow)
+    added = unreported(stock, reported_contract_keys(src, manual_rows), "KEY_CONTRACT")
     obs = Observation("stock_gap_fill")
     added = added.observe(obs, F.count(F.lit(1)).alias("stock_rows"))
-    table = (reported.select(F.lit("REPORTED").alias("SOURCE_TABLE"),
-                             F.lit(None).cast("string").alias("SUBSIDIARY_CODE"),
-                             F.lit(None).cast("string").alias("CONTRACT_NUMBER"),
-                             "KEY_CONTRACT", F.lit(None).cast("string").alias("VEHICLECODE"))
-             .unionByName(added))
-    dest = table_path(spark, "contract_keys_with_stock", source_dir)
-    overwrite_table(table, dest)
+    dest = table_path(spark, "contract_rows_with_stock", source_dir)
+    overwrite_table(reported.unionByName(added), dest)
     log.info("stock gap fill: %d stock rows added", obs.get.get("stock_rows", 0))
     return (spark.read.parquet(dest).where(F.col("SOURCE_TABLE") == "STOCK")
             .select("SUBSIDIARY_CODE", "CONTRACT_NUMBER", "KEY_CONTRACT", "VEHICLECODE"))
