@@ -27,22 +27,3 @@ def inputs(spark: SparkSession, source_dir: str) -> TableSet:
 def fleet_period(tables: TableSet, period: dt.date = PERIOD) -> DataFrame:
     """Automated fleet rows of one reporting period (pushed down to the Parquet scan)."""
     return tables.fleet_auto.where(F.col("DATE_FROM") == F.lit(period))
-
-
-def reported_keys(tables: TableSet, period: dt.date = PERIOD) -> DataFrame:
-    """Contract keys reported by the feeds of a period (column ``KEY_CONTRACT``).
-
-    Automated fleet rows of the period, orders and used-car sales send their
-    key; manual files contribute subsidiary ``_`` contract of the rows the
-    manual-feed rule keeps.
-    """
-    from fleetmart.functions.columns import composite_key
-    from fleetmart.operators.feeds import manual_feed_rows
-
-    fleet = fleet_period(tables, period)
-    manual = manual_feed_rows(tables.fleet_manual, fleet).select(
-        composite_key("CD_COMPANY", "CD_CONTRACT").alias("KEY_CONTRACT"))
-    return (fleet.select("KEY_CONTRACT")
-            .unionByName(tables.lease_orders.select("KEY_CONTRACT"))
-            .unionByName(tables.used_car_sales.select("KEY_CONTRACT"))
-            .unionByName(manual))

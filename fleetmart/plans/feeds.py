@@ -17,7 +17,7 @@ from fleetmart.functions.columns import composite_key
 from fleetmart.operators import feeds as ops
 from fleetmart.operators.relational import exclude_covered_groups, latest_batch, unreported
 from fleetmart.operators.schema import conform_columns
-from fleetmart.plans.common import AS_OF, PERIOD, fleet_period, inputs, reported_keys
+from fleetmart.plans.common import AS_OF, PERIOD, fleet_period, inputs
 from fleetmart.session import table_path
 from fleetmart.sources.sinks import overwrite_table
 
@@ -88,10 +88,6 @@ def feed_union(spark: SparkSession, source_dir: str, period: dt.date = PERIOD,
     return conformed_feeds(mart_inputs(spark, source_dir, period), narrow, as_of)
 
 
-def _stock_candidates(t, as_of: dt.date) -> DataFrame:
-    return ops.feed_stock(t.contract_master, t.vehicle_master, as_of)
-
-
 STOCK_GAP_COLUMNS = ["SOURCE_TABLE", "SUBSIDIARY_CODE", "CONTRACT_NUMBER", "KEY_CONTRACT",
                      "SNAPSHOT_PERIOD", "VEHICLECODE"]
 
@@ -127,9 +123,11 @@ def stock_gap_fill(spark: SparkSession, source_dir: str, period: dt.date = PERIO
 def stock_rows_by_subsidiary(spark: SparkSession, source_dir: str, period: dt.date = PERIOD,
                              as_of: dt.date = AS_OF) -> DataFrame:
     """Audit count of stock rows the contract table gains, per subsidiary."""
-    t = inputs(spark, source_dir)
-    added = unreported(_stock_candidates(t, as_of).select("SUBSIDIARY_CODE", "KEY_CONTRACT"),
-                       reported_keys(t, period), "KEY_CONTRACT")
+    from fleetmart.plans.mart import mart_inputs, reported_contract_keys
+
+    src = mart_inputs(spark, source_dir, period)
+    stock = ops.feed_stock(src.contracts, src.vehicles, as_of).select("SUBSIDIARY_CODE", "KEY_CONTRACT")
+    added = unreported(stock, reported_contract_keys(src), "KEY_CONTRACT")
     return (added.groupBy(F.col("SUBSIDIARY_CODE").alias("subsidiaryCode"))
             .agg(F.count(F.lit(1)).alias("stock_rows")))
 

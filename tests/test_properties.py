@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetmart.operators import calendar, relational, schema
 from fleetmart.plans import enrichment, feeds
-from fleetmart.plans.common import fleet_period, inputs, reported_keys
+from fleetmart.plans.common import fleet_period, inputs
+from fleetmart.plans.mart import mart_inputs, reported_contract_keys
 from tests.conftest import data_dir
 
 SLOW = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
@@ -28,7 +29,7 @@ def test_unique_key_lookups_keep_row_count(spark):
 def test_stock_keys_never_reported(spark):
     src = data_dir("odd")
     stock = feeds.stock_gap_fill(spark, src).select("KEY_CONTRACT").where(F.col("KEY_CONTRACT").isNotNull())
-    reported = reported_keys(inputs(spark, src))
+    reported = reported_contract_keys(mart_inputs(spark, src))
     assert stock.join(reported, "KEY_CONTRACT").count() == 0
 
 
