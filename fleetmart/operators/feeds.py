@@ -20,234 +20,457 @@ from fleetmart.operators.schema import map_columns
 
 # Column mapping of the automated fleet feed (target name: source column).
 FLEET_COLUMNS = {
-    "KEY_CONTRACT": "KEY_CONTRACT", "SUBSIDIARY_CODE": "CD_COMPANY",
-    "CONTRACT_NUMBER": "CD_CONTRACT", "SNAPSHOT_PERIOD": "DATE_FROM",
-    "CUSTOMER_NAME": "ACCOUNT_NAME", "EST_RETURN_DATE": "CD_DAY_RETURN",
-    "VEHICLE_BODY_LOCAL_CODE": "BODYGROUP_LOCAL", "CONTRACTUAL_KM": "CONTRACTUAL_KM",
-    "CONTRACT_DURATION": "CONTRACT_DURATION", "PRODUCT_TYPE_HOLDING": "HOLDING_CONTRACT_TYPE",
-    "PRICE_OPTIONAL_AM_LOC": "AVG_PRICE_OPTIONAL", "CONTRACT_STATUS_HOLDING": "HOLDING_CONTRACT_STATUS",
-    "CUSTOMER_LEGAL_TYPE": "HOLDING_CUSTOMERPROFILE", "BUY_BACK_AGREEMENT_FLAG": "BUY_BACK",
-    "USED_CAR_LEASE_FLAG": "LEASE_BACK", "SEAT_NUMBER": "SEATNB",
-    "PRICE_VEHICLE_AM_LOC": "AVG_PRICE_VEHICLE", "PRICE_VEHICLE_DISC_AM_LOC": "AVG_DISCOUNT_PRICE",
-    "CONTRACT_STATUS_LOCAL_CODE": "CONTRACT_STATUS_LOCAL", "TRANSMISSION_LOCAL_CODE": "GEAR_BOX_LOCAL",
-    "CC": "CC", "OVERDUE_DAYS_CURRENT": "AVG_OVERDUE_DAYS", "START_KM": "START_KM",
-    "VEHICLE_BODY_HOLDING": "BODY_GROUP", "VEHICLE_TYPE_HOLDING": "DESC_VEHICLETYPE",
-    "VEHICLE_TYPE_LOCAL_CODE": "VEHICLETYPE_LOCAL", "MODEL_DESCRIPTION": "DESC_MODDESCRIPTION",
-    "DATE_INS": "DATE_INS", "CO2_EMISSIONS": "CO2_EMISSIONS", "PLATE": "CD_PLATE",
-    "MAKE_HOLDING": "DESC_MAKE", "DOORS_NUMBER": "CD_DOORS_NUMBER",
-    "FUEL_TYPE_HOLDING": "DESC_FUELTYPE", "DESC_COMPANY": "DESC_COMPANY",
-    "COUNTRY": "DESC_COUNTRY", "CD_CURRENCY": "CD_CURRENCY",
-    "TRANSMISSION_HOLDING": "GEAR_BOX", "DATE_REFRESH": "DATE_REFRESH", "VAT_PCT": "VAT",
-    "THA_NORMALIZED_NAME": "THA_NORMALIZED_NAME", "INSCOPE": "INSCOPE",
-    "NETBOOKVALUEAMOUNT": "NETBOOKVALUEAMOUNT", "RV_BASE_AM_LOC": "RV_BASE_AMOUNT",
-    "VEHICLE_STATUS_LOCAL_CODE": "VEH_STATUS_CD", "SUBSIDIARY_NAME": "DESC_COMPANY",
-    "MIGRATED_FLAG": "MIGRATED", "PRODUCT_TYPE_LOCAL_CODE": "CONTRACT_TYPE_LOCAL",
-    "FUNDED_FLEET": "FUNDED_FLEET", "MAKE_LOCAL_CODE": "MODEL_LOCAL",
-    "MODEL_HOLDING": "DESC_GENERIC_MODEL", "MARKET_SECTOR_HOLDING": "DESC_MAKETSECTOR",
-    "FUEL_TYPE_LOCAL_CODE": "FUEL_LOCAL", "DIN_HORSEPOWER": "DIN", "ORDER_DATE": "ORDERING_DATE",
-    "START_DATE": "CD_DAY_START", "VEHICLE_COLOR": "COLOR", "FUEL_TYPE_PREDICTED": "FUEL_PREDICTED",
-    "OVERDUE_FLAG": "ISOVERDUE", "VEHICLE_STATUS_HOLDING": "VEH_STATUS_DESC", "VIN": "VIN",
+    "BUY_BACK_AGREEMENT_FLAG": "BUY_BACK",
+    "CC": "CC",
+    "CD_CURRENCY": "CD_CURRENCY",
+    "CO2_EMISSIONS": "CO2_EMISSIONS",
+    "CONTRACTUAL_KM": "CONTRACTUAL_KM",
+    "CONTRACT_DURATION": "CONTRACT_DURATION",
+    "CONTRACT_NUMBER": "CD_CONTRACT",
+    "CONTRACT_STATUS_HOLDING": "HOLDING_CONTRACT_STATUS",
+    "CONTRACT_STATUS_LOCAL_CODE": "CONTRACT_STATUS_LOCAL",
+    "COUNTRY": "DESC_COUNTRY",
+    "CUSTOMER_LEGAL_TYPE": "HOLDING_CUSTOMERPROFILE",
+    "CUSTOMER_NAME": "ACCOUNT_NAME",
+    "DATE_INS": "DATE_INS",
+    "DATE_REFRESH": "DATE_REFRESH",
+    "DESC_COMPANY": "DESC_COMPANY",
+    "DIN_HORSEPOWER": "DIN",
+    "DOORS_NUMBER": "CD_DOORS_NUMBER",
+    "EST_RETURN_DATE": "CD_DAY_RETURN",
+    "FUEL_TYPE_HOLDING": "DESC_FUELTYPE",
+    "FUEL_TYPE_LOCAL_CODE": "FUEL_LOCAL",
+    "FUEL_TYPE_PREDICTED": "FUEL_PREDICTED",
+    "FUNDED_FLEET": "FUNDED_FLEET",
+    "INSCOPE": "INSCOPE",
+    "KEY_CONTRACT": "KEY_CONTRACT",
+    "MAKE_HOLDING": "DESC_MAKE",
+    "MAKE_LOCAL_CODE": "MODEL_LOCAL",
+    "MARKET_SECTOR_HOLDING": "DESC_MAKETSECTOR",
+    "MIGRATED_FLAG": "MIGRATED",
+    "MODEL_DESCRIPTION": "DESC_MODDESCRIPTION",
+    "MODEL_HOLDING": "DESC_GENERIC_MODEL",
+    "NETBOOKVALUEAMOUNT": "NETBOOKVALUEAMOUNT",
+    "ORDER_DATE": "ORDERING_DATE",
+    "OVERDUE_DAYS_CURRENT": "AVG_OVERDUE_DAYS",
+    "OVERDUE_FLAG": "ISOVERDUE",
+    "PLATE": "CD_PLATE",
+    "PRICE_OPTIONAL_AM_LOC": "AVG_PRICE_OPTIONAL",
+    "PRICE_VEHICLE_AM_LOC": "AVG_PRICE_VEHICLE",
+    "PRICE_VEHICLE_DISC_AM_LOC": "AVG_DISCOUNT_PRICE",
+    "PRODUCT_TYPE_HOLDING": "HOLDING_CONTRACT_TYPE",
+    "PRODUCT_TYPE_LOCAL_CODE": "CONTRACT_TYPE_LOCAL",
+    "RV_BASE_AM_LOC": "RV_BASE_AMOUNT",
+    "SEAT_NUMBER": "SEATNB",
+    "SNAPSHOT_PERIOD": "DATE_FROM",
+    "START_DATE": "CD_DAY_START",
+    "START_KM": "START_KM",
+    "SUBSIDIARY_CODE": "CD_COMPANY",
+    "SUBSIDIARY_NAME": "DESC_COMPANY",
+    "THA_NORMALIZED_NAME": "THA_NORMALIZED_NAME",
+    "TRANSMISSION_HOLDING": "GEAR_BOX",
+    "TRANSMISSION_LOCAL_CODE": "GEAR_BOX_LOCAL",
+    "USED_CAR_LEASE_FLAG": "LEASE_BACK",
+    "VAT_PCT": "VAT",
+    "VEHICLE_BODY_HOLDING": "BODY_GROUP",
+    "VEHICLE_BODY_LOCAL_CODE": "BODYGROUP_LOCAL",
+    "VEHICLE_COLOR": "COLOR",
+    "VEHICLE_STATUS_HOLDING": "VEH_STATUS_DESC",
+    "VEHICLE_STATUS_LOCAL_CODE": "VEH_STATUS_CD",
+    "VEHICLE_TYPE_HOLDING": "DESC_VEHICLETYPE",
+    "VEHICLE_TYPE_LOCAL_CODE": "VEHICLETYPE_LOCAL",
+    "VIN": "VIN",
 }
 
 # Column mapping of the manually submitted fleet files.
 FLEET_MANUAL_COLUMNS = {
-    "SUBSIDIARY_CODE": "CD_COMPANY", "EST_RETURN_DATE": "CD_DAY_RETURN",
-    "CONTRACT_NUMBER": "CD_CONTRACT", "CC": "CC", "DIN_HORSEPOWER": "DIN",
-    "MARKET_SECTOR_HOLDING": "DESC_MAKETSECTOR", "OVERDUE_DAYS_CURRENT": "AVG_OVERDUE_DAYS",
-    "START_KM": "START_KM", "CAMPAIGN": "CAMPAIGN", "CONTRACTUAL_KM": "CONTRACTUAL_KM",
-    "PRICE_VEHICLE_AM_LOC": "AVG_PRICE_VEHICLE", "PRICE_VEHICLE_DISC_AM_LOC": "AVG_DISCOUNT_PRICE",
-    "PRICE_OPTIONAL_AM_LOC": "AVG_PRICE_OPTIONAL", "CONTRACT_DURATION": "CONTRACT_DURATION",
-    "OVERDUE_FLAG": "ISOVERDUE", "PRODUCT_TYPE_HOLDING": "HOLDING_CONTRACT_TYPE",
-    "CONTRACT_STATUS_HOLDING": "HOLDING_CONTRACT_STATUS", "BUY_BACK_AGREEMENT_FLAG": "BUY_BACK",
-    "USED_CAR_LEASE_FLAG": "LEASE_BACK", "SEAT_NUMBER": "SEATNB",
-    "VEHICLE_BODY_HOLDING": "BODY_GROUP", "VEHICLE_TYPE_HOLDING": "DESC_VEHICLETYPE",
-    "MODEL_DESCRIPTION": "DESC_MODDESCRIPTION", "CUSTOMER_NAME": "ACCOUNT_NAME",
-    "CO2_EMISSIONS": "CO2_EMISSIONS", "VEHICLE_COLOR": "COLOR", "START_DATE": "CD_DAY_START",
-    "MODEL_HOLDING": "DESC_GENERIC_MODEL", "PLATE": "CD_PLATE", "MAKE_HOLDING": "DESC_MAKE",
-    "DOORS_NUMBER": "CD_DOORS_NUMBER", "FUEL_TYPE_HOLDING": "DESC_FUELTYPE",
-    "DESC_COMPANY": "DESC_COMPANY", "COUNTRY": "DESC_COUNTRY", "CD_CURRENCY": "CD_CURRENCY",
-    "TRANSMISSION_HOLDING": "GEAR_BOX", "DATE_REFRESH": "DATE_REFRESH",
-    "UCS_RESULT": "UCS_RESULT", "RV_BASE_AM_LOC": "RV_BASE_AMOUNT",
-    "SNAPSHOT_PERIOD": "DATE_SNAPSHOT", "SUBSIDIARY_NAME": "DESC_COMPANY", "VAT": "VAT",
+    "BUY_BACK_AGREEMENT_FLAG": "BUY_BACK",
+    "CAMPAIGN": "CAMPAIGN",
+    "CC": "CC",
+    "CD_CURRENCY": "CD_CURRENCY",
+    "CO2_EMISSIONS": "CO2_EMISSIONS",
+    "CONTRACTUAL_KM": "CONTRACTUAL_KM",
+    "CONTRACT_DURATION": "CONTRACT_DURATION",
+    "CONTRACT_NUMBER": "CD_CONTRACT",
+    "CONTRACT_STATUS_HOLDING": "HOLDING_CONTRACT_STATUS",
+    "COUNTRY": "DESC_COUNTRY",
+    "CUSTOMER_NAME": "ACCOUNT_NAME",
+    "DATE_REFRESH": "DATE_REFRESH",
+    "DESC_COMPANY": "DESC_COMPANY",
+    "DIN_HORSEPOWER": "DIN",
+    "DOORS_NUMBER": "CD_DOORS_NUMBER",
+    "EST_RETURN_DATE": "CD_DAY_RETURN",
+    "FUEL_TYPE_HOLDING": "DESC_FUELTYPE",
+    "MAKE_HOLDING": "DESC_MAKE",
+    "MARKET_SECTOR_HOLDING": "DESC_MAKETSECTOR",
+    "MODEL_DESCRIPTION": "DESC_MODDESCRIPTION",
+    "MODEL_HOLDING": "DESC_GENERIC_MODEL",
+    "OVERDUE_DAYS_CURRENT": "AVG_OVERDUE_DAYS",
+    "OVERDUE_FLAG": "ISOVERDUE",
+    "PLATE": "CD_PLATE",
+    "PRICE_OPTIONAL_AM_LOC": "AVG_PRICE_OPTIONAL",
+    "PRICE_VEHICLE_AM_LOC": "AVG_PRICE_VEHICLE",
+    "PRICE_VEHICLE_DISC_AM_LOC": "AVG_DISCOUNT_PRICE",
+    "PRODUCT_TYPE_HOLDING": "HOLDING_CONTRACT_TYPE",
+    "RV_BASE_AM_LOC": "RV_BASE_AMOUNT",
+    "SEAT_NUMBER": "SEATNB",
+    "SNAPSHOT_PERIOD": "DATE_SNAPSHOT",
+    "START_DATE": "CD_DAY_START",
+    "START_KM": "START_KM",
+    "SUBSIDIARY_CODE": "CD_COMPANY",
+    "SUBSIDIARY_NAME": "DESC_COMPANY",
     "THA_NORMALIZED_NAME": "THA_NORMALIZED_NAME",
+    "TRANSMISSION_HOLDING": "GEAR_BOX",
+    "UCS_RESULT": "UCS_RESULT",
+    "USED_CAR_LEASE_FLAG": "LEASE_BACK",
+    "VAT": "VAT",
+    "VEHICLE_BODY_HOLDING": "BODY_GROUP",
+    "VEHICLE_COLOR": "COLOR",
+    "VEHICLE_TYPE_HOLDING": "DESC_VEHICLETYPE",
 }
 
 # Column mapping of the second fleet feed.
 FLEET_SECONDARY_COLUMNS = {
-    "VIN": "VIN", "KEY_CONTRACT": "KEY_CONTRACT", "SUBSIDIARY_CODE": "CD_COMPANY",
-    "EST_RETURN_DATE": "CD_DAY_RETURN", "CONTRACT_NUMBER": "CD_CONTRACT",
-    "CD_CURRENCY": "CD_CURRENCY", "CONTRACT_DURATION": "CONTRACT_DURATION",
-    "CONTRACTUAL_KM": "CONTRACTUAL_KM", "PLATE": "CD_PLATE",
-    "PRODUCT_TYPE_HOLDING": "HOLDING_CONTRACT_TYPE", "CONTRACT_STATUS_HOLDING": "HOLDING_CONTRACT_STATUS",
-    "BUY_BACK_AGREEMENT_FLAG": "BUY_BACK", "USED_CAR_LEASE_FLAG": "LEASE_BACK",
-    "SEAT_NUMBER": "SEATNB", "INSCOPE": "INSCOPE", "RV_BASE_AM_LOC": "RV_BASE_AMOUNT",
-    "CO2_EMISSIONS": "CO2_EMISSIONS", "DOORS_NUMBER": "CD_DOORS_NUMBER",
-    "FUEL_TYPE_HOLDING": "DESC_FUELTYPE", "TRANSMISSION_HOLDING": "GEAR_BOX",
-    "MODEL_HOLDING": "DESC_GENERIC_MODEL", "VEHICLE_TYPE_HOLDING": "DESC_VEHICLETYPE",
-    "VEHICLE_STATUS_LOCAL_CODE": "VEH_STATUS_CD", "MODEL_DESCRIPTION": "DESC_MODDESCRIPTION",
-    "MAKE_HOLDING": "DESC_MAKE", "COUNTRY": "DESC_COUNTRY", "PRICE_OPTIONAL_AM_LOC": "AVG_PRICE_OPTIONAL",
-    "PRICE_VEHICLE_AM_LOC": "AVG_PRICE_VEHICLE", "PRICE_VEHICLE_DISC_AM_LOC": "AVG_DISCOUNT_PRICE",
-    "VEHICLE_BODY_HOLDING": "BODY_GROUP", "CUSTOMER_LEGAL_TYPE": "HOLDING_CUSTOMERPROFILE",
-    "SNAPSHOT_PERIOD": "DATE_FROM", "CONTRACT_STATUS_LOCAL_CODE": "CONTRACT_STATUS_LOCAL",
-    "PRODUCT_TYPE_LOCAL_CODE": "CONTRACT_TYPE_LOCAL", "TRANSMISSION_LOCAL_CODE": "GEAR_BOX_LOCAL",
-    "VEHICLE_TYPE_LOCAL_CODE": "VEHICLETYPE_LOCAL", "MAKE_LOCAL_CODE": "MODEL_LOCAL",
-    "FUEL_TYPE_LOCAL_CODE": "FUEL_LOCAL", "VEHICLE_BODY_LOCAL_CODE": "BODYGROUP_LOCAL",
-    "MIGRATED_FLAG": "MIGRATED", "OVERDUE_FLAG": "ISOVERDUE", "OVERDUE_DAYS_CURRENT": "AVG_OVERDUE_DAYS",
-    "LAST_KNOWN_KM_DATE": "LAST_KNOWN_MILEAGE_DATE", "VEHICLE_STATUS_HOLDING": "VEH_STATUS_DESC",
-    "DATE_REFRESH": "DATE_REFRESH", "THA_NORMALIZED_NAME": "THA_NORMALIZED_NAME",
-    "CC": "CC", "DIN_HORSEPOWER": "DIN", "MARKET_SECTOR_HOLDING": "DESC_MAKETSECTOR",
-    "VEHICLE_COLOR": "COLOR", "ORDER_DATE": "ORDER_DATE", "START_DATE": "CD_DAY_START",
-    "START_KM": "START_KM", "EST_END_BOOK_VALUE_AM_LOC": "BOOK_VALUE",
+    "BUY_BACK_AGREEMENT_FLAG": "BUY_BACK",
+    "CC": "CC",
+    "CD_CURRENCY": "CD_CURRENCY",
+    "CO2_EMISSIONS": "CO2_EMISSIONS",
+    "CONTRACTUAL_KM": "CONTRACTUAL_KM",
+    "CONTRACT_DURATION": "CONTRACT_DURATION",
+    "CONTRACT_NUMBER": "CD_CONTRACT",
+    "CONTRACT_STATUS_HOLDING": "HOLDING_CONTRACT_STATUS",
+    "CONTRACT_STATUS_LOCAL_CODE": "CONTRACT_STATUS_LOCAL",
+    "COUNTRY": "DESC_COUNTRY",
+    "CUSTOMER_LEGAL_TYPE": "HOLDING_CUSTOMERPROFILE",
+    "DATE_REFRESH": "DATE_REFRESH",
+    "DIN_HORSEPOWER": "DIN",
+    "DOORS_NUMBER": "CD_DOORS_NUMBER",
     "EST_END_BOOK_VALUE_AM_EUR": "BOOK_VALUE_EURO",
+    "EST_END_BOOK_VALUE_AM_LOC": "BOOK_VALUE",
+    "EST_RETURN_DATE": "CD_DAY_RETURN",
+    "FUEL_TYPE_HOLDING": "DESC_FUELTYPE",
+    "FUEL_TYPE_LOCAL_CODE": "FUEL_LOCAL",
+    "INSCOPE": "INSCOPE",
+    "KEY_CONTRACT": "KEY_CONTRACT",
+    "LAST_KNOWN_KM_DATE": "LAST_KNOWN_MILEAGE_DATE",
+    "MAKE_HOLDING": "DESC_MAKE",
+    "MAKE_LOCAL_CODE": "MODEL_LOCAL",
+    "MARKET_SECTOR_HOLDING": "DESC_MAKETSECTOR",
+    "MIGRATED_FLAG": "MIGRATED",
+    "MODEL_DESCRIPTION": "DESC_MODDESCRIPTION",
+    "MODEL_HOLDING": "DESC_GENERIC_MODEL",
+    "ORDER_DATE": "ORDER_DATE",
+    "OVERDUE_DAYS_CURRENT": "AVG_OVERDUE_DAYS",
+    "OVERDUE_FLAG": "ISOVERDUE",
+    "PLATE": "CD_PLATE",
+    "PRICE_OPTIONAL_AM_LOC": "AVG_PRICE_OPTIONAL",
+    "PRICE_VEHICLE_AM_LOC": "AVG_PRICE_VEHICLE",
+    "PRICE_VEHICLE_DISC_AM_LOC": "AVG_DISCOUNT_PRICE",
+    "PRODUCT_TYPE_HOLDING": "HOLDING_CONTRACT_TYPE",
+    "PRODUCT_TYPE_LOCAL_CODE": "CONTRACT_TYPE_LOCAL",
+    "RV_BASE_AM_LOC": "RV_BASE_AMOUNT",
+    "SEAT_NUMBER": "SEATNB",
+    "SNAPSHOT_PERIOD": "DATE_FROM",
+    "START_DATE": "CD_DAY_START",
+    "START_KM": "START_KM",
+    "SUBSIDIARY_CODE": "CD_COMPANY",
+    "THA_NORMALIZED_NAME": "THA_NORMALIZED_NAME",
+    "TRANSMISSION_HOLDING": "GEAR_BOX",
+    "TRANSMISSION_LOCAL_CODE": "GEAR_BOX_LOCAL",
+    "USED_CAR_LEASE_FLAG": "LEASE_BACK",
+    "VEHICLE_BODY_HOLDING": "BODY_GROUP",
+    "VEHICLE_BODY_LOCAL_CODE": "BODYGROUP_LOCAL",
+    "VEHICLE_COLOR": "COLOR",
+    "VEHICLE_STATUS_HOLDING": "VEH_STATUS_DESC",
+    "VEHICLE_STATUS_LOCAL_CODE": "VEH_STATUS_CD",
+    "VEHICLE_TYPE_HOLDING": "DESC_VEHICLETYPE",
+    "VEHICLE_TYPE_LOCAL_CODE": "VEHICLETYPE_LOCAL",
+    "VIN": "VIN",
 }
 
 # Column mapping of the orders feed (contracts not yet started).
 ORDER_COLUMNS = {
-    "KEY_CONTRACT": "KEY_CONTRACT", "SUBSIDIARY_CODE": "CD_COMPANY",
-    "CONTRACT_NUMBER": "CD_CONTRACT", "CUSTOMER_NAME": "CUSTOMER_NAME",
-    "EST_RETURN_DATE": "CD_DAY_RETURN", "START_DATE": "CD_DAY_START",
-    "CD_CURRENCY": "CD_CURRENCY", "CONTRACT_DURATION": "CONTRACT_DURATION",
-    "PRICE_VEHICLE_AM_LOC": "AVG_PRICE_VEHICLE", "PRICE_VEHICLE_DISC_AM_LOC": "AVG_DISCOUNT_PRICE",
-    "PRICE_OPTIONAL_AM_LOC": "AVG_PRICE_OPTIONAL", "CONTRACTUAL_KM": "CONTRACTUAL_KM",
-    "OVERDUE_FLAG": "ISOVERDUE", "PRODUCT_TYPE_HOLDING": "HOLDING_CONTRACT_TYPE",
-    "CONTRACT_STATUS_HOLDING": "HOLDING_CONTRACT_STATUS", "CUSTOMER_LEGAL_TYPE": "HOLDING_CUSTOMERPROFILE",
-    "VEHICLE_BODY_LOCAL_CODE": "BODYGROUP_LOCAL", "BUY_BACK_AGREEMENT_FLAG": "BUY_BACK",
-    "USED_CAR_LEASE_FLAG": "LEASE_BACK", "SEAT_NUMBER": "SEATNB",
-    "VEHICLE_BODY_HOLDING": "DESC_BODYGROUP", "VEHICLE_TYPE_HOLDING": "DESC_VEHICLETYPE",
-    "VEHICLE_STATUS_LOCAL_CODE": "VEH_STATUS_CD", "CONTRACT_STATUS_LOCAL_CODE": "CONTRACT_STATUS_LOCAL",
-    "MODEL_HOLDING": "DESC_GENERIC_MODEL", "MODEL_DESCRIPTION": "DESC_MODDESCRIPTION",
-    "PLATE": "CD_PLATE", "VEHICLE_TYPE_LOCAL_CODE": "VEHICLETYPE_LOCAL",
-    "MAKE_HOLDING": "DESC_MAKE", "CO2_EMISSIONS": "CO2_EMISSIONS",
-    "DOORS_NUMBER": "CD_DOORS_NUMBER", "FUEL_TYPE_HOLDING": "DESC_FUELTYPE",
-    "TRANSMISSION_HOLDING": "DESC_GEARBOX", "DESC_COMPANY": "DESC_COMPANY",
-    "COUNTRY": "DESC_COUNTRY", "MARKET_SECTOR": "MARKET_SECTOR", "DATE_INS": "DATE_INS",
-    "VAT": "VAT", "SUBSIDIARY_NAME": "DESC_COMPANY", "PRODUCT_TYPE_LOCAL_CODE": "CONTRACT_TYPE_LOCAL",
-    "MAKE_LOCAL_CODE": "MODEL_LOCAL", "VEHICLE_COLOR": "COLOR",
-    "FUEL_TYPE_LOCAL_CODE": "FUEL_LOCAL", "MARKET_SECTOR_HOLDING": "MARKET_SECTOR",
-    "TRANSMISSION_LOCAL_CODE": "GEAR_BOX_LOCAL", "ORDER_DATE": "CONTRACTDATEORDERING",
-    "DIN_HORSEPOWER": "DIN", "START_KM": "START_KM", "RV_BASE_AM_LOC": "residualValueAmount",
+    "BUY_BACK_AGREEMENT_FLAG": "BUY_BACK",
+    "CD_CURRENCY": "CD_CURRENCY",
+    "CO2_EMISSIONS": "CO2_EMISSIONS",
+    "CONTRACTUAL_KM": "CONTRACTUAL_KM",
+    "CONTRACT_DURATION": "CONTRACT_DURATION",
+    "CONTRACT_NUMBER": "CD_CONTRACT",
+    "CONTRACT_STATUS_HOLDING": "HOLDING_CONTRACT_STATUS",
+    "CONTRACT_STATUS_LOCAL_CODE": "CONTRACT_STATUS_LOCAL",
+    "COUNTRY": "DESC_COUNTRY",
+    "CUSTOMER_LEGAL_TYPE": "HOLDING_CUSTOMERPROFILE",
+    "CUSTOMER_NAME": "CUSTOMER_NAME",
+    "DATE_INS": "DATE_INS",
+    "DESC_COMPANY": "DESC_COMPANY",
+    "DIN_HORSEPOWER": "DIN",
+    "DOORS_NUMBER": "CD_DOORS_NUMBER",
+    "EST_RETURN_DATE": "CD_DAY_RETURN",
+    "FUEL_TYPE_HOLDING": "DESC_FUELTYPE",
+    "FUEL_TYPE_LOCAL_CODE": "FUEL_LOCAL",
+    "KEY_CONTRACT": "KEY_CONTRACT",
+    "MAKE_HOLDING": "DESC_MAKE",
+    "MAKE_LOCAL_CODE": "MODEL_LOCAL",
+    "MARKET_SECTOR": "MARKET_SECTOR",
+    "MARKET_SECTOR_HOLDING": "MARKET_SECTOR",
+    "MODEL_DESCRIPTION": "DESC_MODDESCRIPTION",
+    "MODEL_HOLDING": "DESC_GENERIC_MODEL",
+    "ORDER_DATE": "CONTRACTDATEORDERING",
+    "OVERDUE_FLAG": "ISOVERDUE",
+    "PLATE": "CD_PLATE",
+    "PRICE_OPTIONAL_AM_LOC": "AVG_PRICE_OPTIONAL",
+    "PRICE_VEHICLE_AM_LOC": "AVG_PRICE_VEHICLE",
+    "PRICE_VEHICLE_DISC_AM_LOC": "AVG_DISCOUNT_PRICE",
+    "PRODUCT_TYPE_HOLDING": "HOLDING_CONTRACT_TYPE",
+    "PRODUCT_TYPE_LOCAL_CODE": "CONTRACT_TYPE_LOCAL",
+    "RV_BASE_AM_LOC": "residualValueAmount",
+    "SEAT_NUMBER": "SEATNB",
+    "START_DATE": "CD_DAY_START",
+    "START_KM": "START_KM",
+    "SUBSIDIARY_CODE": "CD_COMPANY",
+    "SUBSIDIARY_NAME": "DESC_COMPANY",
+    "TRANSMISSION_HOLDING": "DESC_GEARBOX",
+    "TRANSMISSION_LOCAL_CODE": "GEAR_BOX_LOCAL",
+    "USED_CAR_LEASE_FLAG": "LEASE_BACK",
+    "VAT": "VAT",
+    "VEHICLE_BODY_HOLDING": "DESC_BODYGROUP",
+    "VEHICLE_BODY_LOCAL_CODE": "BODYGROUP_LOCAL",
+    "VEHICLE_COLOR": "COLOR",
+    "VEHICLE_STATUS_LOCAL_CODE": "VEH_STATUS_CD",
+    "VEHICLE_TYPE_HOLDING": "DESC_VEHICLETYPE",
+    "VEHICLE_TYPE_LOCAL_CODE": "VEHICLETYPE_LOCAL",
     "VIN": "VIN",
 }
 
 # Column mapping of the used-car sales feed.
 USED_SALES_COLUMNS = {
-    "KEY_CONTRACT": "KEY_CONTRACT", "START_DATE": "CONTRACT_START_DATE",
-    "SUBSIDIARY_CODE": "CD_COMPANY", "CONTRACT_NUMBER": "CD_CONTRACT",
-    "CONTRACT_DURATION": "CONTRACT_DURATION", "EST_RETURN_DATE": "CONTRACT_RETURN_DATE",
-    "CONTRACT_START_DATE": "CONTRACT_START_DATE", "CONTRACT_RETURN_DATE": "CONTRACT_RETURN_DATE",
-    "PLATE": "CD_PLATE", "CAR_SOLD": "CAR_SOLD_Y_N", "CD_CURRENCY": "CD_CURRENCY",
-    "CO2_EMISSIONS": "CO2_EMISSIONS", "CONTRACTUAL_KM": "CONTRACTUAL_KM",
-    "CUSTOMER_DISPUTES_AM_LOC": "CUSTOMER_DISPUTES", "CUSTOMER_ID": "CUSTOMER_ID",
-    "MAKE_HOLDING": "DESC_MAKE", "COUNTRY": "DESC_COUNTRY", "FUEL_TYPE_HOLDING": "DESC_FUELTYPE",
-    "TRANSMISSION_HOLDING": "DESC_GEARBOX", "MODEL_HOLDING": "DESC_GENERIC_MODEL",
-    "VEHICLE_TYPE_HOLDING": "DESC_VEHICLETYPE", "VEHICLE_STATUS_LOCAL_CODE": "VEH_STATUS_CD",
-    "VEHICLE_BODY_LOCAL_CODE": "BODYGROUP_LOCAL", "TRANSMISSION_LOCAL_CODE": "GEARBOX_LOCAL",
-    "MAKE_LOCAL_CODE": "MODEL_LOCAL", "CC": "CC", "DIN_HORSEPOWER": "DIN", "START_KM": "START_KM",
-    "SALE_DATE": "USED_CAR_SALE_DATE", "MODEL_DESCRIPTION": "DESC_MODDESCRIPTION",
+    "ACCOUNTNAME_NVA": "ACCOUNTNAME_NVA",
+    "ACT_END_BOOK_VALUE_AM_LOC": "NET_BOOK_VALUE",
+    "AGE_VEHICLE": "AGE_VEHICLE",
+    "BUY_BACK_AGREEMENT_FLAG": "BUY_BACK",
+    "CAR_SOLD": "CAR_SOLD_Y_N",
+    "CC": "CC",
+    "CD_CURRENCY": "CD_CURRENCY",
+    "CO2_EMISSIONS": "CO2_EMISSIONS",
+    "CONTRACTUAL_KM": "CONTRACTUAL_KM",
+    "CONTRACT_DURATION": "CONTRACT_DURATION",
+    "CONTRACT_NUMBER": "CD_CONTRACT",
+    "CONTRACT_RETURN_DATE": "CONTRACT_RETURN_DATE",
+    "CONTRACT_START_DATE": "CONTRACT_START_DATE",
+    "CONTRACT_STATUS_HOLDING": "HOLDING_CONTRACT_STATUS",
+    "CONTRACT_STATUS_LOCAL_CODE": "CONTRACT_STATUS_LOCAL",
+    "COUNTRY": "DESC_COUNTRY",
+    "CUSTOMER_DISPUTES_AM_LOC": "CUSTOMER_DISPUTES",
+    "CUSTOMER_ID": "CUSTOMER_ID",
+    "CUSTOMER_LEGAL_TYPE": "HOLDING_CUSTOMERPROFILE",
+    "DATE_REFRESH": "DATE_REFRESH",
+    "DELIVERY_COLLECTION_COSTS_AM_LOC": "DELIVERY_COLLECTION_COSTS",
+    "DIN_HORSEPOWER": "DIN",
+    "DOORS_NUMBER": "CD_DOORS_NUMBER",
     "EARLY_TERM_INCOME_AM_LOC": "EARLY_TERMINATION_INCOME",
-    "CONTRACT_STATUS_LOCAL_CODE": "CONTRACT_STATUS_LOCAL", "VEHICLE_TYPE_LOCAL_CODE": "VEHICLETYPE_LOCAL",
-    "ERROR_MSG": "ERROR_MSG", "EXCESS_MILEAGE_CHARGE_MAINT": "EXCESS_MILEAGE_CHARGE_MAINT",
-    "EXCESS_MILEAGE_AM_LOC": "EXCESS_MILEAGE_CHARGE", "EXCLUDE_FOR_ANALYSIS": "EXCLUDE_FOR_ANALYSIS",
-    "PROCEEDS_FROM_SALE_AM_LOC": "GROUP_PROCCEDS", "PRODUCT_TYPE_HOLDING": "HOLDING_CONTRACT_TYPE",
-    "CONTRACT_STATUS_HOLDING": "HOLDING_CONTRACT_STATUS", "CUSTOMER_LEGAL_TYPE": "HOLDING_CUSTOMERPROFILE",
-    "INCLUDED_IN_PALBS": "INCLUDED_IN_PALBS", "VEHICLE_BODY_HOLDING": "DESC_BODYGROUP",
-    "MARKET_SECTOR_HOLDING": "MARKET_SECTOR", "INSCOPE": "INSCOPE",
-    "BUY_BACK_AGREEMENT_FLAG": "BUY_BACK", "USED_CAR_LEASE_FLAG": "LEASE_BACK",
-    "LP_OPTIONS": "LP_OPTIONS", "MARKET_SECTOR": "MARKET_SECTOR",
+    "ENDED_REASON_HOLDING": "TERMINATION_REASON",
+    "ERROR_MSG": "ERROR_MSG",
+    "EST_RETURN_DATE": "CONTRACT_RETURN_DATE",
+    "EXCESS_MILEAGE_AM_LOC": "EXCESS_MILEAGE_CHARGE",
+    "EXCESS_MILEAGE_CHARGE_MAINT": "EXCESS_MILEAGE_CHARGE_MAINT",
+    "EXCLUDE_FOR_ANALYSIS": "EXCLUDE_FOR_ANALYSIS",
+    "FUEL_TYPE_HOLDING": "DESC_FUELTYPE",
+    "FUEL_TYPE_LOCAL_CODE": "FUEL_LOCAL",
+    "INCLUDED_IN_PALBS": "INCLUDED_IN_PALBS",
+    "INSCOPE": "INSCOPE",
+    "KEY_CONTRACT": "KEY_CONTRACT",
+    "LP_OPTIONS": "LP_OPTIONS",
+    "MAKE_HOLDING": "DESC_MAKE",
+    "MAKE_LOCAL_CODE": "MODEL_LOCAL",
     "MARKETING_OTHER_COSTS_AM_LOC": "MARKETING_OTHER_SALE_COSTS",
-    "PRODUCT_TYPE_LOCAL_CODE": "CONTRACT_TYPE_LOCAL", "ACT_END_BOOK_VALUE_AM_LOC": "NET_BOOK_VALUE",
-    "MODEL_AGE": "MODEL_AGE", "MONTH_REPORTED_TO_PALBS": "MONTH_REPORTED_TO_PALBS",
-    "NET_BOOK_VALUE": "NET_BOOK_VALUE", "NET_GUIDE_BOOK_VALUE": "NET_GUIDE_BOOK_VALUE",
-    "NEW_BODYGROUP": "NEW_BODYGROUP", "NEW_GEARBOX": "NEW_GEARBOX",
-    "PER_UCS": "PER_UCS", "UCS_PERFORMANCE": "UCS_PERFORMANCE",
-    "PRICE_OPTIONAL_AM_LOC": "AVG_PRICE_OPTIONAL", "PRICE_VEHICLE_AM_LOC": "AVG_PRICE_VEHICLE",
-    "PRICE_TOTAL_AM_LOC": "TOTAL_SALE_PRICE", "PRICE_VEHICLE_DISC_AM_LOC": "AVG_DISCOUNT_PRICE",
-    "PROFIT_SHARING": "PROFIT_SHARE", "REAL_RETURN_DATE": "REAL_RETURN_DATE",
-    "REAL_RETURN_KM": "REAL_RETURN_KM", "REFURBISHMENT_COST": "REFURBISHMENT_COST",
-    "REGISTRATION_DATE": "REGISTRATION_DATE", "RESIDUALVALUEWITHOUTVAT": "RESIDUALVALUEWITHOUTVAT",
-    "ROUND_AGE_SALES": "ROUND_AGE_SALES", "RV_BASE_AM_LOC": "RV_BASE_AMOUNT",
-    "UCS_PCT": "RV_UCS_PCT", "RV_UCS_PCT2": "RV_UCS_PCT2",
-    "REMARKETING_CHANNEL_HOLDING": "SALE_CHANNEL", "REMARKETING_CHANNEL_LOCAL_CODE": "SALE_CHANNEL_LOCAL",
-    "FUEL_TYPE_LOCAL_CODE": "FUEL_LOCAL", "DOORS_NUMBER": "CD_DOORS_NUMBER",
-    "VEHICLE_COLOR": "COLOR", "SEAT_NUMBER": "SEATNB", "SOURCE_SYS": "SOURCE_SYS",
-    "STOCK_DAYS": "STOCK_DAYS", "TERMINATION_REASON": "TERMINATION_REASON",
-    "UCS_RESULT_AM_LOC": "UCS_RESULT", "UPLIFT_AMOUNT": "UPLIFT_AMOUNT",
-    "UPLIFT_PALBS_ACCOUNT": "UPLIFT_PALBS_ACCOUNT", "UPLIFT": "UPLIFT",
-    "USED_CAR_SALE_AMOUNT": "USED_CAR_SALE_AMOUNT", "VAT": "VAT", "VEH_STATUS": "VEH_STATUS",
-    "VEHICLE_INVENTORY_PROVISION": "VEHICLE_INVENTORY_PROVISION",
-    "VEHICLETYPE_LOCAL": "VEHICLETYPE_LOCAL", "VEHICLE_TYPE_PALBS": "VEHICLE_TYPE_PALBS",
-    "ACCOUNTNAME_NVA": "ACCOUNTNAME_NVA", "AGE_VEHICLE": "AGE_VEHICLE",
-    "ENDED_REASON_HOLDING": "TERMINATION_REASON", "SNAPSHOT_PERIOD": "MONTH_REPORTED_TO_PALBS",
-    "DATE_REFRESH": "DATE_REFRESH", "SUBSIDIARY_NAME": "DESC_COMPANY",
+    "MARKET_SECTOR": "MARKET_SECTOR",
+    "MARKET_SECTOR_HOLDING": "MARKET_SECTOR",
+    "MODEL_AGE": "MODEL_AGE",
+    "MODEL_DESCRIPTION": "DESC_MODDESCRIPTION",
+    "MODEL_HOLDING": "DESC_GENERIC_MODEL",
+    "MONTH_REPORTED_TO_PALBS": "MONTH_REPORTED_TO_PALBS",
+    "NET_BOOK_VALUE": "NET_BOOK_VALUE",
+    "NET_GUIDE_BOOK_VALUE": "NET_GUIDE_BOOK_VALUE",
+    "NEW_BODYGROUP": "NEW_BODYGROUP",
+    "NEW_GEARBOX": "NEW_GEARBOX",
+    "PER_UCS": "PER_UCS",
+    "PLATE": "CD_PLATE",
+    "PRICE_OPTIONAL_AM_LOC": "AVG_PRICE_OPTIONAL",
+    "PRICE_TOTAL_AM_LOC": "TOTAL_SALE_PRICE",
+    "PRICE_VEHICLE_AM_LOC": "AVG_PRICE_VEHICLE",
+    "PRICE_VEHICLE_DISC_AM_LOC": "AVG_DISCOUNT_PRICE",
+    "PROCEEDS_FROM_SALE_AM_LOC": "GROUP_PROCCEDS",
+    "PRODUCT_TYPE_HOLDING": "HOLDING_CONTRACT_TYPE",
+    "PRODUCT_TYPE_LOCAL_CODE": "CONTRACT_TYPE_LOCAL",
+    "PROFIT_SHARING": "PROFIT_SHARE",
+    "REAL_RETURN_DATE": "REAL_RETURN_DATE",
+    "REAL_RETURN_KM": "REAL_RETURN_KM",
     "RECONDITIONING_INCOME_AM_LOC": "RECONDITIONING_INCOME_BILLED",
+    "REFURBISHMENT_COST": "REFURBISHMENT_COST",
     "REFURBISHMENT_COST_AM_LOC": "REFURBISHMENT_COST",
-    "DELIVERY_COLLECTION_COSTS_AM_LOC": "DELIVERY_COLLECTION_COSTS",
+    "REGISTRATION_DATE": "REGISTRATION_DATE",
+    "REMARKETING_CHANNEL_HOLDING": "SALE_CHANNEL",
+    "REMARKETING_CHANNEL_LOCAL_CODE": "SALE_CHANNEL_LOCAL",
+    "RESIDUALVALUEWITHOUTVAT": "RESIDUALVALUEWITHOUTVAT",
+    "ROUND_AGE_SALES": "ROUND_AGE_SALES",
+    "RV_BASE_AM_LOC": "RV_BASE_AMOUNT",
+    "RV_UCS_PCT2": "RV_UCS_PCT2",
+    "SALE_DATE": "USED_CAR_SALE_DATE",
+    "SEAT_NUMBER": "SEATNB",
+    "SNAPSHOT_PERIOD": "MONTH_REPORTED_TO_PALBS",
+    "SOURCE_SYS": "SOURCE_SYS",
+    "START_DATE": "CONTRACT_START_DATE",
+    "START_KM": "START_KM",
+    "STOCK_DAYS": "STOCK_DAYS",
+    "SUBSIDIARY_CODE": "CD_COMPANY",
+    "SUBSIDIARY_NAME": "DESC_COMPANY",
+    "TERMINATION_REASON": "TERMINATION_REASON",
+    "TRANSMISSION_HOLDING": "DESC_GEARBOX",
+    "TRANSMISSION_LOCAL_CODE": "GEARBOX_LOCAL",
+    "UCS_PCT": "RV_UCS_PCT",
+    "UCS_PERFORMANCE": "UCS_PERFORMANCE",
+    "UCS_RESULT_AM_LOC": "UCS_RESULT",
+    "UPLIFT": "UPLIFT",
+    "UPLIFT_AMOUNT": "UPLIFT_AMOUNT",
+    "UPLIFT_PALBS_ACCOUNT": "UPLIFT_PALBS_ACCOUNT",
+    "USED_CAR_LEASE_FLAG": "LEASE_BACK",
+    "USED_CAR_SALE_AMOUNT": "USED_CAR_SALE_AMOUNT",
+    "VAT": "VAT",
+    "VEHICLETYPE_LOCAL": "VEHICLETYPE_LOCAL",
+    "VEHICLE_BODY_HOLDING": "DESC_BODYGROUP",
+    "VEHICLE_BODY_LOCAL_CODE": "BODYGROUP_LOCAL",
+    "VEHICLE_COLOR": "COLOR",
+    "VEHICLE_INVENTORY_PROVISION": "VEHICLE_INVENTORY_PROVISION",
+    "VEHICLE_STATUS_LOCAL_CODE": "VEH_STATUS_CD",
+    "VEHICLE_TYPE_HOLDING": "DESC_VEHICLETYPE",
+    "VEHICLE_TYPE_LOCAL_CODE": "VEHICLETYPE_LOCAL",
+    "VEHICLE_TYPE_PALBS": "VEHICLE_TYPE_PALBS",
+    "VEH_STATUS": "VEH_STATUS",
 }
 
 # Column mapping of the second used-car sales feed.
 USED_SALES_SECONDARY_COLUMNS = {
-    "KEY_CONTRACT": "KEY_CONTRACT", "CONTRACT_NUMBER": "CONTRACT_NUMBER",
-    "CUSTOMER_NAME": "ACCOUNT_NAME", "ACCOUNTNAME_NVA": "ACCOUNTNAME_NVA",
-    "VEHICLE_BODY_HOLDING": "BODY_GROUP", "BUY_BACK_AGREEMENT_FLAG": "BUY_BACK",
-    "CAR_SOLD": "CAR_SOLD_Y_N", "SUBSIDIARY_CODE": "CD_COMPANY",
-    "CONTRACT_DURATION": "CONTRACT_DURATION", "EST_RETURN_DATE": "CONTRACT_RETURN_DATE",
-    "CONTRACTUAL_KM": "CONTRACTUAL_KM", "DOORS_NUMBER": "DOORS_NUMBER",
-    "CO2_EMISSIONS": "CO2_EMISSIONS", "CD_CURRENCY": "CURRENCY", "FUEL_TYPE_HOLDING": "FUEL_TYPE",
-    "TRANSMISSION_HOLDING": "GEARBOX", "MODEL_HOLDING": "GENERIC_MODEL",
-    "CONTRACT_STATUS_HOLDING": "HOLDING_CONTRACT_STATUS", "CUSTOMER_LEGAL_TYPE": "HOLDING_CUSTOMERPROFILE",
-    "PRODUCT_TYPE_HOLDING": "HOLDING_CONTRACT_TYPE", "INSCOPE": "INSCOPE",
-    "USED_CAR_LEASE_FLAG": "LEASE_BACK", "PRICE_ACCESSORIES_AM_LOC": "LIST_PRICE_ACCESSORIES",
-    "MAKE_HOLDING": "MAKE", "MARKET_SECTOR": "MARKET_SECTOR", "MODEL_AGE": "MODEL_AGE",
-    "PLATE": "PLATE", "SEAT_NUMBER": "SEATNB", "MODEL_DESCRIPTION": "DETAILED_MODEL",
-    "THA_NORMALIZED_NAME": "THA_NORMALIZED_NAME", "PRICE_TOTAL_AM_LOC": "TOTAL_SALE_PRICE",
-    "UPLIFT_PALBS_ACCOUNT": "UPLIFT_PALBS_ACCOUNT", "USED_CAR_SALE_AMOUNT": "USED_CAR_SALE_AMOUNT",
-    "VAT": "VAT", "LP_OPTIONS": "LP_OPTIONS", "PROFIT_SHARING": "PROFIT_SHARE",
-    "REAL_RETURN_DATE": "REAL_RETURN_DATE", "REAL_RETURN_KM": "REAL_RETURN_KM",
-    "REFURBISHMENT_COST": "REFURBISHMENT_COST", "REGISTRATION_DATE": "REGISTRATION_DATE",
-    "RESIDUALVALUEWITHOUTVAT": "RESIDUALVALUEWITHOUTVAT", "ROUND_AGE_SALES": "ROUND_AGE_SALES",
-    "RV_BASE_AM_LOC": "RV_BASE_AMOUNT", "UCS_PCT": "RV_UCS_PCT", "RV_UCS_PCT2": "RV_UCS_PCT2",
-    "REMARKETING_CHANNEL_HOLDING": "SALE_CHANNEL", "REMARKETING_CHANNEL_LOCAL_CODE": "SALE_CHANNEL_LOCAL",
-    "SOURCE_SYS": "SOURCE_SYS", "STOCK_DAYS": "STOCK_DAYS", "TERMINATION_REASON": "TERMINATION_REASON",
-    "UCS_RESULT_AM_LOC": "UCS_RESULT", "UPLIFT_AMOUNT": "UPLIFT_AMOUNT",
-    "SALE_DATE": "USED_CAR_SALE_DATE", "VEH_STATUS": "VEH_STATUS",
-    "VEHICLE_INVENTORY_PROVISION": "VEHICLE_INVENTORY_PROVISION", "AGE_VEHICLE": "AGE_VEHICLE",
-    "SNAPSHOT_PERIOD": "MONTH_REPORTED_TO_PALBS", "COUNTRY": "COUNTRY",
-    "VEHICLE_TYPE_HOLDING": "VEHICLE_TYPE", "VEHICLE_STATUS_LOCAL_CODE": "VEH_STATUS_CD",
-    "START_DATE": "CONTRACT_START_DATE", "CONTRACT_STATUS_LOCAL_CODE": "CONTRACT_STATUS_LOCAL",
-    "PRODUCT_TYPE_LOCAL_CODE": "CONTRACT_TYPE_LOCAL", "TRANSMISSION_LOCAL_CODE": "GEARBOX_LOCAL",
-    "VEHICLE_TYPE_LOCAL_CODE": "VEHICLETYPE_LOCAL", "MAKE_LOCAL_CODE": "MODEL_LOCAL",
-    "FUEL_TYPE_LOCAL_CODE": "FUEL_LOCAL", "MARKET_SECTOR_HOLDING": "MARKET_SECTOR",
-    "VEHICLE_BODY_LOCAL_CODE": "BODYGROUP_LOCAL", "DIN_HORSEPOWER": "DIN_HORSEPOWER",
-    "CC": "CUBIC_ENGINE_CAPACITY", "VEHICLE_COLOR": "COLOR", "START_KM": "START_KM",
-    "VEHICLE_TYPE_PALBS": "VEHICLE_TYPE_PALBS", "VIN": "VIN",
+    "ACCOUNTNAME_NVA": "ACCOUNTNAME_NVA",
+    "AGE_VEHICLE": "AGE_VEHICLE",
+    "BUY_BACK_AGREEMENT_FLAG": "BUY_BACK",
+    "CAR_SOLD": "CAR_SOLD_Y_N",
+    "CC": "CUBIC_ENGINE_CAPACITY",
+    "CD_CURRENCY": "CURRENCY",
+    "CO2_EMISSIONS": "CO2_EMISSIONS",
+    "CONTRACTUAL_KM": "CONTRACTUAL_KM",
+    "CONTRACT_DURATION": "CONTRACT_DURATION",
+    "CONTRACT_NUMBER": "CONTRACT_NUMBER",
+    "CONTRACT_STATUS_HOLDING": "HOLDING_CONTRACT_STATUS",
+    "CONTRACT_STATUS_LOCAL_CODE": "CONTRACT_STATUS_LOCAL",
+    "COUNTRY": "COUNTRY",
+    "CUSTOMER_LEGAL_TYPE": "HOLDING_CUSTOMERPROFILE",
+    "CUSTOMER_NAME": "ACCOUNT_NAME",
+    "DIN_HORSEPOWER": "DIN_HORSEPOWER",
+    "DOORS_NUMBER": "DOORS_NUMBER",
+    "EST_RETURN_DATE": "CONTRACT_RETURN_DATE",
+    "FUEL_TYPE_HOLDING": "FUEL_TYPE",
+    "FUEL_TYPE_LOCAL_CODE": "FUEL_LOCAL",
+    "INSCOPE": "INSCOPE",
+    "KEY_CONTRACT": "KEY_CONTRACT",
+    "LP_OPTIONS": "LP_OPTIONS",
+    "MAKE_HOLDING": "MAKE",
+    "MAKE_LOCAL_CODE": "MODEL_LOCAL",
+    "MARKET_SECTOR": "MARKET_SECTOR",
+    "MARKET_SECTOR_HOLDING": "MARKET_SECTOR",
+    "MODEL_AGE": "MODEL_AGE",
+    "MODEL_DESCRIPTION": "DETAILED_MODEL",
+    "MODEL_HOLDING": "GENERIC_MODEL",
+    "PLATE": "PLATE",
+    "PRICE_ACCESSORIES_AM_LOC": "LIST_PRICE_ACCESSORIES",
+    "PRICE_TOTAL_AM_LOC": "TOTAL_SALE_PRICE",
+    "PRODUCT_TYPE_HOLDING": "HOLDING_CONTRACT_TYPE",
+    "PRODUCT_TYPE_LOCAL_CODE": "CONTRACT_TYPE_LOCAL",
+    "PROFIT_SHARING": "PROFIT_SHARE",
+    "REAL_RETURN_DATE": "REAL_RETURN_DATE",
+    "REAL_RETURN_KM": "REAL_RETURN_KM",
+    "REFURBISHMENT_COST": "REFURBISHMENT_COST",
+    "REGISTRATION_DATE": "REGISTRATION_DATE",
+    "REMARKETING_CHANNEL_HOLDING": "SALE_CHANNEL",
+    "REMARKETING_CHANNEL_LOCAL_CODE": "SALE_CHANNEL_LOCAL",
+    "RESIDUALVALUEWITHOUTVAT": "RESIDUALVALUEWITHOUTVAT",
+    "ROUND_AGE_SALES": "ROUND_AGE_SALES",
+    "RV_BASE_AM_LOC": "RV_BASE_AMOUNT",
+    "RV_UCS_PCT2": "RV_UCS_PCT2",
+    "SALE_DATE": "USED_CAR_SALE_DATE",
+    "SEAT_NUMBER": "SEATNB",
+    "SNAPSHOT_PERIOD": "MONTH_REPORTED_TO_PALBS",
+    "SOURCE_SYS": "SOURCE_SYS",
+    "START_DATE": "CONTRACT_START_DATE",
+    "START_KM": "START_KM",
+    "STOCK_DAYS": "STOCK_DAYS",
+    "SUBSIDIARY_CODE": "CD_COMPANY",
+    "TERMINATION_REASON": "TERMINATION_REASON",
+    "THA_NORMALIZED_NAME": "THA_NORMALIZED_NAME",
+    "TRANSMISSION_HOLDING": "GEARBOX",
+    "TRANSMISSION_LOCAL_CODE": "GEARBOX_LOCAL",
+    "UCS_PCT": "RV_UCS_PCT",
+    "UCS_RESULT_AM_LOC": "UCS_RESULT",
+    "UPLIFT_AMOUNT": "UPLIFT_AMOUNT",
+    "UPLIFT_PALBS_ACCOUNT": "UPLIFT_PALBS_ACCOUNT",
+    "USED_CAR_LEASE_FLAG": "LEASE_BACK",
+    "USED_CAR_SALE_AMOUNT": "USED_CAR_SALE_AMOUNT",
+    "VAT": "VAT",
+    "VEHICLE_BODY_HOLDING": "BODY_GROUP",
+    "VEHICLE_BODY_LOCAL_CODE": "BODYGROUP_LOCAL",
+    "VEHICLE_COLOR": "COLOR",
+    "VEHICLE_INVENTORY_PROVISION": "VEHICLE_INVENTORY_PROVISION",
+    "VEHICLE_STATUS_LOCAL_CODE": "VEH_STATUS_CD",
+    "VEHICLE_TYPE_HOLDING": "VEHICLE_TYPE",
+    "VEHICLE_TYPE_LOCAL_CODE": "VEHICLETYPE_LOCAL",
+    "VEHICLE_TYPE_PALBS": "VEHICLE_TYPE_PALBS",
+    "VEH_STATUS": "VEH_STATUS",
+    "VIN": "VIN",
 }
 
 # Stock rows: contract-master columns (prefix c.) and vehicle-master columns (v.).
 STOCK_COLUMNS = {
-    "CONTRACT_NUMBER": "contractCode", "SUBSIDIARY_CODE": "subsidiaryCode",
-    "VEHICLECODE": "vehicleCode", "EST_RETURN_DATE": "contractDateForecastTermination",
-    "VEHICLE_BODY_LOCAL_CODE": "vehCharBodyCode", "PRICE_OPTIONAL_AM_LOC": "vehPriceOLWOVATAmount",
-    "SEAT_NUMBER": "vehCharSeatNb", "PRICE_VEHICLE_AM_LOC": "vehPriceWoOLWoVATAmount",
-    "PRICE_VEHICLE_DISC_AM_LOC": "vehPriceWONWoVATAmount",
-    "CONTRACT_STATUS_LOCAL_CODE": "contractStatusCode",
-    "TRANSMISSION_LOCAL_CODE": "vehCharTransmissionCode", "CC": "vehCharPowerCC",
-    "START_KM": "contractMileageStart", "VEHICLE_TYPE_LOCAL_CODE": "vehCharTypeCode",
-    "MODEL_DESCRIPTION": "vehCharModel", "CO2_EMISSIONS": "vehCharCO2Emission",
-    "PLATE": "vehRegPlateNumber", "DOORS_NUMBER": "vehCharDoorNb",
-    "CD_CURRENCY": "vehPriceWOLCurrency", "VIN": "vehicleIdentificationNumber",
-    "MODEL_VERSION": "vehCharModelVersion", "MODEL_YEAR": "vehCharModelYear",
-    "TARE_WEIGHT": "vehCharWeightNet", "FUEL_CONSUMPTION": "vehCharConsumption",
-    "ELECTRICITY_CONSUMPTION": "vehCharPowerKW", "GEARS_NUMBER": "vehCharGearNb",
-    "GROSS_WEIGHT": "vehCharWeightMax", "ACT_RETURN_DATE": "contractDateTermination",
-    "EARLY_OVERDUE_DAYS_ACTUAL": "contractDurationExtension",
+    "ACT_RETURN_DATE": "contractDateTermination",
+    "CC": "vehCharPowerCC",
+    "CD_CURRENCY": "vehPriceWOLCurrency",
+    "CO2_EMISSIONS": "vehCharCO2Emission",
     "CONTRACTUAL_KM_UPDATED": "contractMileageReestimated",
     "CONTRACT_DURATION_INITIAL": "contractDurationInitialyEstimated",
     "CONTRACT_DURATION_UPDATED": "contractDurationReestimated",
-    "SNAPSHOT_PERIOD": "insertDate", "VEHICLE_STATUS_LOCAL_CODE": "vehCharStatusCode",
-    "VEHICLE_COLOR": "vehCharColorExtCode", "PRODUCT_TYPE_LOCAL_CODE": "productFamilyCode",
-    "VAT_PCT": "vehPriceWOLVATRate", "MAKE_LOCAL_CODE": "vehCharMakeCode",
-    "FUEL_TYPE_LOCAL_CODE": "vehCharEnergyCode", "DIN_HORSEPOWER": "vehCharPowerDIN",
-    "ORDER_DATE": "contractDateOrdering", "START_DATE": "contractRealStartDate",
+    "CONTRACT_NUMBER": "contractCode",
+    "CONTRACT_STATUS_LOCAL_CODE": "contractStatusCode",
+    "DIN_HORSEPOWER": "vehCharPowerDIN",
+    "DOORS_NUMBER": "vehCharDoorNb",
+    "EARLY_OVERDUE_DAYS_ACTUAL": "contractDurationExtension",
+    "ELECTRICITY_CONSUMPTION": "vehCharPowerKW",
+    "EST_RETURN_DATE": "contractDateForecastTermination",
+    "FUEL_CONSUMPTION": "vehCharConsumption",
+    "FUEL_TYPE_LOCAL_CODE": "vehCharEnergyCode",
+    "GEARS_NUMBER": "vehCharGearNb",
+    "GROSS_WEIGHT": "vehCharWeightMax",
+    "MAKE_LOCAL_CODE": "vehCharMakeCode",
+    "MODEL_DESCRIPTION": "vehCharModel",
+    "MODEL_VERSION": "vehCharModelVersion",
+    "MODEL_YEAR": "vehCharModelYear",
+    "ORDER_DATE": "contractDateOrdering",
+    "PLATE": "vehRegPlateNumber",
+    "PRICE_OPTIONAL_AM_LOC": "vehPriceOLWOVATAmount",
+    "PRICE_VEHICLE_AM_LOC": "vehPriceWoOLWoVATAmount",
+    "PRICE_VEHICLE_DISC_AM_LOC": "vehPriceWONWoVATAmount",
+    "PRODUCT_TYPE_LOCAL_CODE": "productFamilyCode",
+    "SEAT_NUMBER": "vehCharSeatNb",
+    "SNAPSHOT_PERIOD": "insertDate",
+    "START_DATE": "contractRealStartDate",
+    "START_KM": "contractMileageStart",
+    "SUBSIDIARY_CODE": "subsidiaryCode",
+    "TARE_WEIGHT": "vehCharWeightNet",
+    "TRANSMISSION_LOCAL_CODE": "vehCharTransmissionCode",
+    "VAT_PCT": "vehPriceWOLVATRate",
+    "VEHICLECODE": "vehicleCode",
+    "VEHICLE_BODY_LOCAL_CODE": "vehCharBodyCode",
+    "VEHICLE_COLOR": "vehCharColorExtCode",
+    "VEHICLE_STATUS_LOCAL_CODE": "vehCharStatusCode",
+    "VEHICLE_TYPE_LOCAL_CODE": "vehCharTypeCode",
+    "VIN": "vehicleIdentificationNumber",
 }
 
 # Stock attributes the masters cannot supply: left NULL (customer name is redacted).
