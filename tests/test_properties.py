@@ -92,3 +92,43 @@ def test_latest_per_key_matches_brute_force(spark, rows):
         if row[0] not in expected or rank(row) > rank(expected[row[0]]):
             expected[row[0]] = row
     assert got == {k: (r[1], r[2]) for k, r in expected.items()}
+
+
+def brute_force_compare(old, new):
+    def side(rows):
+        by_key = {}
+        for r in set(rows):
+            by_key.setdefault(r[0], []).append(r)
+        return by_key
+
+    o, n = side(old), side(new)
+    out = {}
+    for k in set(o) | set(n):
+        ro, rn = o.get(k, []), n.get(k, [])
+        if len(ro) > 1 or len(rn) > 1:
+            out[k] = ("ambiguous", None)
+        elif not ro:
+            out[k] = ("added", None)
+        elif not rn:
+            out[k] = ("removed", None)
+        else:
+            po, pn = ro[0][1], rn[0][1]
+            change = "changed" if po != pn else "unchanged"
+            out[k] = (change, None if po is None or pn is None else pn - po)
+    return out
+
+
+@SLOW
+@given(st.lists(st.tuples(st.sampled_from(["c1", "c2", "c3", "c4"]),
+                          st.one_of(st.none(), st.integers(min_value=0, max_value=3)),
+                          st.sampled_from(["x", "y"])), max_size=12),
+       st.lists(st.tuples(st.sampled_from(["c1", "c2", "c3", "c4"]),
+                          st.one_of(st.none(), st.integers(min_value=0, max_value=3)),
+                          st.sampled_from(["x", "y"])), max_size=12))
+def test_compare_periods_matches_brute_force(spark, old, new):
+    from fleetmart.operators import history
+
+    schema_ddl = "k STRING, p BIGINT, other STRING"
+    got = history.compare_periods(spark.createDataFrame(old, schema_ddl),
+                                  spark.createDataFrame(new, schema_ddl), ["k"], ["p"], {"d": "p"})
+    assert {r[0]: (r[1], r[2]) for r in got.collect()} == brute_force_compare(old, new)
