@@ -132,3 +132,40 @@ def test_compare_periods_matches_brute_force(spark, old, new):
     got = history.compare_periods(spark.createDataFrame(old, schema_ddl),
                                   spark.createDataFrame(new, schema_ddl), ["k"], ["p"], {"d": "p"})
     assert {r[0]: (r[1], r[2]) for r in got.collect()} == brute_force_compare(old, new)
+
+
+def brute_force_versions(rows):
+    rows = set(rows)
+    by_key = {}
+    for k, d, v in rows:
+        by_key.setdefault(k, {}).setdefault(d, set()).add(v)
+    out = {}
+    for k, periods in by_key.items():
+        if any(len(vs) > 1 for vs in periods.values()):
+            continue
+        runs = []
+        for d in sorted(periods):
+            v = next(iter(periods[d]))
+            if runs and runs[-1][2] == v:
+                runs[-1][1] = d
+            else:
+                runs.append([d, d, v])
+        last = max(periods)
+        for i, (start, end, v) in enumerate(runs, start=1):
+            out[(k, i)] = (start, end, v, end == last)
+    return out
+
+
+@SLOW
+@given(st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3"]),
+                          st.sampled_from([dt.date(2025, 8, 31), dt.date(2025, 9, 30),
+                                           dt.date(2025, 10, 31), dt.date(2025, 11, 30)]),
+                          st.one_of(st.none(), st.integers(min_value=0, max_value=2))),
+                max_size=20))
+def test_change_versions_match_brute_force(spark, rows):
+    from fleetmart.operators import history
+
+    df = spark.createDataFrame(rows, "k STRING, d DATE, v BIGINT")
+    got = history.change_versions(df, ["k"], "d", ["v"]).collect()
+    assert {(r["k"], r["version"]): (r["valid_from"], r["valid_to"], r["v"], r["is_current"])
+            for r in got} == brute_force_versions(rows)
