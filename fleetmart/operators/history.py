@@ -18,7 +18,8 @@ from fleetmart.operators.schema import ident
 
 def retain_snapshots(history: DataFrame | None, incoming: DataFrame, period_col: str,
                      keep: int = 3, age_col: str = "snapshot_age",
-                     newest: dt.date | None = None) -> DataFrame:
+                     newest: dt.date | None = None,
+                     periods: Sequence[dt.date] | None = None) -> DataFrame:
     """Add or replace one period in a snapshot history and expire old periods.
 
     ``incoming`` holds the rows of one or more periods; they replace any
@@ -27,11 +28,16 @@ def retain_snapshots(history: DataFrame | None, incoming: DataFrame, period_col:
     with its age in months. Loading the same period twice gives the same result.
     ``newest`` is the newest period after the load; when omitted it is read
     from the data (a one-value aggregate, computed now so that chained loads
-    do not nest their plans).
+    do not nest their plans). ``periods`` names the loaded periods, so that a
+    period loaded without rows is emptied; when omitted they are the periods
+    present in ``incoming``.
     """
     incoming = incoming.where(F.col(period_col).isNotNull()).drop(age_col)
     if history is None:
         rows = incoming
+    elif periods is not None:
+        kept = history.drop(age_col).where(~F.col(period_col).isin(*periods))
+        rows = kept.unionByName(incoming)
     else:
         loaded = incoming.select(F.col(period_col).alias("__p")).distinct()
         kept = history.drop(age_col).join(loaded, F.col(period_col) == F.col("__p"), "left_anti")

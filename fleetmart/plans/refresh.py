@@ -167,7 +167,7 @@ def monthly_refresh(spark: SparkSession, t, as_of: dt.date, current_table: str,
     current = spark.read.schema(t.fleet_auto.schema).parquet(current_table) \
         .select(*t.fleet_auto.columns)
     incoming = current.where(F.col("DATE_FROM") == F.lit(expected))
-    load_snapshot(spark, incoming, snapshot_table, schema=t.fleet_auto.schema)
+    load_snapshot(spark, incoming, snapshot_table, schema=t.fleet_auto.schema, period=expected)
 
     policy = policy or masking.default_policy()
     if jdbc_url:
@@ -305,11 +305,14 @@ SNAPSHOTS_KEPT = 3
 
 
 def load_snapshot(spark: SparkSession, incoming: DataFrame, table: str, schema=None,
-                  keep: int = SNAPSHOTS_KEPT, period_col: str = "DATE_FROM") -> DataFrame:
+                  keep: int = SNAPSHOTS_KEPT, period_col: str = "DATE_FROM",
+                  period: dt.date | None = None) -> DataFrame:
     """Load one period into the snapshot table (partitioned by period) and expire old periods.
 
-    The rows of the incoming period replace any earlier load of it; periods
-    more than ``keep - 1`` months older than the newest loaded one are dropped.
+    The rows of the incoming period (``period``, or the periods present in
+    ``incoming``) replace any earlier load of it, also when there are none;
+    periods more than ``keep - 1`` months older than the newest loaded one
+    are dropped.
     Each load commits a new version of the table, so reloading a period
     leaves the same content. Returns the table after the load.
     """
@@ -317,7 +320,14 @@ def load_snapshot(spark: SparkSession, incoming: DataFrame, table: str, schema=N
     history = snapshots.read(schema=schema)
     if history is not None and schema is not None:
         history = history.select(*schema.fieldNames())
-    kept = retain_snapshots(history, incoming, period_col, keep=keep).drop("snapshot_age")
+    newest = None
+    if period is not None and history is not None:
+        latest = history.agg(F.max(period_col)).first()[0]
+        newest = max(period, latest) if latest is not None else period
+    elif period is not None:
+        newest = period
+    kept = retain_snapshots(history, incoming, period_col, keep=keep, newest=newest,
+                            periods=[period] if period is not None else None).drop("snapshot_age")
     version = snapshots.commit(kept, partition_by=[period_col])
     return snapshots.read(version=version, schema=schema)
 
@@ -336,7 +346,7 @@ def snapshot_retention(spark: SparkSession, source_dir: str, newest: dt.date = P
     current = None
     for p in periods + [newest]:
         current = load_snapshot(spark, fleet.where(F.col("DATE_FROM") == F.lit(p)), table,
-                                schema=fleet.schema)
+                                schema=fleet.schema, period=p)
     latest = current.agg(F.max("DATE_FROM")).scalar()
     aged = current.withColumn("snapshot_age", X.months_between_ends(latest, "DATE_FROM"))
     return aged.select("CD_COMPANY", "CD_CONTRACT", "KEY_CONTRACT", "DATE_FROM", "snapshot_age",

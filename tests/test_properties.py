@@ -169,3 +169,32 @@ def test_change_versions_match_brute_force(spark, rows):
     got = history.change_versions(df, ["k"], "d", ["v"]).collect()
     assert {(r["k"], r["version"]): (r["valid_from"], r["valid_to"], r["v"], r["is_current"])
             for r in got} == brute_force_versions(rows)
+
+
+MONTH_ENDS = [dt.date(2025, 7, 31), dt.date(2025, 8, 31), dt.date(2025, 9, 30),
+              dt.date(2025, 10, 31), dt.date(2025, 11, 30)]
+
+
+def month_index(d):
+    return d.year * 12 + d.month
+
+
+@SLOW
+@given(st.lists(st.tuples(st.sampled_from(MONTH_ENDS), st.lists(st.integers(0, 3), max_size=3)),
+                min_size=1, max_size=6))
+def test_snapshot_retention_matches_brute_force(spark, loads):
+    from fleetmart.operators import history
+
+    hist, state = None, {}
+    for period, values in loads:
+        incoming = spark.createDataFrame([(period, v) for v in values], "DATE_FROM DATE, v INT")
+        hist = history.retain_snapshots(hist, incoming, "DATE_FROM",
+                                        newest=max([period] + list(state)), periods=[period])
+        state[period] = sorted(values)
+        newest = max(state)
+        state = {p: vs for p, vs in state.items() if month_index(newest) - month_index(p) < 3}
+    got = {}
+    for p, v, age in hist.select("DATE_FROM", "v", "snapshot_age").collect():
+        got.setdefault(p, []).append(v)
+        assert age == month_index(max(state)) - month_index(p)
+    assert {p: sorted(vs) for p, vs in got.items()} == {p: vs for p, vs in state.items() if vs}
