@@ -198,3 +198,40 @@ def test_snapshot_retention_matches_brute_force(spark, loads):
         got.setdefault(p, []).append(v)
         assert age == month_index(max(state)) - month_index(p)
     assert {p: sorted(vs) for p, vs in got.items()} == {p: vs for p, vs in state.items() if vs}
+
+
+@SLOW
+@given(st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["A", "B"])),
+                          st.one_of(st.none(), st.sampled_from(["1", "2", "3"])),
+                          st.one_of(st.none(), st.integers(min_value=-2, max_value=2))),
+                max_size=15))
+def test_validate_rows_matches_brute_force(spark, rows):
+    from fleetmart.operators import quality
+
+    df = spark.createDataFrame(rows, "g STRING, c STRING, x INT")
+    got = {(r[0], r[1]): (r[2], r[3]) for r in
+           quality.validate_rows(df, {"positive": "x > 0"}, "g", unique_key=["g", "c"]).collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == g]
+        positive_bad = sum(1 for r in mine if r[2] is None or r[2] <= 0)
+        unique_bad = sum(1 for r in mine if r[0] is None or r[1] is None
+                         or sum(1 for o in rows if o[0] == r[0] and o[1] == r[1]) > 1)
+        expected[(g, "positive")] = (len(mine), positive_bad)
+        expected[(g, "key_unique")] = (len(mine), unique_bad)
+    assert got == expected
+
+
+@SLOW
+@given(st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["A", "B", "C"])),
+                          st.one_of(st.none(), st.integers(min_value=1, max_value=12)),
+                          st.integers(min_value=0, max_value=3)), max_size=15))
+def test_latest_batch_matches_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, "g STRING, b BIGINT, v INT")
+    got = sorted(tuple(r) for r in relational.latest_batch(df, "g", "b").collect())
+    top = {}
+    for g, b, _ in rows:
+        if g is not None and b is not None:
+            top[g] = max(top.get(g, b), b)
+    expected = sorted(r for r in rows if r[0] is not None and r[1] is not None and r[1] == top[r[0]])
+    assert got == expected
