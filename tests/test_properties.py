@@ -235,3 +235,27 @@ def test_latest_batch_matches_brute_force(spark, rows):
             top[g] = max(top.get(g, b), b)
     expected = sorted(r for r in rows if r[0] is not None and r[1] is not None and r[1] == top[r[0]])
     assert got == expected
+
+
+@SLOW
+@given(st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["a", "b", "c"])),
+                          st.one_of(st.none(), st.integers(0, 3))), max_size=8),
+       st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["a", "b", "d"])),
+                          st.one_of(st.none(), st.integers(10, 13))), max_size=8),
+       st.booleans())
+def test_lookup_matches_brute_force(spark, left, dim, fill):
+    df = spark.createDataFrame(left, "k STRING, v INT")
+    d = spark.createDataFrame(dim, "k STRING, w INT")
+    def key(r):
+        return tuple((x is None, x if x is not None else 0) for x in r)
+
+    got = sorted((tuple(r) for r in relational.lookup(df, d, ["k"], {"v": "w"},
+                                                      fill=["v"] if fill else []).collect()), key=key)
+    expected = []
+    for k, v in left:
+        matches = [w for dk, w in dim if k is not None and dk == k]
+        if not matches:
+            expected.append((k, v if fill else None))
+        for w in matches:
+            expected.append((k, (v if v is not None else w) if fill else w))
+    assert got == sorted(expected, key=key)
