@@ -3,6 +3,7 @@
 A window is ``WINDOW`` words in a row. Each word goes that lies in a window which
 also occurs in a document with a smaller id.
 
+0. Exact copies of an earlier text go as a whole and take no further part.
 1. Every window is filed under the least hash of its short word runs. Equal windows
    are filed alike, and neighbouring windows mostly too, so there are few entries.
 2. Entries that two documents or more share lead to the passages worth comparing.
@@ -32,7 +33,8 @@ from fleetmart.llm.text import Words, documents, slices
 WINDOW = 50
 #: Words in the short runs whose hashes file a window.
 RUN = 8
-MOST_IN_REFERENCE = 500
+#: Passages of one entry have 99 words at most, so this many make an automaton of about 200 MB at most.
+MOST_IN_REFERENCE = 3000
 
 
 def filed_windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,17 +60,27 @@ def filed_windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def entries(docs: DataFrame) -> DataFrame:
-    """``entry`` and ``doc_id`` of all stretches of windows."""
+    """``entry``, ``doc_id`` and ``text_hash`` of all stretches of windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words = Words(part.column("text"))
             entry, first, _ = filed_windows(words)
             text = np.searchsorted(words.first, first, side="right") - 1
+            at = pa.array(text)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(entry.view(np.int64)), part.column("doc_id").take(pa.array(text))], ["entry", "doc_id"])
+                [pa.array(entry.view(np.int64)), part.column("doc_id").take(at), part.column("text_hash").take(at)],
+                ["entry", "doc_id", "text_hash"])
 
-    return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(run, "entry long, doc_id long")
+    return docs.where("doc_id is not null").select("doc_id", "text_hash", "text").mapInArrow(
+        run, "entry long, doc_id long, text_hash long")
+
+
+def later_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text_hash`` of the documents whose whole text an earlier one has."""
+    known = docs.where("doc_id is not null").select("doc_id", "text_hash")
+    first = known.groupBy("text_hash").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("holder < last")
+    return known.join(first, "text_hash").where("doc_id > holder").select("doc_id", "text_hash").distinct()
 
 
 def passages(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -94,7 +106,7 @@ def passages(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                  pa.array([short[a:b + WINDOW].tobytes() for a, b in zip(first[kept], last[kept])], pa.binary())],
                 ["entry", "doc_id", "text_hash", "start", "words"])
 
-    return docs.join(wanted, "doc_id").select("doc_id", "text_hash", "text", "entries").mapInArrow(
+    return docs.join(wanted, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "entries").mapInArrow(
         run, "entry long, doc_id long, text_hash long, start long, words binary")
 
 
@@ -220,11 +232,12 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """Word ranges of ``docs`` (doc_id, text, text_hash) that windows of earlier documents cover."""
-    found = entries(docs)
+    """Word ranges of ``docs`` (doc_id, text, text_hash) that windows of earlier documents cover; ends may lie beyond the text."""
+    copies = later_copies(docs)
+    found = entries(docs).join(copies, ["doc_id", "text_hash"], "left_anti")
     shared = (found.groupBy("entry").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count("*").alias("n"))
               .where("least < most").select("entry", (F.col("n") > MOST_IN_REFERENCE).alias("common")))
-    wanted = found.join(shared, "entry").groupBy("common", "doc_id").agg(F.collect_set("entry").alias("entries"))
+    wanted = found.join(shared, "entry").groupBy("common", "doc_id", "text_hash").agg(F.collect_set("entry").alias("entries"))
     few = passages(docs, wanted.where("not common").drop("common"))
     streamed = (few.repartition("entry").sortWithinPartitions("entry", "doc_id", "text_hash", "start")
                 .mapInArrow(_stream, "doc_id long, text_hash long, start long, end long"))
@@ -233,7 +246,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     first = windows.groupBy("window").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("holder < last")
     hashed = (windows.join(first, "window").where("doc_id > holder")
               .select("doc_id", "text_hash", "start", (F.col("start") + WINDOW).alias("end")))
-    return streamed.unionByName(hashed)
+    whole = copies.select("doc_id", "text_hash", F.lit(0).cast("long").alias("start"), F.lit(1 << 62).alias("end"))
+    return streamed.unionByName(hashed).unionByName(whole)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -248,10 +262,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for text, found in zip(part.column("text").to_pylist(), part.column("ranges").to_pylist()):
                 words = (text or "").encode().split()  # bytes are split at ASCII white space only
                 total.append(len(words))
-                if found:
+                if found and len(words) >= WINDOW:
                     edge = np.zeros(len(words) + 1, np.int64)
                     np.add.at(edge, [r["start"] for r in found], 1)
-                    np.add.at(edge, [r["end"] for r in found], -1)
+                    np.add.at(edge, [min(r["end"], len(words)) for r in found], -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edge[:-1]) == 0)]
                 removed.append(total[-1] - len(words))
                 kept.append(b" ".join(words).decode())
