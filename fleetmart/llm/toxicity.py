@@ -76,10 +76,14 @@ def telling_words(terms: learning.Terms, labels: np.ndarray, least: float = 5.0)
 
 
 def fit_machine(terms: learning.Terms, labels: np.ndarray, factors: int = 4, epochs: int = 20,
-                batch: int = 64, rate: float = 0.2, decay: float = 1e-4, seed: int = 7) -> FactorizationMachine:
-    """Fit by mini-batch gradient steps with a rate per weight; a fifth of the rows calibrates the scores."""
+                batch: int = 64, rate: float = 0.2, decay: float = 1e-4, least: float = 5.0,
+                seed: int = 7) -> FactorizationMachine:
+    """Fit by mini-batch gradient steps with a rate per weight; a fifth of the rows calibrates the scores.
+
+    ``least`` is that of :func:`telling_words`.
+    """
     draw = np.random.default_rng(seed)
-    words, weights = telling_words(terms, labels)
+    words, weights = telling_words(terms, labels, least)
     place = np.full(1 << HASH_BITS, -1, np.int32)
     place[words] = np.arange(len(words))
     share = np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
