@@ -117,22 +117,3 @@ def months_between_ends(later: ColumnLike, earlier: ColumnLike) -> Column:
     """Whole calendar months from ``earlier`` to ``later`` (month ends or any day)."""
     a, b = F.to_date(_col(later)), F.to_date(_col(earlier))
     return ((F.year(a) - F.year(b)) * 12 + (F.month(a) - F.month(b))).cast("int")
-
-
-# Decimal type for exact sums of amounts: 26 integer digits, 12 decimals.
-EXACT_SUM_TYPE = "decimal(38,12)"
-
-
-def exact_sum(c: ColumnLike) -> Column:
-    """Sum of a double column computed exactly in decimal, returned as a double.
-
-    The result is the exact sum rounded once, so it does not depend on how rows
-    are split into partitions or the order they are added in. A value the
-    decimal cannot hold (NaN, infinity) is skipped; an overflowing sum is NULL.
-    """
-    return F.try_sum(_col(c).try_cast(EXACT_SUM_TYPE)).cast("double")
-
-
-def exact_avg(c: ColumnLike) -> Column:
-    """Mean of a double column from an exact decimal sum, returned as a double."""
-    return F.try_avg(_col(c).try_cast(EXACT_SUM_TYPE)).cast("double")

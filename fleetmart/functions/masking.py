@@ -14,19 +14,24 @@ the same job as the data it protects, before any row leaves it.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Masker = Callable[[Column], Column]
 
-DEFAULT_SALT = "fleetmart"
+#: Session setting with the secret that tokens are salted with.
+SALT_CONF = "fleetmart.masking.salt"
+_SESSION_SALT = secrets.token_hex(16)
 # Tokens are written with these sixteen letters instead of hex digits, so a
 # token holds no digits and no upper-case letters and cannot contain a code,
 # plate or VIN.
 TOKEN_ALPHABET = "ghijklmnopqrstuv"
 TOKEN_PREFIX = "tk_"
+# For the rare short input that its token would contain: none of the letters above.
+OTHER_ALPHABET = "abcdefwxyzABCDEF"
 
 
 def constant(value: str = "MASKED") -> Masker:
@@ -34,23 +39,31 @@ def constant(value: str = "MASKED") -> Masker:
     return lambda c: F.lit(value)
 
 
-def token(salt: str = DEFAULT_SALT) -> Masker:
-    """Salted SHA-256 token; NULL stays NULL.
+def session_salt() -> str:
+    """The salt that the session sets, or else a random one that holds as long as the process.
 
-    Should the first token still contain its input (possible only for a short
-    input made of the token's own letters), the token is hashed once more.
+    Set it to get the same tokens in every run. Without it, nobody can tell later
+    which value a token stands for by hashing all possible ones.
+    """
+    spark = SparkSession.getActiveSession()
+    return (spark and spark.conf.get(SALT_CONF, None)) or _SESSION_SALT
+
+
+def token(salt: str | None = None) -> Masker:
+    """Salted SHA-256 token; NULL stays NULL. The salt is :func:`session_salt` unless given.
+
+    Should the token contain its input (possible only for a short input made of
+    the token's own letters), it is written with other letters.
     """
     def mask(c: Column) -> Column:
         v = c.cast("string")
+        secret = salt or session_salt()
 
-        def digest(x: Column) -> Column:
-            return F.concat(F.lit(TOKEN_PREFIX),
-                            F.translate(F.sha2(x, 256), "0123456789abcdef", TOKEN_ALPHABET))
-
-        first = digest(F.concat(F.lit(salt + "|"), v))
-        second = digest(F.concat(F.lit(salt + "||"), first))
+        digest = F.sha2(F.concat(F.lit(secret + "|"), v), 256)
+        usual = F.concat(F.lit(TOKEN_PREFIX), F.translate(digest, "0123456789abcdef", TOKEN_ALPHABET))
+        other = F.translate(digest, "0123456789abcdef", OTHER_ALPHABET)
         return F.when(v.isNull(), F.lit(None).cast("string")) \
-                .when(F.instr(first, v) > 0, second).otherwise(first)
+                .when(F.instr(usual, v) > 0, other).otherwise(usual)
     return mask
 
 
@@ -78,7 +91,7 @@ def mask_columns(df: DataFrame, policy: Mapping[str, Masker]) -> DataFrame:
     return df.select(*out)
 
 
-def default_policy(salt: str = DEFAULT_SALT) -> dict[str, Masker]:
+def default_policy(salt: str | None = None) -> dict[str, Masker]:
     """Customer names redacted; customer IDs, normalised names, VINs and plates tokenised."""
     tok = token(salt)
     return {

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.operators.relational import bounded_broadcast, latest_per_key
+from fleetmart.operators.relational import latest_per_key
 
 BASE_CURRENCY = "EUR"
 
@@ -37,7 +37,7 @@ def enrich_rate(df: DataFrame, rates: DataFrame | None, currency: str = "CD_CURR
     NULL or it is 0. ``flag_col`` is true when 1 was substituted for a row not
     known to be in ``base`` (a NULL currency counts as unknown). ``rates=None``
     means no rate table: every rate defaults. The reduced rate table has one
-    row per currency; it is broadcast once its size is proven small.
+    row per currency.
     """
     if rates is None:
         raw = F.lit(None).cast("double")
@@ -45,7 +45,7 @@ def enrich_rate(df: DataFrame, rates: DataFrame | None, currency: str = "CD_CURR
     else:
         newest = latest_rates(rates).select(F.col("CURRENCYCODE").alias("__ccy"),
                                             F.col("AVGRATE").alias("__raw_rate"))
-        joined = df.join(bounded_broadcast(newest), F.expr(f"`{currency}` = __ccy"), "left").drop("__ccy")
+        joined = df.join(newest, F.expr(f"`{currency}` = __ccy"), "left").drop("__ccy")
     defaulted = (f"coalesce((__raw_rate IS NULL OR __raw_rate = 0) AND "
                  f"(`{currency}` IS NULL OR `{currency}` != '{base}'), false)")
     return (joined.withColumns({rate_col: F.expr("coalesce(nullif(__raw_rate, 0D), 1D)"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions import columns as X
-from fleetmart.operators.relational import exclude_covered_groups, latest_batch
+from fleetmart.operators.relational import exclude_covered_groups, latest_batch, unreported
 from fleetmart.operators.schema import map_columns
 
 # Column mapping of the automated fleet feed (target name: source column).
@@ -575,6 +575,15 @@ def contracts_with_vehicles(contracts: DataFrame, vehicles: DataFrame) -> DataFr
     return contracts.join(v, cond, "left").drop("__v_sub", "__v_code")
 
 
+def unreported_contracts(contracts: DataFrame, reported_keys: DataFrame) -> DataFrame:
+    """Master contracts whose key is not among ``reported_keys`` (KEY_CONTRACT).
+
+    Most running contracts are reported, so this comes before any other join of them.
+    """
+    keyed = contracts.withColumn("__key", X.composite_key("subsidiaryCode", "contractCode"))
+    return unreported(keyed, reported_keys, "__key", "KEY_CONTRACT").drop("__key")
+
+
 def feed_stock(contracts: DataFrame, vehicles: DataFrame, as_of: dt.date,
                cutoff_year: int | None = None) -> DataFrame:
     """Running contracts from the masters -> contract rows tagged ``STOCK``.

@@ -14,36 +14,13 @@ from pyspark.sql import functions as F
 
 from fleetmart.operators.schema import ident
 
-# Upper bound on rows for an explicitly broadcast side. Beyond it the join
-# falls back to a shuffle join. Sides broadcast this way are one row per
-# subsidiary, currency or model code: tens to thousands of narrow rows.
-BROADCAST_MAX_ROWS = 50_000
-
 
 def _cols(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` as a broadcast side if it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    For sides that are small by nature but whose size Spark cannot estimate:
-    one row per subsidiary or per currency computed from a large table, where
-    the estimate is the whole table's size. The rows are fetched once (at
-    most ``max_rows + 1``, which proves the bound), and the join then uses
-    them as an exactly sized broadcast side, so the large side is neither
-    shuffled nor skewed by a hot key. Above the bound the original frame is
-    returned and Spark joins by shuffle.
-    """
-    head = df.limit(max_rows + 1).collect()
-    if len(head) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
-
-
 def lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str] | Sequence[str],
-           columns: Mapping[str, str | Column], *, fill: Sequence[str] = (),
-           small: bool = False) -> DataFrame:
+           columns: Mapping[str, str | Column], *, fill: Sequence[str] = ()) -> DataFrame:
     """Left-join ``dim`` and attach ``columns`` (target name -> dim column or expression).
 
     ``on`` maps left key columns to dim key columns (or lists shared names).
@@ -52,9 +29,7 @@ def lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str] | Sequence[str],
     existing value is kept and only NULLs are filled. Repeated dim keys multiply
     rows, as a plain left join does.
 
-    With ``small`` (a dimension with one row per subsidiary, currency or the
-    like) the prepared dim side goes through :func:`bounded_broadcast`.
-    Otherwise Spark chooses: it broadcasts the dim side when its size estimate
+    Spark chooses the join: it broadcasts the dim side when its size estimate
     is under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution
     re-checks the real size at run time) and shuffles both sides beyond it.
     """
@@ -69,8 +44,6 @@ def lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str] | Sequence[str],
         else:
             right_cols.append(ident(prefix + name))
     right = base.selectExpr(*right_cols)
-    if small:
-        right = bounded_broadcast(right)
     cond = " AND ".join(f"{ident(left)} = {prefix}key_{i}" for i, left in enumerate(pairs))
     joined = df.join(right, F.expr(cond), "left")
     out = []
@@ -102,13 +75,11 @@ def exclude_covered_groups(df: DataFrame, preferred: DataFrame, key: str,
     """Source precedence: drop every row of ``df`` whose ``key`` appears in ``preferred``.
 
     Rows with a NULL key are dropped too: they cannot be attributed to a group.
-    The covered groups (one row each) are broadcast once their number is
-    proven small, so ``df`` is never shuffled by group.
     """
     pk = preferred_key or key
     covered = preferred.where(F.col(pk).isNotNull()).select(F.col(pk).alias("__covered")).distinct()
     return (df.where(F.col(key).isNotNull())
-              .join(bounded_broadcast(covered), F.col(key) == F.col("__covered"), "left_anti"))
+              .join(covered, F.col(key) == F.col("__covered"), "left_anti"))
 
 
 def max_per_group(df: DataFrame, keys: str | Sequence[str], col: str,
@@ -122,13 +93,12 @@ def latest_batch(df: DataFrame, group: str, batch: str) -> DataFrame:
 
     Implemented as an aggregate plus a join rather than a window over ``group``:
     a window would put a whole (possibly huge) group into one task, while the
-    aggregate combines map-side and its result has one row per group, which is
-    broadcast once its size is proven small.
+    aggregate combines map-side and its result has one row per group.
     """
     clean = df.where(F.col(group).isNotNull() & F.col(batch).isNotNull())
     newest = (clean.groupBy(F.col(group).alias("__g"))
                    .agg(F.max(batch).alias("__b")))
-    return (clean.join(bounded_broadcast(newest),
+    return (clean.join(newest,
                        (F.col(group) == F.col("__g")) & (F.col(batch) == F.col("__b")), "left_semi"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from fleetmart.functions.columns import composite_key
 from fleetmart.operators import feeds as ops
-from fleetmart.operators.relational import exclude_covered_groups, latest_batch, unreported
+from fleetmart.operators.relational import exclude_covered_groups, latest_batch
 from fleetmart.operators.schema import conform_columns
 from fleetmart.plans.common import AS_OF, PERIOD, fleet_period, inputs
 from fleetmart.session import table_path
@@ -109,8 +109,8 @@ def stock_gap_fill(spark: SparkSession, source_dir: str, period: dt.date = PERIO
     src = mart_inputs(spark, source_dir, period)
     manual_rows = ops.manual_feed_rows(src.fleet_manual, src.fleet)
     reported = conformed_feeds(src, narrow, as_of, manual_rows)
-    stock = conform_columns(ops.feed_stock(src.contracts, src.vehicles, as_of), narrow)
-    added = unreported(stock, reported_contract_keys(src, manual_rows), "KEY_CONTRACT")
+    missing = ops.unreported_contracts(src.contracts, reported_contract_keys(src, manual_rows))
+    added = conform_columns(ops.feed_stock(missing, src.vehicles, as_of), narrow)
     obs = Observation("stock_gap_fill")
     added = added.observe(obs, F.count(F.lit(1)).alias("stock_rows"))
     dest = table_path(spark, "contract_rows_with_stock", source_dir)
@@ -126,8 +126,7 @@ def stock_rows_by_subsidiary(spark: SparkSession, source_dir: str, period: dt.da
     from fleetmart.plans.mart import mart_inputs, reported_contract_keys
 
     src = mart_inputs(spark, source_dir, period)
-    stock = ops.feed_stock(src.contracts, src.vehicles, as_of).select("SUBSIDIARY_CODE", "KEY_CONTRACT")
-    added = unreported(stock, reported_contract_keys(src), "KEY_CONTRACT")
+    added = ops.feed_stock(ops.unreported_contracts(src.contracts, reported_contract_keys(src)), src.vehicles, as_of)
     return (added.groupBy(F.col("SUBSIDIARY_CODE").alias("subsidiaryCode"))
             .agg(F.count(F.lit(1)).alias("stock_rows")))
 

@@ -32,7 +32,7 @@ from fleetmart.functions.masking import default_policy, mask_columns
 from fleetmart.operators import feeds as feed_ops
 from fleetmart.operators.currency import convert_currency, enrich_rate
 from fleetmart.operators.enrich import contract_facts, enrich_subsidiary
-from fleetmart.operators.relational import lookup, union_feeds, unreported
+from fleetmart.operators.relational import lookup, union_feeds
 from fleetmart.operators.schema import conform_columns
 from fleetmart.plans.common import AS_OF, PERIOD, fleet_period, inputs
 from fleetmart.plans.target import EUR_AMOUNT_STEMS, contract_table_schema
@@ -108,8 +108,8 @@ def build_contract_mart(src: MartInputs, as_of: dt.date = AS_OF,
     schema = schema or contract_table_schema()
     manual_rows = feed_ops.manual_feed_rows(src.fleet_manual, src.fleet)
     reported = conformed_feeds(src, schema, as_of, manual_rows)
-    stock = conform_columns(feed_ops.feed_stock(src.contracts, src.vehicles, as_of), schema)
-    added = unreported(stock, reported_contract_keys(src, manual_rows), "KEY_CONTRACT")
+    missing = feed_ops.unreported_contracts(src.contracts, reported_contract_keys(src, manual_rows))
+    added = conform_columns(feed_ops.feed_stock(missing, src.vehicles, as_of), schema)
     if stock_count is not None:
         added = added.observe(stock_count, F.count(F.lit(1)).alias("stock_rows"))
     mart = reported.unionByName(added)
@@ -197,7 +197,7 @@ def contract_table_audit(spark: SparkSession, source_dir: str, as_of: dt.date =
                  F.countDistinct("KEY_CONTRACT").alias("contracts"),
                  F.count(F.when(F.col("VEHICLECODE").isNull(), 1)).alias("no_vehicle_code"),
                  F.count(F.when(F.col("RATE_DEFAULTED"), 1)).alias("rate_defaulted"),
-                 X.exact_sum("PRICE_VEHICLE_AM_EUR").alias("vehicle_value_eur")))
+                 F.sum("PRICE_VEHICLE_AM_EUR").alias("vehicle_value_eur")))
 
 
 def fleet_value_by_subsidiary_source(spark: SparkSession, source_dir: str,
@@ -214,11 +214,11 @@ def fleet_value_by_subsidiary_source(spark: SparkSession, source_dir: str,
     cols = ["SOURCE_TABLE", "SUBSIDIARY_CODE", "KEY_CONTRACT", "PRICE_VEHICLE_AM_LOC", "CD_CURRENCY"]
     reported = (feed_ops.feed_fleet(fleet).select(*cols)
                 .unionByName(feed_ops.feed_fleet_manual(t.fleet_manual, fleet).select(*cols)))
-    stock = feed_ops.feed_stock(t.contract_master, t.vehicle_master, as_of).select(*cols)
-    rows = reported.unionByName(unreported(stock, reported.select("KEY_CONTRACT"), "KEY_CONTRACT"))
+    missing = feed_ops.unreported_contracts(t.contract_master, reported.select("KEY_CONTRACT"))
+    rows = reported.unionByName(feed_ops.feed_stock(missing, t.vehicle_master, as_of).select(*cols))
     rows = enrich_rate(rows, t.fx_rates)
     rows = convert_currency(rows, ["PRICE_VEHICLE_AM"])
     return (rows.groupBy(F.col("SUBSIDIARY_CODE").alias("subsidiary"),
                          F.col("SOURCE_TABLE").alias("source"))
             .agg(F.count(F.lit(1)).alias("contracts"),
-                 X.exact_sum("PRICE_VEHICLE_AM_EUR").alias("vehicle_value_eur")))
+                 F.sum("PRICE_VEHICLE_AM_EUR").alias("vehicle_value_eur")))

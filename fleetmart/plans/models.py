@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -43,6 +43,11 @@ def _numeric_features(df: DataFrame, cols, prefix: str = "__f_") -> tuple[DataFr
     return df.withColumns(out), names
 
 
+def _bins(indexed: PipelineModel, least: int = 64) -> int:
+    """Bins that a tree needs to hold every category of the fitted indexers, and unseen ones."""
+    return max(least, *(len(stage.labels) + 1 for stage in indexed.stages))
+
+
 def fuel_type_model(spark: SparkSession, source_dir: str, period: dt.date = PERIOD,
                     holdout_digits: tuple[str, ...] = ("0", "1")) -> DataFrame:
     """Predicted holding fuel type for held-out and unlabelled fleet rows of ``period``.
@@ -60,14 +65,15 @@ def fuel_type_model(spark: SparkSession, source_dir: str, period: dt.date = PERI
     score = rows.where(~labelled | F.coalesce(held_out, F.lit(False)))
 
     indexers = [StringIndexer(inputCol=c, outputCol=f"__i_{c}", handleInvalid="keep") for c in FUEL_CATEGORICAL]
-    label = StringIndexer(inputCol="DESC_FUELTYPE", outputCol="__label")
+    indexed = Pipeline(stages=indexers).fit(train)
+    # The label's index is needed for fitting only; rows to score may have no label.
+    label = StringIndexer(inputCol="DESC_FUELTYPE", outputCol="__label").fit(train)
     assemble = VectorAssembler(inputCols=[f"__i_{c}" for c in FUEL_CATEGORICAL] + numeric,
                                outputCol="__features")
     tree = DecisionTreeClassifier(featuresCol="__features", labelCol="__label", predictionCol="__pred",
-                                  maxDepth=10, maxBins=256, seed=7)
-    model = Pipeline(stages=[*indexers, label, assemble, tree]).fit(train)
-    labels = model.stages[len(indexers)].labels
-    to_label = IndexToString(inputCol="__pred", outputCol="predicted_fuel", labels=labels)
+                                  maxDepth=10, maxBins=_bins(indexed), seed=7)
+    model = Pipeline(stages=[indexed, assemble, tree]).fit(label.transform(train))
+    to_label = IndexToString(inputCol="__pred", outputCol="predicted_fuel", labels=label.labels)
     return (to_label.transform(model.transform(score))
             .select("CD_COMPANY", "CD_CONTRACT", "DESC_FUELTYPE", "predicted_fuel"))
 
@@ -102,9 +108,10 @@ def resale_price_model(spark: SparkSession, source_dir: str, split: dt.date = SP
                 for c in PRICE_CATEGORICAL]
     assemble = VectorAssembler(inputCols=[f"__i_{c}" for c in PRICE_CATEGORICAL] + numeric,
                                outputCol="__features")
+    indexed = Pipeline(stages=indexers).fit(train)
     gbt = GBTRegressor(featuresCol="__features", labelCol="__label", predictionCol="__pred",
-                       maxIter=40, maxDepth=4, maxBins=64, stepSize=0.1, seed=7)
-    model = Pipeline(stages=[*indexers, assemble, gbt]).fit(train)
+                       maxIter=40, maxDepth=4, maxBins=_bins(indexed), stepSize=0.1, seed=7)
+    model = Pipeline(stages=[indexed, assemble, gbt]).fit(train)
     return (model.transform(later)
             .select("CD_COMPANY", "CD_CONTRACT", "USED_CAR_SALE_DATE",
                     (F.col("__ref") * F.exp("__pred")).alias("predicted_price")))

@@ -20,7 +20,6 @@ from fleetmart.functions import masking
 from fleetmart.operators import calendar
 from fleetmart.operators.history import retain_snapshots
 from fleetmart.operators.quality import validate_rows
-from fleetmart.operators.relational import bounded_broadcast
 from fleetmart.operators.schema import conform_columns
 from fleetmart.plans.common import AS_OF, PERIOD, fleet_period, inputs
 from fleetmart.session import table_path
@@ -135,7 +134,9 @@ def refreshed_rows(t, status: DataFrame) -> DataFrame:
     manual = (t.fleet_manual.where(F.col("CAMPAIGN").isNotNull())
               .join(ok, (F.col("CD_COMPANY") == F.col("__sub"))
                     & (F.col("DATE_SNAPSHOT") == F.col("__period")), "left_semi")
-              .withColumn("DATE_FROM", F.col("DATE_SNAPSHOT")))
+              .withColumns({"DATE_FROM": F.col("DATE_SNAPSHOT"),
+                            "KEY_CONTRACT": X.composite_key("CD_COMPANY", "CD_CONTRACT"),
+                            "FUNDED_FLEET": X.funded_flag("HOLDING_CONTRACT_TYPE")}))
     return auto.unionByName(conform_columns(manual, t.fleet_auto.schema))
 
 
@@ -148,9 +149,11 @@ def monthly_refresh(spark: SparkSession, t, as_of: dt.date, current_table: str,
        ``current_table`` (partitioned by subsidiary); others stay as they were.
     2. The refreshed period is loaded into ``snapshot_table`` (current,
        previous and two-month-old periods are kept).
-    3. A masked copy of the refreshed rows is published: through JDBC when
+    3. A masked copy of the whole current table is published: through JDBC when
        ``jdbc_url`` is given, else as a Parquet table at ``publish_table``.
-    4. The status is written as one JSON document to ``status_path``.
+    4. Refreshed rows that break a rule are counted per subsidiary and rule in
+       the alert table of the day, ``<status_path>_violations/as_of=<day>``.
+    5. The status is written as one JSON document to ``status_path``.
 
     Rerunning on the same day rewrites the same partitions with the same rows.
     The status (one row per subsidiary) is computed once and written next to
@@ -171,9 +174,11 @@ def monthly_refresh(spark: SparkSession, t, as_of: dt.date, current_table: str,
 
     policy = policy or masking.default_policy()
     if jdbc_url:
-        sinks.publish_jdbc(rows, jdbc_url, "fleet_current", policy)
+        sinks.publish_jdbc(current, jdbc_url, "fleet_current", policy)
     else:
-        sinks.overwrite_table(masking.mask_columns(rows, policy), publish_table)
+        sinks.overwrite_table(masking.mask_columns(current, policy), publish_table)
+    violations = validate_rows(rows, FLEET_RULES, "CD_COMPANY", unique_key=["CD_COMPANY", "CD_CONTRACT"])
+    sinks.overwrite_table(violations, f"{status_path}_violations/as_of={as_of.isoformat()}")
 
     doc = status.select(F.to_json(F.struct("subsidiaryCode", "wave", "working_day",
                                            F.col("period").cast("string").alias("period"),
@@ -221,18 +226,14 @@ def quality_violations(spark: SparkSession, source_dir: str, period: dt.date = P
 
 
 def master_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each subsidiary's newest automated period in one table, with hub and country attached.
-
-    The newest period per subsidiary and the subsidiary dimension are one row
-    per subsidiary and are broadcast once their size is proven small.
-    """
+    """Each subsidiary's newest automated period in one table, with hub and country attached."""
     t = inputs(spark, source_dir)
     fleet = t.fleet_auto.where(F.col("CD_COMPANY").isNotNull() & F.col("DATE_FROM").isNotNull())
     newest = fleet.groupBy(F.col("CD_COMPANY").alias("__sub")).agg(F.max("DATE_FROM").alias("__p"))
-    rows = fleet.join(bounded_broadcast(newest), (F.col("CD_COMPANY") == F.col("__sub"))
+    rows = fleet.join(newest, (F.col("CD_COMPANY") == F.col("__sub"))
                       & (F.col("DATE_FROM") == F.col("__p")), "left_semi")
     subs = t.subsidiaries.select(F.col("subsidiaryCode").alias("__s"), "HUBCODE", "ISO_COUNTRY_CODE")
-    return (rows.join(bounded_broadcast(subs), F.col("CD_COMPANY") == F.col("__s"), "left")
+    return (rows.join(subs, F.col("CD_COMPANY") == F.col("__s"), "left")
             .select("CD_COMPANY", "CD_CONTRACT", "KEY_CONTRACT", "DATE_FROM",
                     F.col("HUBCODE").alias("HUB_NAME"),
                     F.col("ISO_COUNTRY_CODE").alias("COUNTRY_CODE_ISO"), "AVG_PRICE_VEHICLE"))

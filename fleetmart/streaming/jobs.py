@@ -27,17 +27,22 @@ from pyspark.sql import functions as F
 from fleetmart.operators.enrich import latest_accounting as newest_accounting_rows
 from fleetmart.session import table_path
 from fleetmart.sources.schemas import TABLE_SCHEMAS
+from fleetmart.sources.sinks import overwrite_table
 from fleetmart.sources.versioned import VersionedTable
 
 BATCH_COL = "batch_id"
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1) -> DataFrame:
-    """Stream the ``<table>.parquet`` files arriving in ``folder`` with the declared schema."""
-    return (spark.readStream.schema(" ".join(TABLE_SCHEMAS[table].split()))
-            .option("pathGlobFilter", f"{table}*.parquet")
-            .option("maxFilesPerTrigger", max_files)
-            .parquet(folder))
+def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``table`` arriving in ``folder`` with the declared schema.
+
+    The table may be files named after it or a folder of part files. A batch
+    takes all files that have arrived, or ``max_files`` of them.
+    """
+    reader = spark.readStream.schema(" ".join(TABLE_SCHEMAS[table].split()))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -92,18 +97,23 @@ MILEAGE_KEYS = ["subsidiaryCode", "vehicleDelivery_contractCode", "vehicleDelive
 
 
 def maintain_mileage_averages(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
-    """Mean recorded mileage per (subsidiary, contract, vehicle) over every reading seen."""
-    partials = f"{base}/partials"
+    """Mean recorded mileage per (subsidiary, contract, vehicle) over every reading seen.
+
+    Each batch brings the table ``<base>/averages`` up to date.
+    """
+    partials, averages = f"{base}/partials", f"{base}/averages"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         km = "vehicleDelivery_vehicleMileageCurrent"
         sums = batch.groupBy(*MILEAGE_KEYS).agg(F.sum(km).alias("km_sum"), F.count(km).alias("km_n"))
         write_batch_partition(sums, partials, batch_id)
+        merged = spark.read.parquet(partials).groupBy(*MILEAGE_KEYS).agg(
+            F.sum("km_sum").alias("__sum"), F.sum("km_n").alias("__n"))
+        overwrite_table(merged.select(*MILEAGE_KEYS, F.expr(
+            "try_divide(CAST(__sum AS DOUBLE), __n)").alias("ACT_TOTAL_KM")), averages)
 
     run_until_caught_up(stream, handle, f"{base}/_checkpoint")
-    merged = spark.read.parquet(partials).groupBy(*MILEAGE_KEYS).agg(
-        F.sum("km_sum").alias("__sum"), F.sum("km_n").alias("__n"))
-    return merged.select(*MILEAGE_KEYS, F.expr("try_divide(CAST(__sum AS DOUBLE), __n)").alias("ACT_TOTAL_KM"))
+    return spark.read.parquet(averages)
 
 
 def stream_mileage_averages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -39,15 +39,20 @@ def test_result_independent_of_partitioning(spark, job):
     assert one == many
 
 
-def test_feeds_never_shuffled_by_subsidiary(spark):
-    """With automatic broadcasts off (as for inputs too large to estimate), the manual feed's
-    precedence joins still broadcast their per-subsidiary sides instead of shuffling the feed."""
+def test_result_independent_of_broadcasts(spark):
+    src = data_dir("odd")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
+        small = normalized(feeds.feed_fleet_manual(spark, src).collect())
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        df = feeds.feed_fleet_manual(spark, data_dir("sf0.01"))
-        text = plan_text(df)
+        assert normalized(feeds.feed_fleet_manual(spark, src).collect()) == small
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert "hashpartitioning(CD_COMPANY" not in text
-    assert "BroadcastHashJoin" in text
+
+
+def test_reported_contracts_drop_out_before_the_vehicle_join(spark):
+    df = mart.build_contract_mart(mart.mart_inputs(spark, data_dir("sf0.01")))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    stock = plan[plan.index("LeftAnti"):]
+    assert "vehicleRegPlateNumber" not in stock.split("LeftAnti")[0]
+    assert plan.index("LeftOuter") < plan.index("LeftAnti")

@@ -65,6 +65,9 @@ def test_next_working_day_picks_the_next_wave(spark):
     done1 = {r[0] for r in day1.where("status = 'refreshed'").select("subsidiaryCode").collect()}
     done2 = {r[0] for r in day2.where("status = 'refreshed'").select("subsidiaryCode").collect()}
     assert done1 and done2 and not (done1 & done2)
-    current = {r[0] for r in spark.read.parquet(p["current_table"]).select("CD_COMPANY").distinct().collect()}
-    assert done1 | done2 <= current
+    rows = {name: dict(spark.read.parquet(p[name]).groupBy("CD_COMPANY").count().collect())
+            for name in ("current_table", "publish_table")}
+    assert done1 | done2 <= set(rows["current_table"])
+    assert rows["publish_table"] == rows["current_table"]
+    assert spark.read.parquet(f"{p['status_path']}_violations").where("as_of = '2025-12-03'").count() > 0
     assert os.path.exists(p["status_path"])

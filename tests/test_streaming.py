@@ -70,3 +70,12 @@ def test_mileage_averages_incremental(spark):
     sql = ("SELECT subsidiaryCode, vehicleDelivery_contractCode, vehicleDelivery_vehicleCode, "
            "avg(vehicleDelivery_vehicleMileageCurrent) AS ACT_TOTAL_KM FROM mileage_readings GROUP BY 1, 2, 3")
     assert_same(result, duck(data_dir("odd")), sql)
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    rows = spark.read.parquet(os.path.join(data_dir("odd"), "lease_accounting.parquet"))
+    rows.repartition(3).write.parquet(os.path.join(folder, "lease_accounting.parquet"))
+    target = os.path.join(tempfile.mkdtemp(prefix="latest-"), "table")
+    found = jobs.upsert_latest_accounting(spark, jobs.read_stream(spark, folder, "lease_accounting"), target)
+    assert found.count() == rows.select("subsidiaryCode", "contractCode").distinct().count()
