@@ -41,7 +41,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 PLAIN_PATTERN = re.compile(r"""'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+""")
 LONGEST = 64
 #: Pieces whose tokens a Python worker remembers; it starts afresh beyond that.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 _SLICE = 1 << 20
 
 #: ``pairs`` has a row for each two adjacent tokens of a piece: where they start and what they are. ``best`` holds
@@ -219,44 +219,54 @@ def _vocabulary(spark: SparkSession, path: str):
     return spark.sparkContext.broadcast((hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest(), ranks))
 
 
-def encode(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
-    """``docs`` with ``ids``: the token ids of ``text`` as little-endian unsigned 32-bit integers."""
-    shared = _vocabulary(docs.sparkSession, rank_file or default_rank_file())
-    docs = docs.drop("ids")
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: tuple[str, Ranks]) -> Iterator[pa.RecordBatch]:
+    encoder = _made(Encoder, vocabulary)
+    for part in slices(batches, most=_SLICE):
+        ids = [x.astype("<u4").tobytes() for x in encoder.encode(part.column("text").to_pylist())]
+        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], [*part.schema.names, "ids"])
+    encoder.forget()  # the worker may wait long for its next task, or get one of another kind
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: tuple[str, Ranks]) -> Iterator[pa.RecordBatch]:
+    decoder = _made(Decoder, vocabulary)
+    for part in slices(batches, "ids", most=2 * _SLICE):
+        data = decoder.decode([np.frombuffer(x or b"", "<u4") for x in part.column("ids").to_pylist()])
+        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(data, pa.binary())], [*part.schema.names, "decoded"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _made(Encoder, shared.value)
-        for part in slices(batches, most=_SLICE):
-            ids = [x.astype("<u4").tobytes() for x in encoder.encode(part.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], [*part.schema.names, "ids"])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("ids", T.BinaryType())]))
+def _with_binary(docs: DataFrame, *names: str) -> T.StructType:
+    return T.StructType([*docs.schema.fields, *(T.StructField(name, T.BinaryType()) for name in names)])
+
+
+def encode(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """``docs`` with ``ids``: the token ids of ``text`` as little-endian unsigned 32-bit integers."""
+    shared, docs = _vocabulary(docs.sparkSession, rank_file or default_rank_file()), docs.drop("ids")
+    return docs.mapInArrow(lambda batches: _encoded(batches, shared.value), _with_binary(docs, "ids"))
 
 
 def decode(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
     """``encoded`` with ``decoded``: the bytes that the token ids in ``ids`` stand for."""
-    shared = _vocabulary(encoded.sparkSession, rank_file or default_rank_file())
-    encoded = encoded.drop("decoded")
+    shared, encoded = _vocabulary(encoded.sparkSession, rank_file or default_rank_file()), encoded.drop("decoded")
+    return encoded.mapInArrow(lambda batches: _decoded(batches, shared.value), _with_binary(encoded, "decoded"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = _made(Decoder, shared.value)
-        for part in slices(batches, "ids", most=2 * _SLICE):
-            data = decoder.decode([np.frombuffer(x or b"", "<u4") for x in part.column("ids").to_pylist()])
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(data, pa.binary())], [*part.schema.names, "decoded"])
 
-    return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))
+def round_trip(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """``docs`` with ``ids`` and ``decoded``, by one Python worker for each task instead of two."""
+    shared, docs = _vocabulary(docs.sparkSession, rank_file or default_rank_file()), docs.drop("ids", "decoded")
+    return docs.mapInArrow(lambda batches: _decoded(_encoded(batches, shared.value), shared.value),
+                           _with_binary(docs, "ids", "decoded"))
 
 
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of tokens of every document, and digests of its token ids and of the text decoded from them."""
     docs = documents(spark, source_dir).select("doc_id", "text")
-    return decode(encode(docs).drop("text")).select(
+    return round_trip(docs).select(
         "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def add_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """``docs`` with the token ``ids`` of each text, their number, and whether they decode to the text."""
-    whole = decode(encode(docs))
+    whole = round_trip(docs)
     return (whole.withColumn("n_tokens", F.floor(F.octet_length("ids") / 4))
             .withColumn("round_trip", F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).drop("decoded"))
