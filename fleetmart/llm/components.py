@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetmart.session import shared_dir
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, its least reachable id, for each id in ``links`` (a, b).
@@ -13,6 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     least id it knows. Chains halve in each turn, so few turns are needed, and no
     step gathers a node's neighbours. Each turn is written to the checkpoint folder.
     """
+    shared_dir(links.sparkSession)  # names the checkpoint folder where the session does not
     edges = _ordered(links.select("a", "b")).checkpoint()
     before = None
     while (state := edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()) != before:

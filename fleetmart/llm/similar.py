@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.llm.components import connected_components
 from fleetmart.llm.text import Words, documents, mix, slices
+from fleetmart.session import shared_dir
 
 SHINGLE = 5
 #: Least similarity, in percent.
@@ -243,6 +244,7 @@ def link_sets(sets: DataFrame, copies: DataFrame) -> DataFrame:
 
 def group_similar(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (least linked doc_id) and ``n_links`` of every row of ``docs``."""
+    shared_dir(docs.sparkSession)  # names the checkpoint folder where the session does not
     described = describe_sets(docs).checkpoint()
     classes = (described.where("n_shingles > 0").groupBy("n_shingles", "set_hash")
                .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("counted").alias("counted")))
