@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.llm import decontamination, privacy, similar, text, tokens, toxicity
+from fleetmart.session import shared_dir
 
 STAGES = [
     ("toxicity", toxicity.drop_toxic),
@@ -24,7 +25,7 @@ STAGES = [
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents of ``source_dir`` that pass all stages, redacted and with their token ids."""
-    folder = f"{spark.conf.get('spark.checkpoint.dir')}/corpus-{uuid.uuid4()}"
+    folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4()}"
     docs = text.documents(spark, source_dir)
     for name, stage in STAGES:
         stage(spark, docs, source_dir).write.parquet(f"{folder}/{name}")
