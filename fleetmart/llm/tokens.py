@@ -41,7 +41,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 PLAIN_PATTERN = re.compile(r"""'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+""")
 LONGEST = 64
 #: Pieces whose tokens a Python worker remembers; it starts afresh beyond that.
-REMEMBERED = 300_000
+REMEMBERED = 700_000
 _SLICE = 1 << 20
 
 #: ``pairs`` has a row for each two adjacent tokens of a piece: where they start and what they are. ``best`` holds
