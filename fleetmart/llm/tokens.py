@@ -14,12 +14,12 @@ so the ``tiktoken`` library merges these few. Null and empty texts have no token
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 import re
 import sys
 import unicodedata
 from collections.abc import Iterator
+from contextlib import closing
 from functools import lru_cache
 from itertools import chain
 
@@ -40,9 +40,14 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: The same for texts without the characters that Python's ``re`` puts in other classes; twice as fast.
 PLAIN_PATTERN = re.compile(r"""'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+""")
 LONGEST = 64
-#: Pieces whose tokens a Python worker remembers; it starts afresh beyond that.
-REMEMBERED = 500_000
-_SLICE = 1 << 20
+#: Pieces whose tokens a Python worker remembers within a task; it starts afresh beyond that.
+REMEMBERED = 300_000
+#: Pieces that one recursive query merges; its memory grows with them.
+AT_ONCE = 4_000
+_SLICE = 1 << 18
+#: One thread, since Spark runs a task on each core, and freed memory goes back at once: the worker shares it with others.
+DATABASE = {"threads": 1, "memory_limit": "200MB", "allocator_flush_threshold": "1MB",
+            "allocator_bulk_deallocation_flush_threshold": "1MB"}
 
 #: ``pairs`` has a row for each two adjacent tokens of a piece: where they start and what they are. ``best`` holds
 #: the merged token, and where the left and the right one start, in one number, so its least value is the
@@ -120,7 +125,7 @@ class Encoder:
         self.ranks = ranks
         self.one = np.array([ranks[bytes([byte])] for byte in range(256)], np.int64)
         self.long = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+        self.db = duckdb.connect(config=DATABASE)
         merges = [(ranks[token[:cut]] << 16 | ranks[token[cut:]], rank) for token, rank in ranks.items()
                   for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks]
         pairs, merged = (pa.array(column, pa.int64()) for column in zip(*merges)) if merges else (pa.array([], pa.int64()),) * 2
@@ -128,6 +133,9 @@ class Encoder:
         self.db.execute("CREATE TABLE merges AS SELECT * FROM given")
         self.forget()
 
+    def close(self) -> None:
+        self.db.close()
+
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.begins, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -159,8 +167,9 @@ class Encoder:
                 done[piece] = self.long.encode_ordinary(piece)
             else:
                 rest.append(piece)
-        if rest:
-            done.update(zip(rest, self.contract([p.encode() for p in rest])))
+        for start in range(0, len(rest), AT_ONCE):
+            part = rest[start:start + AT_ONCE]
+            done.update(zip(part, self.contract([p.encode() for p in part])))
         sizes = np.array([len(ids) for ids in done.values()], np.int64)
         self.known.update(zip(done, range(len(self.sizes), len(self.sizes) + len(done))))
         self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])
@@ -186,10 +195,13 @@ class Decoder:
     """Puts the bytes of token ids together."""
 
     def __init__(self, ranks: Ranks):
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+        self.db = duckdb.connect(config=DATABASE)
         self.db.register("given", pa.table({"id": pa.array(ranks.values(), pa.uint32()), "hex": [t.hex() for t in ranks]}))
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM given")
 
+    def close(self) -> None:
+        self.db.close()
+
     def decode(self, texts: list[np.ndarray]) -> list[bytes]:
         """The bytes of each list of ids."""
         sizes = np.array([len(ids) for ids in texts], np.int64)
@@ -202,35 +214,23 @@ class Decoder:
         return out
 
 
-#: The encoder and the decoder that a Python worker made last, with the vocabulary's digest; its later tasks use them again.
-_MADE: dict[type, tuple[str, Encoder | Decoder]] = {}
-
-
-def _made(kind: type, vocabulary: tuple[str, Ranks]) -> Encoder | Decoder:
-    digest, ranks = vocabulary
-    if _MADE.get(kind, ("",))[0] != digest:
-        _MADE[kind] = digest, kind(ranks)
-    return _MADE[kind][1]
-
-
 def _vocabulary(spark: SparkSession, path: str):
     """The vocabulary, for all tasks; its size is that of the file."""
-    ranks = read_ranks(path)
-    return spark.sparkContext.broadcast((hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest(), ranks))
+    return spark.sparkContext.broadcast(read_ranks(path))
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: tuple[str, Ranks]) -> Iterator[pa.RecordBatch]:
-    encoder = _made(Encoder, vocabulary)
-    for part in slices(batches, most=_SLICE):
-        ids = [x.astype("<u4").tobytes() for x in encoder.encode(part.column("text").to_pylist())]
-        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], [*part.schema.names, "ids"])
+def _encoded(batches: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[pa.RecordBatch]:
+    with closing(Encoder(ranks)) as encoder:
+        for part in slices(batches, most=_SLICE):
+            ids = [x.astype("<u4").tobytes() for x in encoder.encode(part.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], [*part.schema.names, "ids"])
 
 
-def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: tuple[str, Ranks]) -> Iterator[pa.RecordBatch]:
-    decoder = _made(Decoder, vocabulary)
-    for part in slices(batches, "ids", most=2 * _SLICE):
-        data = decoder.decode([np.frombuffer(x or b"", "<u4") for x in part.column("ids").to_pylist()])
-        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(data, pa.binary())], [*part.schema.names, "decoded"])
+def _decoded(batches: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[pa.RecordBatch]:
+    with closing(Decoder(ranks)) as decoder:
+        for part in slices(batches, "ids", most=2 * _SLICE):
+            data = decoder.decode([np.frombuffer(x or b"", "<u4") for x in part.column("ids").to_pylist()])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(data, pa.binary())], [*part.schema.names, "decoded"])
 
 
 def _with_binary(docs: DataFrame, *names: str) -> T.StructType:
