@@ -1,4 +1,4 @@
-"""History operators: snapshot retention, key-based upsert, change history, period comparison.
+"""History operators: change history and period comparison.
 
 All of them are joins, aggregates and windows over (subsidiary, contract)
 keys or over periods; none collects rows.
@@ -6,56 +6,11 @@ keys or over periods; none collects rows.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmart.functions.columns import months_between_ends
-from fleetmart.operators.schema import ident
-
-
-def retain_snapshots(history: DataFrame | None, incoming: DataFrame, period_col: str,
-                     keep: int = 3, age_col: str = "snapshot_age",
-                     newest: dt.date | None = None,
-                     periods: Sequence[dt.date] | None = None) -> DataFrame:
-    """Add or replace one period in a snapshot history and expire old periods.
-
-    ``incoming`` holds the rows of one or more periods; they replace any
-    history rows of the same periods. Periods more than ``keep - 1`` calendar
-    months older than the newest period are dropped, and every row is labelled
-    with its age in months. Loading the same period twice gives the same result.
-    ``newest`` is the newest period after the load; when omitted it is read
-    from the data (a one-value aggregate, computed now so that chained loads
-    do not nest their plans). ``periods`` names the loaded periods, so that a
-    period loaded without rows is emptied; when omitted they are the periods
-    present in ``incoming``.
-    """
-    incoming = incoming.where(F.col(period_col).isNotNull()).drop(age_col)
-    if history is None:
-        rows = incoming
-    elif periods is not None:
-        kept = history.drop(age_col).where(~F.col(period_col).isin(*periods))
-        rows = kept.unionByName(incoming)
-    else:
-        loaded = incoming.select(F.col(period_col).alias("__p")).distinct()
-        kept = history.drop(age_col).join(loaded, F.col(period_col) == F.col("__p"), "left_anti")
-        rows = kept.unionByName(incoming)
-    if newest is None:
-        newest = rows.agg(F.max(period_col)).first()[0]
-    aged = rows.withColumn(age_col, months_between_ends(F.lit(newest), period_col))
-    return aged.where(F.col(age_col) < keep)
-
-
-def upsert(state: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge ``updates`` into ``state`` by ``keys``: matches replaced, new keys inserted, nothing deleted."""
-    if state is None:
-        return updates
-    cond = " AND ".join(f"s.{ident(k)} <=> u.{ident(k)}" for k in keys)
-    kept = state.alias("s").join(updates.alias("u"), F.expr(cond), "left_anti")
-    return kept.unionByName(updates)
-
 
 def change_versions(df: DataFrame, keys: Sequence[str], period: str,
                     tracked: Sequence[str]) -> DataFrame:
@@ -118,12 +73,3 @@ def compare_periods(old: DataFrame, new: DataFrame, keys: Sequence[str],
         out.append(F.when(~F.coalesce(ambiguous, F.lit(False)),
                           F.col(f"{m}__new") - F.col(f"{m}__old")).alias(name))
     return j.select(*out)
-
-
-def months_back(period: dt.date, months: int) -> dt.date:
-    """The month end ``months`` calendar months before the month end ``period``."""
-    y, m = period.year, period.month - months
-    while m <= 0:
-        y, m = y - 1, m + 12
-    nxt = dt.date(y + (m == 12), m % 12 + 1, 1)
-    return nxt - dt.timedelta(days=1)

@@ -107,9 +107,16 @@ def enrich_acquisition(spark: SparkSession, source_dir: str, period: dt.date = P
     return ops.enrich_acquisition(fleet, t.lease_accounting, **KEYS)
 
 
-def enrich_depreciation_rows(fleet: DataFrame, operations: DataFrame) -> DataFrame:
-    """Fleet rows (``CD_COMPANY``, ``CD_CONTRACT``) with the newest monthly depreciation."""
-    return ops.enrich_depreciation(fleet, operations, **KEYS)
+def depreciation_by_contract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each contract's newest monthly depreciation, with the cut-off date that it was booked for."""
+    return ops.latest_depreciation(inputs(spark, source_dir).lease_depreciation)
+
+
+def enrich_depreciation(spark: SparkSession, source_dir: str, period: dt.date = PERIOD) -> DataFrame:
+    """Fleet rows of ``period`` with their contract's newest monthly depreciation."""
+    t = inputs(spark, source_dir)
+    fleet = fleet_period(t, period).select("CD_COMPANY", "CD_CONTRACT")
+    return ops.enrich_depreciation(fleet, t.lease_depreciation, **KEYS)
 
 
 def overdue_status(spark: SparkSession, source_dir: str, period: dt.date = PERIOD,

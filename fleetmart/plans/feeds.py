@@ -269,15 +269,30 @@ def quarantine_reason(rules=QUARANTINE_RULES):
 def read_feed_with_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the automated feed with its declared schema, split clean rows from quarantined ones.
 
-    One pass writes a table partitioned by ``status``: the ``status=clean``
-    folder is the clean feed and ``status=quarantine`` the quarantine table
-    (rows with their reason). Returns every row with its reason.
+    Clean rows and quarantined rows (with their reason) are written to a table
+    each. Returns the rows of both with their reason.
     """
-    t = inputs(spark, source_dir)
-    checked = t.fleet_auto.withColumn("quarantine_reason", quarantine_reason())
-    staged = checked.withColumn(
-        "status", F.when(F.col("quarantine_reason").isNull(), "clean").otherwise("quarantine"))
-    dest = table_path(spark, "fleet_auto_checked", source_dir)
-    overwrite_table(staged, dest, partition_by=["status"])
-    return (spark.read.parquet(dest)
+    checked = inputs(spark, source_dir).fleet_auto.withColumn("quarantine_reason", quarantine_reason())
+    passed = F.col("quarantine_reason").isNull()
+    clean, quarantine = (table_path(spark, f"fleet_auto_{name}", source_dir) for name in ("clean", "quarantine"))
+    overwrite_table(checked.where(passed).drop("quarantine_reason"), clean)
+    overwrite_table(checked.where(~passed), quarantine)
+    return (spark.read.parquet(clean).withColumn("quarantine_reason", F.lit(None).cast("string"))
+            .unionByName(spark.read.parquet(quarantine))
             .select("CD_COMPANY", "CD_CONTRACT", "KEY_CONTRACT", "DATE_FROM", "quarantine_reason"))
+
+
+def feed_fleet_secondary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The second back office's fleet report mapped to the contract table, tagged FLEET_LP."""
+    return ops.feed_fleet_secondary(inputs(spark, source_dir).fleet_secondary).select(
+        "SOURCE_TABLE", "SUBSIDIARY_CODE", "CONTRACT_NUMBER", "KEY_CONTRACT", "SNAPSHOT_PERIOD",
+        "EST_END_BOOK_VALUE_AM_LOC", "EST_END_BOOK_VALUE_AM_EUR", "LAST_KNOWN_KM_DATE",
+        "EST_TOTAL_DURATION", "EST_TOTAL_KM", "FUNDED_FLEET")
+
+
+def feed_used_sales_secondary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The second back office's used-car sales mapped to the contract table, tagged UCS_AGG_LP."""
+    return ops.feed_used_sales_secondary(inputs(spark, source_dir).used_car_sales_secondary).select(
+        "SOURCE_TABLE", "SUBSIDIARY_CODE", "CONTRACT_NUMBER", "KEY_CONTRACT", "SNAPSHOT_PERIOD",
+        "SALE_DATE", "USED_CAR_SALE_AMOUNT", "TECHNICAL_RV_AM_LOC", "LOADING_RV_AM_LOC",
+        "EST_TOTAL_DURATION", "EST_TOTAL_KM", "FUNDED_FLEET")

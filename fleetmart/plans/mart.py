@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -182,6 +182,17 @@ def contract_mart_build(spark: SparkSession, source_dir: str, as_of: dt.date = A
     return spark.read.parquet(dest).select(*CONTRACT_MART_COLUMNS)
 
 
+def contract_table_full(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
+                        period: dt.date = PERIOD) -> DataFrame:
+    """The contract table with all its columns, built from both back offices' feeds and all histories."""
+    t = inputs(spark, source_dir)
+    src = replace(mart_inputs(spark, source_dir, period), depreciation=t.lease_depreciation,
+                  fleet_secondary=t.fleet_secondary, used_sales_secondary=t.used_car_sales_secondary)
+    dest = table_path(spark, "contract_table_full", source_dir)
+    refresh_contract_table(spark, src, dest, as_of, masked_dest=dest + "_masked")
+    return spark.read.parquet(dest)
+
+
 def contract_table_audit(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
                          period: dt.date = PERIOD) -> DataFrame:
     """Audit of the contract table per subsidiary and source.

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,11 @@ from pyspark.sql import functions as F
 from fleetmart.functions import columns as X
 from fleetmart.functions import masking
 from fleetmart.operators import calendar
-from fleetmart.operators.history import retain_snapshots
 from fleetmart.operators.quality import validate_rows
 from fleetmart.operators.schema import conform_columns
 from fleetmart.plans.common import AS_OF, PERIOD, fleet_period, inputs
 from fleetmart.session import table_path
 from fleetmart.sources import sinks
-from fleetmart.sources.versioned import VersionedTable
 
 log = logging.getLogger("fleetmart")
 
@@ -170,7 +169,7 @@ def monthly_refresh(spark: SparkSession, t, as_of: dt.date, current_table: str,
     current = spark.read.schema(t.fleet_auto.schema).parquet(current_table) \
         .select(*t.fleet_auto.columns)
     incoming = current.where(F.col("DATE_FROM") == F.lit(expected))
-    load_snapshot(spark, incoming, snapshot_table, schema=t.fleet_auto.schema, period=expected)
+    load_snapshot(spark, incoming, snapshot_table, expected)
 
     policy = policy or masking.default_policy()
     if jdbc_url:
@@ -209,6 +208,30 @@ def monthly_fleet_refresh(spark: SparkSession, source_dir: str, as_of: dt.date =
                          rows.cast("bigint").alias("rows"))
 
 
+def monthly_refresh_rerun(spark: SparkSession, source_dir: str,
+                          days=(AS_OF, AS_OF, AS_OF + dt.timedelta(days=1))) -> DataFrame:
+    """The refresh run on each of ``days`` from an empty fleet table, to show what a rerun and the next day change.
+
+    Per run and subsidiary: its outcome, and its rows in the current and the
+    published fleet table after the run.
+    """
+    t = inputs(spark, source_dir)
+    base = f"{table_path(spark, 'monthly_refresh_rerun', source_dir)}-{uuid.uuid4()}"
+    tables = {"current_rows": f"{base}/fleet_current", "published_rows": f"{base}/fleet_current_masked"}
+    for run, day in enumerate(days, 1):
+        outcome = monthly_refresh(spark, t, day, current_table=tables["current_rows"],
+                                  snapshot_table=f"{base}/fleet_snapshots",
+                                  publish_table=tables["published_rows"], status_path=f"{base}/status_json")
+        for name, table in tables.items():
+            counts = (sinks.stored_rows(spark, table, t.fleet_auto.schema)
+                      .groupBy(F.col("CD_COMPANY").alias("subsidiaryCode")).agg(F.count(F.lit(1)).alias(name)))
+            outcome = outcome.join(counts, "subsidiaryCode", "left")
+        sinks.overwrite_table(outcome.select(
+            F.lit(day).alias("run_date"), "subsidiaryCode", "status",
+            *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in tables]), f"{base}/runs/run={run}")
+    return spark.read.parquet(f"{base}/runs").select("run", "run_date", "subsidiaryCode", "status", *tables)
+
+
 # Rules every automated fleet row must satisfy (SQL predicates; unknown = violation).
 FLEET_RULES = {
     "contract_present": "CD_CONTRACT IS NOT NULL",
@@ -305,32 +328,31 @@ def masked_table_publication(spark: SparkSession, source_dir: str,
 SNAPSHOTS_KEPT = 3
 
 
-def load_snapshot(spark: SparkSession, incoming: DataFrame, table: str, schema=None,
-                  keep: int = SNAPSHOTS_KEPT, period_col: str = "DATE_FROM",
-                  period: dt.date | None = None) -> DataFrame:
-    """Load one period into the snapshot table (partitioned by period) and expire old periods.
+def month_number(period: dt.date) -> int:
+    return period.year * 12 + period.month
+
+
+def load_snapshot(spark: SparkSession, incoming: DataFrame, table: str, period: dt.date,
+                  keep: int = SNAPSHOTS_KEPT, period_col: str = "DATE_FROM") -> DataFrame:
+    """Load the rows of ``period`` into the snapshot table and return the table.
 
-    The rows of the incoming period (``period``, or the periods present in
-    ``incoming``) replace any earlier load of it, also when there are none;
-    periods more than ``keep - 1`` months older than the newest loaded one
-    are dropped.
-    Each load commits a new version of the table, so reloading a period
-    leaves the same content. Returns the table after the load.
+    The table has ``keep`` slots, used in turn by successive months, and each
+    slot is partitioned by period. So a load replaces an earlier load of its
+    period or the month that has now expired, also when it has no rows. Slots
+    that still hold an older month, because months were skipped, are emptied.
+    A period that is itself ``keep`` or more months older than the newest one
+    is not loaded.
     """
-    snapshots = VersionedTable(spark, table)
-    history = snapshots.read(schema=schema)
-    if history is not None and schema is not None:
-        history = history.select(*schema.fieldNames())
-    newest = None
-    if period is not None and history is not None:
-        latest = history.agg(F.max(period_col)).first()[0]
-        newest = max(period, latest) if latest is not None else period
-    elif period is not None:
-        newest = period
-    kept = retain_snapshots(history, incoming, period_col, keep=keep, newest=newest,
-                            periods=[period] if period is not None else None).drop("snapshot_age")
-    version = snapshots.commit(kept, partition_by=[period_col])
-    return snapshots.read(version=version, schema=schema)
+    rows = incoming.where(F.col(period_col) == F.lit(period))
+    stored = sinks.stored_rows(spark, table, incoming.schema, "slot")
+    held = {} if stored is None else dict(stored.select("slot", period_col).distinct().collect())
+    oldest = month_number(max([period, *held.values()])) - keep + 1
+    slots = {slot: rows.limit(0) for slot, month in held.items() if month_number(month) < oldest}
+    if month_number(period) >= oldest:
+        slots[month_number(period) % keep] = rows
+    for slot, content in slots.items():
+        sinks.overwrite_table(content, f"{table}/slot={slot}", partition_by=[period_col])
+    return sinks.stored_rows(spark, table, incoming.schema).select(*incoming.columns)
 
 
 def snapshot_retention(spark: SparkSession, source_dir: str, newest: dt.date = PERIOD) -> DataFrame:
@@ -346,8 +368,7 @@ def snapshot_retention(spark: SparkSession, source_dir: str, newest: dt.date = P
     table = table_path(spark, "fleet_snapshots", source_dir)
     current = None
     for p in periods + [newest]:
-        current = load_snapshot(spark, fleet.where(F.col("DATE_FROM") == F.lit(p)), table,
-                                schema=fleet.schema, period=p)
+        current = load_snapshot(spark, fleet, table, p)
     latest = current.agg(F.max("DATE_FROM")).scalar()
     aged = current.withColumn("snapshot_age", X.months_between_ends(latest, "DATE_FROM"))
     return aged.select("CD_COMPANY", "CD_CONTRACT", "KEY_CONTRACT", "DATE_FROM", "snapshot_age",

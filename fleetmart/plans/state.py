@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetmart.operators.relational import latest_per_key
-from fleetmart.sources.sinks import refresh_partitions
-from fleetmart.sources.versioned import VersionedTable
+from fleetmart.sources.sinks import merge_by_key, refresh_partitions, stored_rows
 
 SUBSIDIARY_COL = "CD_COMPANY"
 CONTRACT_KEYS = ["CD_COMPANY", "CD_CONTRACT"]
@@ -49,6 +48,14 @@ def contract_state_updates(rows: DataFrame, period: dt.date, period_col: str = "
     return newest.select(*CONTRACT_KEYS, F.lit(period).alias("period"), *STATE_VALUES)
 
 
+def newest_state(rows: DataFrame) -> DataFrame:
+    """One state row per contract: the span of periods seen and the values of the last one (new rows win ties)."""
+    values = F.max_by(F.struct(*STATE_VALUES), F.struct("last_seen", "incoming")).alias("values")
+    return rows.groupBy(*CONTRACT_KEYS).agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), values,
+    ).select(*CONTRACT_KEYS, "first_seen", "last_seen", "values.*")
+
+
 def merge_contract_state(spark: SparkSession, table: str, updates: DataFrame,
                          reset: bool = False) -> DataFrame:
     """Upsert ``updates`` (keys, ``period``, values) into the contract state at ``table``.
@@ -57,20 +64,7 @@ def merge_contract_state(spark: SparkSession, table: str, updates: DataFrame,
     as new as its ``last_seen``; ``first_seen`` / ``last_seen`` widen to cover
     the update's period. ``reset`` starts from an empty state.
     """
-    store = VersionedTable(spark, table)
-    state = None if reset else store.read()
-    u = updates.select(*CONTRACT_KEYS, F.col("period").alias("__p"),
-                       *[F.col(c).alias(f"__u_{c}") for c in STATE_VALUES])
-    if state is None:
-        merged = u.select(*CONTRACT_KEYS, F.col("__p").alias("first_seen"), F.col("__p").alias("last_seen"),
-                          *[F.col(f"__u_{c}").alias(c) for c in STATE_VALUES])
-    else:
-        j = state.join(u, CONTRACT_KEYS, "full")
-        newer = F.col("__p").isNotNull() & (F.col("last_seen").isNull() | (F.col("__p") >= F.col("last_seen")))
-        merged = j.select(
-            *CONTRACT_KEYS,
-            F.least("first_seen", "__p").alias("first_seen"),
-            F.greatest("last_seen", "__p").alias("last_seen"),
-            *[F.when(newer, F.col(f"__u_{c}")).otherwise(F.col(c)).alias(c) for c in STATE_VALUES])
-    store.commit(merged)
-    return store.read()
+    rows = updates.select(*CONTRACT_KEYS, F.col("period").alias("first_seen"),
+                          F.col("period").alias("last_seen"), *STATE_VALUES)
+    merge_by_key(rows, table, CONTRACT_KEYS, newest_state, start_empty=reset)
+    return stored_rows(spark, table, rows.schema).select(*rows.columns)

@@ -8,9 +8,12 @@ table.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fleetmart.functions.masking import Masker, mask_columns
 
@@ -55,6 +58,48 @@ def refresh_partitions(df: DataFrame, dest: str, keys: Sequence[str], fmt: str =
         writer.insertInto(dest, overwrite=True)
 
 
+def stored_rows(spark: SparkSession, path: str, schema: StructType, part: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` if there is none yet.
+
+    ``part`` names an integer partition column that ``schema`` lacks.
+    """
+    if part:
+        schema = StructType([*schema.fields, StructField(part, IntegerType())])
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+BUCKET_COL = "key_bucket"
+
+
+def merge_by_key(rows: DataFrame, dest: str, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame],
+                 start_empty: bool = False, buckets: int = 32) -> None:
+    """Merge ``rows`` into the table at ``dest`` by ``keys``; keys that ``rows`` lack stay as they are.
+
+    The table is partitioned by a hash of the keys, and only the partitions
+    that ``rows`` touch are read and rewritten. ``reduce`` gets their stored
+    and new rows together, told apart by the boolean ``incoming``, and returns
+    one row per key without that column. ``start_empty`` drops what was stored.
+    ``buckets`` must stay the same for the life of a table.
+    """
+    bucket = F.pmod(F.hash(*keys), F.lit(buckets))
+    both = rows.withColumn("incoming", F.lit(True))
+    stored = None if start_empty else stored_rows(rows.sparkSession, dest, rows.schema, BUCKET_COL)
+    if stored is not None:
+        touched = rows.select(bucket.alias(BUCKET_COL)).distinct()
+        both = both.unionByName(stored.join(touched, BUCKET_COL, "left_semi")
+                                .select(*rows.columns, F.lit(False).alias("incoming")))
+    merged = reduce(both).withColumn(BUCKET_COL, bucket).repartition(BUCKET_COL)
+    if start_empty:
+        overwrite_table(merged, dest, partition_by=[BUCKET_COL])
+    else:
+        refresh_partitions(merged, dest, [BUCKET_COL])
+
+
 def export_dataset(df: DataFrame, dest: str, fmt: str = "parquet",
                    partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None) -> None:
     """Write an extract as Parquet, CSV or JSON files, partitioned by ``partition_by``.

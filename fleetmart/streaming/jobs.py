@@ -8,7 +8,7 @@ its own output instead of adding to it:
 * aggregates are kept as per-batch partial aggregates (``batch_id=<n>``
   partitions, written with dynamic partition overwrite); the result merges
   them on read, so the job is append-only and exactly-once;
-* the latest-row table is upserted into a :class:`VersionedTable`; taking the
+* the latest-row table is merged by key, a hash of the key at a time; taking the
   newest row per key is idempotent, so a replay yields the same table.
 
 Progress is checkpointed under the shared folder; a restart resumes after the
@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 from fleetmart.operators.enrich import latest_accounting as newest_accounting_rows
 from fleetmart.session import table_path
 from fleetmart.sources.schemas import TABLE_SCHEMAS
-from fleetmart.sources.sinks import overwrite_table
-from fleetmart.sources.versioned import VersionedTable
+from fleetmart.sources.sinks import merge_by_key, overwrite_table, stored_rows
 
 BATCH_COL = "batch_id"
 
@@ -125,19 +124,14 @@ def stream_mileage_averages(spark: SparkSession, source_dir: str) -> DataFrame:
 def upsert_latest_accounting(spark: SparkSession, stream: DataFrame, target: str) -> DataFrame:
     """Keep ``target`` holding each contract's newest accounting row as rows stream in.
 
-    Each batch is reduced to its newest row per key, merged with the current
-    table and reduced again, so an older cut-off arriving later never wins.
+    Each batch is merged by key, and of a contract's stored and new rows the
+    newest stays, so an older cut-off arriving later never wins.
     """
-    table = VersionedTable(spark, target)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = newest_accounting_rows(batch)
-        current = table.read()
-        merged = incoming if current is None else current.unionByName(incoming)
-        table.commit(newest_accounting_rows(merged))
+        merge_by_key(batch, target, ["subsidiaryCode", "contractCode"], newest_accounting_rows)
 
     run_until_caught_up(stream, handle, os.path.join(target, "_checkpoint"))
-    return table.read()
+    return stored_rows(spark, target, stream.schema).select(*stream.columns)
 
 
 def stream_latest_accounting(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fleetmart.plans import feeds, mart
-from fleetmart.plans.target import contract_table_schema
+from fleetmart.plans.target import EUR_AMOUNT_STEMS, contract_table_schema
 from tests.conftest import data_dir
-from tests.oracle import normalized
+from tests.oracle import duck, normalized
 
 
 def test_contract_table_rerun_and_masked_copy(spark):
@@ -50,3 +50,29 @@ def test_every_target_column_is_filled_somewhere(spark):
              "PRICE_OPTIONAL_DISC_AM_LOC", "PRICE_OPTIONAL_DISC_AM_EUR"}
     empty = {c for c, n in counts.items() if n == 0}
     assert empty <= never, empty - never
+
+
+def test_full_table_has_every_feed_column_and_euro_amount(spark):
+    table = mart.contract_table_full(spark, data_dir("sf0.01"))
+    assert table.schema == contract_table_schema()
+    con = duck(data_dir("sf0.01"))
+    sources = dict(table.groupBy("SOURCE_TABLE").count().collect())
+    assert set(sources) == {"FLEET", "FLEET_CSV", "FLEET_LP", "ORDER", "UCS_AGG", "UCS_AGG_LP", "STOCK"}
+    assert sources["FLEET_LP"] >= con.execute("SELECT count(*) FROM fleet_secondary").fetchone()[0]
+    assert sources["UCS_AGG_LP"] >= con.execute("SELECT count(*) FROM used_car_sales_secondary").fetchone()[0]
+    filled = table.select(*[F.count(c).alias(c) for c in table.columns]).first().asDict()
+    print("EMPTY", {c for c, n in filled.items() if not n})
+    for stem in EUR_AMOUNT_STEMS:
+        local, euro = F.col(f"{stem}_LOC"), F.col(f"{stem}_EUR")
+        if f"{stem}_LOC" in table.columns and stem != "EST_END_BOOK_VALUE_AM":
+            rate = F.when(F.coalesce("CURRENCY_ISO", F.lit("EUR")) == "EUR", 1.0).otherwise(F.col("EXCHANGE_RATE"))
+            off = table.where(local.isNotNull() & ~F.coalesce(F.abs(euro - local / rate) < 0.01, F.lit(False)))
+            assert off.count() == 0, stem
+
+
+def test_second_back_office_feeds_keep_rows(spark):
+    con = duck(data_dir("sf0.01"))
+    for job, table, tag in ((feeds.feed_fleet_secondary, "fleet_secondary", "FLEET_LP"),
+                            (feeds.feed_used_sales_secondary, "used_car_sales_secondary", "UCS_AGG_LP")):
+        rows = job(spark, data_dir("sf0.01")).where(F.col("SOURCE_TABLE") == tag)
+        assert rows.count() == con.execute(f"SELECT count(*) FROM {table}").fetchone()[0]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions import columns as X
 from fleetmart.functions import masking
 from fleetmart.operators import calendar, currency, enrich, feeds, history, quality, relational, schema
+from fleetmart.plans import refresh
 
 D = dt.date
 
@@ -172,17 +173,20 @@ def test_due_for_refresh_on_weekend_is_empty(spark):
     assert rows(calendar.due_for_refresh(subs, hol, D(2025, 12, 1)), "subsidiaryCode") == [("S1",)]
 
 
-def test_retain_snapshots_four_months_and_reload(spark):
+def test_snapshots_keep_three_months_on_disk(spark, tmp_path):
     def month(p, n):
         return spark.createDataFrame([(p, i) for i in range(n)], "DATE_FROM DATE, v INT")
 
+    table = str(tmp_path / "snapshots")
     periods = [D(2025, 8, 31), D(2025, 9, 30), D(2025, 10, 31), D(2025, 11, 30)]
-    hist = None
-    for p in periods + [D(2025, 11, 30)]:
-        hist = history.retain_snapshots(hist, month(p, 2), "DATE_FROM")
-    got = rows(hist, "DATE_FROM", "snapshot_age")
-    assert sorted(set(got)) == [(D(2025, 9, 30), 2), (D(2025, 10, 31), 1), (D(2025, 11, 30), 0)]
-    assert len(got) == 6
+    for p in periods + [D(2025, 11, 30), D(2025, 8, 31)]:
+        held = refresh.load_snapshot(spark, month(p, 2), table, p)
+    assert sorted(r[0] for r in held.collect()) == sorted(periods[1:] * 2)
+    assert {f.name for f in tmp_path.rglob("DATE_FROM=*")} == {f"DATE_FROM={p}" for p in periods[1:]}
+    # A skipped month: October and December stay, September and November's empty reload leave nothing.
+    refresh.load_snapshot(spark, month(D(2025, 11, 30), 0), table, D(2025, 11, 30))
+    held = refresh.load_snapshot(spark, month(D(2025, 12, 31), 1), table, D(2025, 12, 31))
+    assert sorted(r[0] for r in held.collect()) == [D(2025, 10, 31)] * 2 + [D(2025, 12, 31)]
 
 
 def test_token_mask_is_opaque_and_consistent(spark):

@@ -4,6 +4,7 @@ conformance, and operators against brute-force Python on generated inputs."""
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -183,21 +184,19 @@ def month_index(d):
 @given(st.lists(st.tuples(st.sampled_from(MONTH_ENDS), st.lists(st.integers(0, 3), max_size=3)),
                 min_size=1, max_size=6))
 def test_snapshot_retention_matches_brute_force(spark, loads):
-    from fleetmart.operators import history
+    from fleetmart.plans.refresh import load_snapshot
 
-    hist, state = None, {}
+    table, state = f"{tempfile.mkdtemp(prefix='snapshots-')}/t", {}
     for period, values in loads:
         incoming = spark.createDataFrame([(period, v) for v in values], "DATE_FROM DATE, v INT")
-        hist = history.retain_snapshots(hist, incoming, "DATE_FROM",
-                                        newest=max([period] + list(state)), periods=[period])
+        held = load_snapshot(spark, incoming, table, period)
         state[period] = sorted(values)
-        newest = max(state)
-        state = {p: vs for p, vs in state.items() if month_index(newest) - month_index(p) < 3}
-    got = {}
-    for p, v, age in hist.select("DATE_FROM", "v", "snapshot_age").collect():
-        got.setdefault(p, []).append(v)
-        assert age == month_index(max(state)) - month_index(p)
-    assert {p: sorted(vs) for p, vs in got.items()} == {p: vs for p, vs in state.items() if vs}
+        newest = max(p for p in state if state[p] or p == period)
+        state = {p: vs for p, vs in state.items() if vs and month_index(newest) - month_index(p) < 3}
+        got = {}
+        for p, v in held.collect():
+            got.setdefault(p, []).append(v)
+        assert {p: sorted(vs) for p, vs in got.items()} == state
 
 
 @SLOW

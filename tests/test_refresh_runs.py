@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from fleetmart.plans import refresh
 from fleetmart.plans.common import inputs
-from fleetmart.sources.versioned import VersionedTable
 from tests.conftest import data_dir
 from tests.oracle import normalized
 
@@ -47,7 +46,7 @@ def test_refresh_keeps_stale_rows_and_reruns_cleanly(spark):
 
     def snapshot():
         return (normalized(spark.read.parquet(p["current_table"]).collect()),
-                normalized(VersionedTable(spark, p["snapshot_table"]).read().collect()),
+                normalized(spark.read.parquet(p["snapshot_table"]).collect()),
                 normalized(spark.read.parquet(p["publish_table"]).collect()),
                 spark.read.text(p["status_path"]).collect()[0][0])
 
@@ -71,3 +70,14 @@ def test_next_working_day_picks_the_next_wave(spark):
     assert rows["publish_table"] == rows["current_table"]
     assert spark.read.parquet(f"{p['status_path']}_violations").where("as_of = '2025-12-03'").count() > 0
     assert os.path.exists(p["status_path"])
+
+
+def test_rerun_changes_nothing_and_the_next_day_adds_its_wave(spark):
+    runs = {1: {}, 2: {}, 3: {}}
+    for run, day, sub, status, current, published in refresh.monthly_refresh_rerun(spark, data_dir("sf0.01")).collect():
+        runs[run][sub] = status, current
+        assert current == published and (day == dt.date(2025, 12, 3)) == (run == 3)
+    assert runs[1] == runs[2]
+    loaded = {run: {sub for sub, (_, rows) in by_sub.items() if rows} for run, by_sub in runs.items()}
+    assert loaded[1] < loaded[3]
+    assert {sub for sub, (status, _) in runs[3].items() if status == "refreshed"} >= loaded[3] - loaded[1]
