@@ -169,22 +169,26 @@ class Reference:
         self.seen: set[bytes] = set()
         self.automaton: SuffixAutomaton | None = None
 
-    def repeated(self, passage: bytes) -> list[tuple[int, int]]:
-        """Word ranges of ``passage`` covered by windows that occur in the reference."""
+    def repeated(self, passage: bytes) -> tuple[list[tuple[int, int]], bool]:
+        """Word ranges of ``passage`` covered by windows that occur in the reference, and whether it occurs as a whole.
+
+        Windows of different passages may cover all words although other windows of ``passage`` are new.
+        """
         if passage in self.seen:
-            return [(0, len(passage) // 4)]
+            return [(0, len(passage) // 4)], True
         if not self.seen:
-            return []
+            return [], False
         if self.automaton is None:
             self.automaton = SuffixAutomaton()
             for known in sorted(self.seen):
                 self.automaton.add(np.frombuffer(known, np.uint32).tolist())
         ranges: list[tuple[int, int]] = []
-        for end, length in enumerate(self.automaton.matches(np.frombuffer(passage, np.uint32).tolist()), 1):
+        lengths = self.automaton.matches(np.frombuffer(passage, np.uint32).tolist())
+        for end, length in enumerate(lengths, 1):
             if length >= WINDOW:
                 start = ranges.pop()[0] if ranges and ranges[-1][1] >= end - WINDOW else end - WINDOW
                 ranges.append((start, end))
-        return ranges
+        return ranges, lengths[-1] == len(lengths)
 
     def add(self, passage: bytes) -> None:
         if passage not in self.seen:
@@ -206,9 +210,9 @@ def _stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for passage in waiting:
                     reference.add(passage)
                 document, waiting = doc, []
-            found = reference.repeated(words)
+            found, whole = reference.repeated(words)
             out += [(doc, text, start + a, start + b) for a, b in found]
-            if found != [(0, len(words) // 4)]:
+            if not whole:
                 waiting.append(words)
         columns = zip(*out) if out else ([],) * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "text_hash", "start", "end"])

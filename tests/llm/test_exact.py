@@ -60,9 +60,8 @@ def test_similar_groups(spark, texts, monkeypatch, part):
     assert sorted(map(tuple, found)) == [(i, len(sets[i]), group[i], links[i]) for i in range(len(texts))]
 
 
-@pytest.mark.parametrize("most", [repeats.MOST_IN_REFERENCE, 1])
-def test_repeated_passages(spark, texts, monkeypatch, most):
-    monkeypatch.setattr(repeats, "MOST_IN_REFERENCE", most)
+def without_repeats(texts):
+    """What ``remove_repeats`` is to return, by comparing all windows."""
     first, expected = {}, []
     for i, text in enumerate(texts):
         words = (text or "").encode().split()
@@ -71,11 +70,31 @@ def test_repeated_passages(spark, texts, monkeypatch, most):
             if first.setdefault(tuple(words[at:at + 50]), i) < i:
                 gone.update(range(at, at + 50))
         expected.append((i, len(words), len(gone), b" ".join(w for k, w in enumerate(words) if k not in gone).decode()))
+    return expected
+
+
+@pytest.mark.parametrize("most", [repeats.MOST_IN_REFERENCE, 1])
+def test_repeated_passages(spark, texts, monkeypatch, most):
+    monkeypatch.setattr(repeats, "MOST_IN_REFERENCE", most)
+    expected = without_repeats(texts)
     found = repeats.remove_repeats(spark.createDataFrame(rows(texts), SCHEMA)).collect()
     assert sorted(map(tuple, found)) == expected
     assert sum(e[2] for e in expected) > 500
 
 
+@pytest.mark.parametrize("most", [repeats.MOST_IN_REFERENCE, 1])
+def test_repeats_of_near_copies_changed_at_different_places(spark, monkeypatch, most):
+    """The third copy's words all lie in windows of the first two, but the fourth repeats a window only the third has."""
+    monkeypatch.setattr(repeats, "MOST_IN_REFERENCE", most)
+    draw, texts = random.Random(8), []
+    for _ in range(40):
+        base = prose(draw, 100, 10 ** 6).split()
+        for places in ((60,), (39,), (), (10, 75)):
+            texts.append(" ".join("changed" if k in places else word for k, word in enumerate(base)))
+    found = repeats.remove_repeats(spark.createDataFrame(rows(texts), SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == without_repeats(texts)
+
+
 def test_rules(spark, texts):
     found = {r["doc_id"]: r for r in rules.apply_rules(spark.createDataFrame(rows(texts), SCHEMA)).collect()}
     assert len(found) == len(texts)
