@@ -6,10 +6,12 @@ also occurs in a benchmark item are joined with it. Around each such hit the
 words of both sides are compared one by one: ``SPAN`` words in a row of which at
 least ``LEAST_EQUAL`` are equal make the document a leak.
 
+Items of fewer than ``SPAN`` words are searched as a whole and word for word, by
+a hash of all their words.
+
 Words are runs of letters and digits in lower case, so punctuation doesn't
-count. Null and empty texts leak nothing, and items of fewer than ``SPAN``
-words, which ordinary prose may hold by chance, are never searched. Repeated
-documents and items are each judged alike.
+count; in scripts written without spaces each character is a word. Null and
+empty texts leak nothing. Repeated documents and items are each judged alike.
 """
 
 from __future__ import annotations
@@ -46,6 +48,18 @@ def masked_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.tile(starts, len(MASKS)), np.concatenate(hashes)
 
 
+def short_runs(words: Words, sizes: list[int], whole: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start word, hash and size of every run of ``sizes`` words; with ``whole`` only those that are a whole text."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for size in sizes:
+        starts, hashes = words.windows(size)
+        if whole:
+            kept = np.isin(starts, words.first[:-1][words.counts == size])
+            starts, hashes = starts[kept], hashes[kept]
+        found.append((starts, hashes, np.full(len(starts), size)))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
 def surroundings(words: Words, starts: np.ndarray, blank: int) -> np.ndarray:
     """32-bit hashes of the words around each run, ``blank`` where the text has none."""
     short = np.concatenate([words.hashes.astype(np.uint32) | np.uint32(2), [np.uint32(blank)]])
@@ -61,27 +75,40 @@ def _bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes & keep, (hashes >> np.uint64(FILTER_BITS)) & keep
 
 
-def runs(texts: DataFrame, key: str, blank: int, only: np.ndarray | None = None) -> DataFrame:
-    """``key``, run ``hash``, ``start`` and the words ``around`` the run, for the runs that pass the filter ``only``."""
+def runs(texts: DataFrame, key: str, blank: int, only: np.ndarray | None = None,
+         sizes: list[int] | None = None) -> DataFrame:
+    """``key``, run ``hash``, ``start``, ``size`` and the words ``around`` the run, for the runs that pass the filter ``only``.
+
+    Besides the masked runs, there are all runs of ``sizes`` words, or without ``sizes`` the texts too short for a mask.
+    """
     shared = None if only is None else texts.sparkSession.sparkContext.broadcast(only)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            words = Words(part.column("text"), lower=True, keep="alnum")
+            words = Words(part.column("text"), lower=True, keep="script")
             starts, hashes = masked_runs(words)
+            short = short_runs(words, range(1, SPAN) if sizes is None else sizes, sizes is None)
+            size = np.concatenate([np.full(len(starts), SPAN), short[2]])
+            starts, hashes = np.concatenate([starts, short[0]]), np.concatenate([hashes, short[1]])
             if shared is not None:
                 one, two = _bits(hashes)
                 kept = np.flatnonzero(shared.value[one])
                 kept = kept[shared.value[two[kept]]]
-                starts, hashes = starts[kept], hashes[kept]
+                starts, hashes, size = starts[kept], hashes[kept], size[kept]
             text = np.searchsorted(words.first, starts, side="right") - 1
+            if (size < SPAN).any():  # a text may hold a short run very often; its first place is enough
+                order = np.lexsort((starts, hashes, text))
+                again = np.zeros(len(order), bool)
+                again[order[1:]] = (np.diff(text[order]) == 0) & (hashes[order[1:]] == hashes[order[:-1]])
+                kept = np.flatnonzero(~again | (size == SPAN))
+                starts, hashes, size, text = starts[kept], hashes[kept], size[kept], text[kept]
             around = surroundings(words, starts, blank)
             yield pa.RecordBatch.from_arrays(
                 [part.column(key).take(pa.array(text)), pa.array(hashes.view(np.int64)),
-                 pa.array(starts - words.first[text]), pa.array([row.tobytes() for row in around], pa.binary())],
-                ["key", "hash", "start", "around"])
+                 pa.array(starts - words.first[text]), pa.array(size), pa.array([row.tobytes() for row in around], pa.binary())],
+                ["key", "hash", "start", "size", "around"])
 
-    return (texts.select(key, "text").mapInArrow(find, "key long, hash long, start long, around binary")
+    return (texts.select(key, "text").mapInArrow(find, "key long, hash long, start long, size long, around binary")
             .withColumnRenamed("key", key))
 
 
@@ -99,14 +126,20 @@ def hash_filter(found: DataFrame) -> np.ndarray:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the hits around which enough words are equal; ``equal`` is the largest count in a run."""
+    """Keep the hits around which enough words are equal; ``equal`` is the largest count in a run.
+
+    Of a short item all words must be equal.
+    """
     width = SPAN + 2 * _SIDE
     for batch in batches:
         sides = [np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint32).reshape(-1, width)
                  for name in ("around", "other")]
         total = np.cumsum(np.pad(sides[0] == sides[1], ((0, 0), (1, 0))), axis=1)
         equal = (total[:, SPAN:] - total[:, :-SPAN]).max(axis=1, initial=0)
-        kept = pa.array(np.flatnonzero(equal >= LEAST_EQUAL))
+        size = batch.column("size").to_numpy()
+        whole = total[np.arange(len(size)), _SIDE + size] - total[:, _SIDE]
+        equal = np.where(size < SPAN, whole, equal)
+        kept = pa.array(np.flatnonzero(equal >= np.where(size < SPAN, size, LEAST_EQUAL)))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(kept), batch.column("item_id").take(kept), batch.column("start").take(kept),
              pa.array(equal.astype(np.int64)).take(kept)], ["doc_id", "item_id", "start", "equal"])
@@ -118,9 +151,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A row for each pair of document and item; documents without any passage have none.
     """
     items = runs(benchmark, "item_id", 1)
-    hits = runs(docs, "doc_id", 0, hash_filter(items))
-    pairs = hits.join(items.select("item_id", "hash", F.col("around").alias("other")).distinct(), "hash")
-    found = pairs.select("doc_id", "item_id", "start", "around", "other").mapInArrow(
+    sizes = sorted(row["size"] for row in items.where(F.col("size") < SPAN).select("size").distinct().collect())
+    hits = runs(docs, "doc_id", 0, hash_filter(items), sizes).drop("size")
+    pairs = hits.join(items.select("item_id", "hash", "size", F.col("around").alias("other")).distinct(), "hash")
+    found = pairs.select("doc_id", "item_id", "start", "size", "around", "other").mapInArrow(
         _compare, "doc_id long, item_id long, start long, equal long")
     return found.groupBy("doc_id", "item_id").agg(F.min("start").alias("start_word"), F.max("equal").alias("equal_words"))
 

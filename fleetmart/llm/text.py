@@ -7,6 +7,7 @@ give each word a 64-bit hash, so no Python code runs per word.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -98,18 +99,50 @@ def _byte_values(lower: bool) -> np.ndarray:
 
 @lru_cache(maxsize=8)
 def _separators(keep: str) -> np.ndarray:
-    """Which bytes part words: white space, or with ``alnum`` all ASCII but letters and digits."""
+    """Which bytes part words: white space, or with ``alnum`` and ``script`` all ASCII but letters and digits."""
     out = np.zeros(256, bool)
-    if keep == "alnum":
+    if keep in ("alnum", "script"):
         out[:128] = [not chr(i).isalnum() for i in range(128)]
     else:
         out[list(SPACES)] = True
     return out
 
 
+#: Scripts written without spaces: first and last code point of Thai and Lao, Burmese, Khmer, Tai scripts, Balinese,
+#: Javanese and more Burmese, Tai Viet, Japanese signs and kana, Chinese characters, and narrow kana.
+_UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F),
+             (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF),
+             (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF))
+_PARTS, _ALONE = 1, 2
+
+
+@lru_cache(maxsize=1)
+def _roles() -> np.ndarray:
+    """For each code point, whether it parts words or is a word by itself."""
+    out = np.zeros(0x110000, np.uint8)
+    for first, last in _UNSPACED:
+        out[first:last + 1] = _ALONE
+    out[[i for i in range(128, 0x20000) if unicodedata.category(chr(i))[0] in "PSZ"]] = _PARTS
+    return out
+
+
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, end and role of each character beyond ASCII."""
+    at = np.flatnonzero(data >= 0xC0)
+    size = 2 + (data[at] >= 0xE0) + (data[at] >= 0xF0).astype(np.int64)
+    point = data[at] & (0x7F >> size)
+    for k in (1, 2, 3):
+        more = np.flatnonzero(size > k)
+        point[more] = point[more] << 6 | data[at[more] + k] & 0x3F
+    return at, at + size, _roles()[point]
+
+
 class Words:
     """The words of a slice of texts, in order.
 
+    With ``keep="script"``, punctuation of all scripts parts words, and each character
+    of a script written without spaces is a word.
+
     ``hashes``, ``starts`` and ``ends`` (byte positions) have an entry for each
     word; the words of text ``i`` are those from ``first[i]`` to ``first[i + 1]``.
     """
@@ -119,6 +152,11 @@ class Words:
         inner = ~_separators(keep)[self.data]
         edge = np.zeros(len(self.data) + 1, bool)
         edge[offsets] = True
+        if keep == "script":
+            at, end, role = _wide_characters(self.data)
+            for k in range(4):
+                inner[at[(role == _PARTS) & (at + k < end)] + k] = False
+            edge[at[role == _ALONE]] = edge[end[role == _ALONE]] = True
         begins, stops = inner.copy(), inner.copy()
         begins[1:] &= ~inner[:-1] | edge[1:-1]
         stops[:-1] &= ~inner[1:] | edge[1:-1]

@@ -71,6 +71,18 @@ def test_leaks_with_changed_words(spark):
     assert decontamination.find_leaks(docs, items.where("false")).collect() == []
 
 
+def test_leaks_of_short_items(spark):
+    """Items too short for a mask, and one in a script without spaces, count where all their words stand in a row."""
+    docs = spark.createDataFrame([
+        (1, "He asked: “What is the capital of Peru?” and left. What is the capital of Peru?"), (2, "what is the capital of Chile"),
+        (3, "问题是：法国的首都是哪里？请回答。"), (4, "法国的首都很大"), (5, "the capital of Peru"), (6, None),
+        (7, "他说今天的天气非常好所以我们一起去公园里散步吧然后回家")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is the capital of Peru?"), (2, "法国的首都是哪里？"), (3, "?"), (4, None),
+                                   (5, "今天的天气非常好所以我们一起去公园里跑步吧")], "item_id long, text string")
+    found = decontamination.find_leaks(docs, items).collect()
+    assert sorted(tuple(r)[:3] for r in found) == [(1, 1, 2), (3, 2, 3), (7, 5, 2)]
+
+
 def test_folds_leave_null_ids_in_training(spark):
     found = odd(spark).select(learning.in_fold("doc_id", 4, 2).alias("held")).collect()
     assert all(r["held"] in (True, False) for r in found)
