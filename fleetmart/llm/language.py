@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,11 +97,11 @@ class LanguageFilter:
         counts = self.counts(first, codes)
         best, total = counts.argmax(axis=1), counts.sum(axis=1)
         score = counts[np.arange(len(counts)), best] / np.maximum(total, 1e-9)
-        names = [self.languages[b] if t > 0 else self.commonest for b, t in zip(best, total)]
-        for i in np.flatnonzero(total <= 0):  # few texts: those without n-grams may lack any letter
-            if not any(c.isalpha() for c in column[i].as_py() or ""):
-                names[i] = UNDETERMINED
-        return names, score
+        # N-grams take all bytes beyond ASCII for letters, also those of dashes and quotes.
+        letter = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+        names = [(self.languages[b] if t > 0 else self.commonest) if has else UNDETERMINED
+                 for b, t, has in zip(best, total, letter)]
+        return names, np.where(letter, score, 0.0)
 
 
 def build_filter(counts: list[tuple[str, int, int]]) -> LanguageFilter:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fleetmart.llm import decontamination, language, learning, privacy, quality, toxicity
+from fleetmart.llm.text import Words
 from tests.conftest import data_dir
 
 ODD = [(1, None), (2, ""), (3, " \n"), (4, "ok"), (4, "ok"), (None, "no id"), (5, "long " * 20000), (6, "123 !?")]
@@ -31,6 +34,14 @@ def test_held_out_languages(spark):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] >= 0.98
 
 
+def test_texts_without_a_letter_have_no_language(spark):
+    """Also when the texts learned from use the same dashes and quotes."""
+    docs = spark.createDataFrame([(i, "“——” the “12”——“7” words", "en") for i in range(20)], "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([(1, "“——” 12 “——”"), (2, "“——” é"), (3, "…"), (4, None)], "doc_id long, text string")
+    found = {r["doc_id"]: (r["lang_pred"], r["score"] > 0) for r in language.identify(asked, language.fit(docs)).collect()}
+    assert found == {1: ("und", False), 2: ("en", True), 3: ("und", False), 4: ("und", False)}
+
+
 def test_odd_rows_get_a_score(spark):
     folder = data_dir("sf0.01")
     docs, labels = spark.read.parquet(folder + "/documents.parquet"), spark.read.parquet(folder + "/labels.parquet")
