@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from fleetmart.llm.text import Words, documents, mix, slices
 
-#: Which of 13 words each mask compares. One changed word always leaves a mask whole; in a passage of 15
-#: words, 99 % of all pairs of changed words do, and in one of 18 words, all pairs and 98 % of all threes.
-MASKS = ("1101001011100", "1100011110010", "1011100100110", "0111110001001")
+#: Which of 13 words each mask compares. Any two places lie under gaps of one mask, so every run of 13 words
+#: with at most two changed ones is found. (The gaps are the lines of the Fano plane, each of its points two places.)
+MASKS = ("1111001101000", "1110110000110", "1001100011011", "1000011110101",
+         "0111010011101", "0110101110011", "0001111101110")
 SPAN = len(MASKS[0])
 LEAST_EQUAL = 11
 #: Bits of the filter that keeps most runs out of the join. Its size is fixed; a huge benchmark only makes it less sharp.

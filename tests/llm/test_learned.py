@@ -82,6 +82,15 @@ def test_leaks_with_changed_words(spark):
     assert decontamination.find_leaks(docs, items.where("false")).collect() == []
 
 
+def test_any_two_changed_words_leave_a_mask_whole():
+    words = [f"w{i}" for i in range(13)]
+    _, known = decontamination.masked_runs(Words(pa.array([" ".join(words)])))
+    pairs = list(itertools.combinations(range(13), 2))
+    changed = [" ".join("other" if i in pair else word for i, word in enumerate(words)) for pair in pairs]
+    starts, hashes = decontamination.masked_runs(Words(pa.array(changed)))
+    assert set(starts[np.isin(hashes, known)] // 13) == set(range(len(pairs)))
+
+
 def test_leaks_of_short_items(spark):
     """Items too short for a mask, and one in a script without spaces, count where all their words stand in a row."""
     docs = spark.createDataFrame([
