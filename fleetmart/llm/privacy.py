@@ -48,6 +48,7 @@ PROPOSALS = (
     ("card", re.compile(r"(?<![0-9])[0-9](?:[ .-]?[0-9]){11,19}(?![0-9])")),
     ("phone", re.compile(r"(?<![0-9])[+(]{0,2}[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])")),
 )
+_GROUP = re.compile("[0-9]+")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -83,11 +84,30 @@ def plain_spans(text: str) -> dict[str, list[Span]]:
     return found
 
 
+def _number_spans(form: re.Pattern, text: str) -> Iterator[Span]:
+    """Spans of whole digit groups that have the loose ``form``: from each group on, one for each group it may end with.
+
+    A number beside another one, or beside an address, so has a span of its own.
+    """
+    found = form.search(text)
+    while found:
+        start, end = found.span()
+        ends = [group.end() for group in _GROUP.finditer(text, start, end)]
+        yield from ((start, to) for to in ends if to == end or form.fullmatch(text, start, to))
+        found = form.search(text, ends[0])
+
+
 def proposals(text: str) -> list[tuple[int, int, int]]:
-    """Kind, start and end of all spans that the loose forms find."""
+    """Kind, start and end of all spans that the loose forms find; they may overlap."""
     address = "@" in text or " dot " in text or "dot]" in text or "dot)" in text
-    return [(KINDS.index(kind), *match.span()) for kind, form in PROPOSALS if kind != "email" or address
-            for match in form.finditer(text)]
+    return [(KINDS.index(kind), *span) for kind, form in PROPOSALS if kind != "email" or address
+            for span in (_number_spans(form, text) if kind in ("card", "phone") else (m.span() for m in form.finditer(text)))]
+
+
+def is_plain(text: str, start: int, end: int, plain: list[Span]) -> bool:
+    """Whether a proposal is one of the ``plain`` spans, but for marks at its edges."""
+    return any(start < b and a < end and not any(map(str.isalnum, text[min(a, start):max(a, start)] + text[min(b, end):max(b, end)]))
+               for a, b in plain)
 
 
 def describe(text: str, kind: int, start: int, end: int) -> list[float]:
@@ -99,7 +119,32 @@ def describe(text: str, kind: int, start: int, end: int) -> list[float]:
     return [kind, end - start, digits, len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
             span.count("."), span.count("-"), span.count(" "), span.count("("), span.count("@"), span[0] == "+",
             int(groups[0][0]) if groups else -1, before[-1:].isalnum(), before[-1:].isspace() or not before,
-            after[:1].isalnum(), after[:1] in ".,-/" and after[1:].isdigit(), word.endswith(":"), len(word)]
+            after[:1].isalnum(), after[:1] in ".,-/" and after[1:].isdigit(), word.endswith(":"), len(word),
+            after[1:].isdigit(), before.rstrip(" ()./-")[-1:].isdigit(), KINDS[kind] == "card" and passes_luhn("".join(groups))]
+
+
+def free_proposals(text: str, plain: dict[str, list[Span]]) -> list[tuple[int, int, int]]:
+    """The proposals that overlap no plain span."""
+    taken = [span for spans in plain.values() for span in spans]
+    return [f for f in proposals(text) if all(f[2] <= a or b <= f[1] for a, b in taken)]
+
+
+def rewritten(text: str, kind: str, span: Span, new: str, behind: str = "") -> list[tuple[list[float], float]]:
+    """Examples from ``text`` with a plain case in the form ``new``, followed by ``behind``: only ``new`` as a whole is right."""
+    before = text[max(0, span[0] - 40):span[0]]
+    changed, right = before + new + behind + text[span[1]:span[1] + 8], (len(before), len(before) + len(new))
+    found = [f for f in free_proposals(changed, plain_spans(changed))
+             if f[0] == KINDS.index(kind) and f[1] < right[1] and right[0] < f[2]]
+    return [(describe(changed, *f), float(f[1:] == right)) for f in found] if any(f[1:] == right for f in found) else []
+
+
+def examples(text: str) -> list[tuple[list[float], float]]:
+    """Descriptions of proposals in ``text``, and whether each is a plain case or one that was rewritten into a loose form."""
+    plain = plain_spans(text)
+    out = [(describe(text, *f), float(is_plain(text, *f[1:], plain[KINDS[f[0]]]))) for f in proposals(text)]
+    for span in plain["phone"]:  # right before an address, which the strict pattern runs into
+        out += rewritten(text, "phone", span, text[slice(*span)], " 192.0.2.1")
+    return out
 
 
 @dataclass
@@ -111,10 +156,10 @@ class SpanJudge:
 
     def added(self, text: str, plain: dict[str, list[Span]]) -> list[tuple[str, int, int]]:
         """Proposed spans that are taken: the surest first, none that overlaps a plain or taken one."""
-        if not self.least or not (found := proposals(text)):
+        if not self.least or not (found := free_proposals(text, plain)):
             return []
         sure = self.trees.predict(np.array([describe(text, *f) for f in found], float))
-        taken = [span for spans in plain.values() for span in spans]
+        taken: list[Span] = []
         out = []
         for p, (kind, start, end) in sorted(zip(-sure, found)):
             if -p >= self.least.get(kind, 2.0) and all(end <= a or b <= start for a, b in taken):
@@ -147,12 +192,7 @@ def fit(docs: DataFrame, rows: int = SAMPLE_ROWS) -> SpanJudge:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            out = []
-            for text in part.column("text").to_pylist():
-                if text and (found := proposals(text)):
-                    plain = plain_spans(text)
-                    out += [(describe(text, *f), float(any(f[1] < b and a < f[2] for a, b in plain[KINDS[f[0]]])))
-                            for f in found]
+            out = [example for text in part.column("text").to_pylist() if text for example in examples(text)]
             yield pa.RecordBatch.from_arrays([pa.array([r for r, _ in out], pa.list_(pa.float64())),
                                               pa.array([y for _, y in out], pa.float64())], ["row", "label"])
 

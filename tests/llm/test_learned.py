@@ -56,6 +56,17 @@ def test_odd_rows_get_a_score(spark):
     assert all(r["spans"] == [] for r in spans)
 
 
+def test_numbers_beside_an_address(spark):
+    """Made-up phone numbers right before an IP address."""
+    docs = spark.read.parquet(data_dir("sf0.1") + "/documents.parquet")
+    texts = ["Des +1 (826) 555-4081 190.137.223.204 du anviou", "un. +1 (843) 555-7672 170.106.47.218 Et, éan"]
+    asked = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: [(s["kind"], texts[r["doc_id"]][s["start"]:s["end"]]) for s in r["spans"]]
+             for r in privacy.find_private(asked, privacy.fit(docs)).collect()}
+    assert found == {0: [("ip", "190.137.223.204"), ("phone", "+1 (826) 555-4081")],
+                     1: [("ip", "170.106.47.218"), ("phone", "+1 (843) 555-7672")]}
+
+
 def test_words_that_matter_together():
     """Two words that are toxic only side by side (made up): a sum of word weights cannot tell."""
     draw = random.Random(1)
