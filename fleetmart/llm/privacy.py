@@ -49,6 +49,9 @@ PROPOSALS = (
     ("phone", re.compile(r"(?<![0-9])[+(]{0,2}[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])")),
 )
 _GROUP = re.compile("[0-9]+")
+#: What every loose e-mail address without "@" holds, and the forms that plain ones are rewritten into as examples.
+_SPELLED_AT = re.compile(r"(?: at |[\[(]at[\])] ?)[\w-]{1,64}(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]")
+_AT, _DOT = (" [at] ", "[at]", " (at) ", "(at)", " @ "), (".", " dot ", " [dot] ", "(dot)")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -99,7 +102,7 @@ def _number_spans(form: re.Pattern, text: str) -> Iterator[Span]:
 
 def proposals(text: str) -> list[tuple[int, int, int]]:
     """Kind, start and end of all spans that the loose forms find; they may overlap."""
-    address = "@" in text or " dot " in text or "dot]" in text or "dot)" in text
+    address = "@" in text or _SPELLED_AT.search(text)
     return [(KINDS.index(kind), *span) for kind, form in PROPOSALS if kind != "email" or address
             for span in (_number_spans(form, text) if kind in ("card", "phone") else (m.span() for m in form.finditer(text)))]
 
@@ -113,14 +116,17 @@ def is_plain(text: str, start: int, end: int, plain: list[Span]) -> bool:
 def describe(text: str, kind: int, start: int, end: int) -> list[float]:
     """Format and surroundings of a span, in numbers."""
     span, before, after = text[start:end], text[max(0, start - 24):start], text[end:end + 2]
-    digits = sum(map(str.isdigit, span))
-    groups = re.findall("[0-9]+", span)
+    numbers = "" if KINDS[kind] == "email" else span  # digits in a host's name say nothing about an address
+    digits = sum(map(str.isdigit, numbers))
+    groups = re.findall("[0-9]+", numbers)
     word = before.split()[-1] if before.split() else ""
+    name = re.match(r"[\w.+-]*", span)[0] if KINDS[kind] == "email" else ""
     return [kind, end - start, digits, len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
             span.count("."), span.count("-"), span.count(" "), span.count("("), span.count("@"), span[0] == "+",
             int(groups[0][0]) if groups else -1, before[-1:].isalnum(), before[-1:].isspace() or not before,
             after[:1].isalnum(), after[:1] in ".,-/" and after[1:].isdigit(), word.endswith(":"), len(word),
-            after[1:].isdigit(), before.rstrip(" ()./-")[-1:].isdigit(), KINDS[kind] == "card" and passes_luhn("".join(groups))]
+            after[1:].isdigit(), before.rstrip(" ()./-")[-1:].isdigit(), KINDS[kind] == "card" and passes_luhn("".join(groups)),
+            len(name), name != "" and not name.isalpha(), span.count("[")]
 
 
 def free_proposals(text: str, plain: dict[str, list[Span]]) -> list[tuple[int, int, int]]:
@@ -144,6 +150,14 @@ def examples(text: str) -> list[tuple[list[float], float]]:
     out = [(describe(text, *f), float(is_plain(text, *f[1:], plain[KINDS[f[0]]]))) for f in proposals(text)]
     for span in plain["phone"]:  # right before an address, which the strict pattern runs into
         out += rewritten(text, "phone", span, text[slice(*span)], " 192.0.2.1")
+    for start, end in plain["email"]:
+        name, host = text[start:end].split("@")
+        if word := re.search(r"[^\W\d_]+(?=\W*$)", text[max(0, start - 40):start]):
+            # Prose such as "look at example.com" names a site, not an address; in brackets, "at" always makes one.
+            out += [(row, 0.0) for row, _ in rewritten(text, "email", (start, end), f"{word[0]} at {host}")]
+            out += rewritten(text, "email", (start, end), word[0] + _AT[start % 5] + host.replace(".", _DOT[start % 4]))
+        for at in (" at ", _AT[start % 5]):
+            out += rewritten(text, "email", (start, end), name + at + host.replace(".", _DOT[start % 4 if at != " at " else 0]))
     return out
 
 

@@ -67,6 +67,16 @@ def test_numbers_beside_an_address(spark):
                      1: [("ip", "170.106.47.218"), ("phone", "+1 (843) 555-7672")]}
 
 
+def test_addresses_with_at_spelled_out(spark):
+    """Made-up e-mail addresses without "@" anywhere in the text."""
+    docs = spark.read.parquet(data_dir("sf0.1") + "/documents.parquet")
+    texts = ["write to jane [at] example.com now", "or to jane.doe7 at mail.example.org, please", "jane(at)example.com", "look at example.com first"]
+    asked = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"]]
+             for r in privacy.find_private(asked, privacy.fit(docs)).collect()}
+    assert found == {0: ["jane [at] example.com"], 1: ["jane.doe7 at mail.example.org"], 2: ["jane(at)example.com"], 3: []}
+
+
 def test_words_that_matter_together():
     """Two words that are toxic only side by side (made up): a sum of word weights cannot tell."""
     draw = random.Random(1)
