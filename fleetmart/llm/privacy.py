@@ -252,13 +252,14 @@ def listed(spans: Column) -> Column:
 
 def redact(docs: DataFrame, judge: SpanJudge) -> DataFrame:
     """``docs`` with each private span of ``text`` replaced by its kind in brackets; ``n_chars``, if any, follows."""
-    # From the last span to the first, so earlier positions stay right; of overlapping spans the last one is cut short.
-    ordered = F.reverse(F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"]))))
-    start = F.struct(F.col("text").alias("text"), F.length("text").alias("upto"))
-    done = F.aggregate(ordered, start, lambda a, s: F.struct(
-        F.concat(F.substring(a["text"], F.lit(1), s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"),
-                 F.substring(a["text"], F.least(s["end"], a["upto"]) + 1, F.length(a["text"]))).alias("text"),
-        s["start"].alias("upto")))["text"]
+    # From the first span to the last, of those with the same start the longest first. Spans that overlap get one mark.
+    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], (-s["end"]).alias("back"), s["kind"])))
+    begin = F.struct(F.lit("").alias("text"), F.lit(0).alias("upto"))
+    done = F.aggregate(ordered, begin, lambda a, s: F.struct(
+        F.when(s["start"] < a["upto"], a["text"]).otherwise(F.concat(
+            a["text"], F.substring("text", a["upto"] + 1, s["start"] - a["upto"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).alias("text"),
+        F.greatest(a["upto"], -s["back"]).alias("upto")),
+        lambda a: F.concat(a["text"], F.substring("text", a["upto"] + 1, F.length("text"))))
     clean = find_private(docs, judge).withColumn("text", F.when(F.size("spans") > 0, done).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))

@@ -148,6 +148,12 @@ def test_redaction(spark):
     assert found == {1: (1, clean, len(clean)), 2: (2, None, None), 3: (3, "nothing", 7)}
 
 
+def test_redaction_of_overlapping_spans(spark):
+    """A made-up address that holds another one: nothing of either stays."""
+    docs = spark.createDataFrame([(1, "é jo@10.0.0.1.example.com, 10.0.0.2 10.0.0.3")], "doc_id long, text string")
+    assert privacy.redact(docs, privacy.SpanJudge()).first()["text"] == "é [EMAIL], [IP] [IP]"
+
+
 def test_url_rules(spark):
     pages = [(1, "https://Shop.Example.ORG/es/1"), (2, "http://a.org?x"), (3, None), (4, "no url"), (5, "http://b.com/de/3#x"),
              (6, "http://example.org/en/17"), (7, "http://xorg/"), (8, "x://a.org:80/")]
