@@ -19,7 +19,9 @@ from __future__ import annotations
 
 import os
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from fleetmart.llm.text import documents, slices
-from fleetmart.llm.word_memory import WordMemory, split_words, text_parts
+from fleetmart.llm.word_memory import WordMemory
 from fleetmart.session import shared_dir
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -63,12 +65,12 @@ def shared_cuts(a: list[int], b: list[int]) -> list[int]:
     return sorted(found)
 
 
-def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[list[int], str]:
+def align(a: list[int], b: list[int], a_sizes: Iterable[int], b_sizes: Iterable[int]) -> tuple[list[int], str]:
     """Links and groups of two token sequences of the same bytes.
 
     Groups read ``a1,a2|b1;a3|b2``: ids of the first, then of the second sequence.
     """
-    a_ends, b_ends = np.cumsum(a_sizes).tolist(), np.cumsum(b_sizes).tolist()
+    a_ends, b_ends = list(accumulate(a_sizes)), list(accumulate(b_sizes))
     links, groups, i, j = [], [], 0, 0
     for cut in shared_cuts(a_ends, b_ends):
         first, second = i, j
@@ -100,34 +102,40 @@ class Aligner:
     def work(self, words: list[str]) -> tuple[list[np.ndarray], list[str]]:
         """For each word: its numbers of tokens and groups, then its links. A word that isn't given back has none."""
         values, notes = [], []
-        for at in range(0, len(words), 10_000):
-            part = words[at:at + 10_000]
-            firsts = self.first.encode_batch([" " + word for word in part], add_special_tokens=False)
-            for word, one, b in zip(part, firsts, self.second.encode(part, num_threads=1)):
-                a, whole = one.ids, (" " + word).encode()
-                a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-                links, groups = [], ""
-                if b"".join(a_bytes) == whole == b"".join(b_bytes):
-                    links, groups = align(a, b, list(map(len, a_bytes)), list(map(len, b_bytes)))
-                values.append(np.array([len(a), len(b), groups.count("|") if links else 0, *links], np.int64))
-                notes.append(groups)
+        firsts = self.first.encode_batch([" " + word for word in words], add_special_tokens=False)
+        for word, one, b in zip(words, firsts, self.second.encode(words, num_threads=1)):
+            a, whole = one.ids, (" " + word).encode()
+            a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+            links, groups = [], ""
+            if b"".join(a_bytes) == whole == b"".join(b_bytes):
+                links, groups = align(a, b, map(len, a_bytes), map(len, b_bytes))
+            values.append(np.array([len(a), len(b), groups.count("|"), *links], np.int64))
+            notes.append(groups)
         return values, notes
 
-    def text(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
-        """Numbers of tokens and groups, the groups and the links of a text."""
-        totals, groups, links = np.zeros(3, np.int64), [], [np.zeros(0, np.int64)]
-        for part in text_parts(text):
-            at = self.memory.places(split_words(part))
-            begins = self.memory.begins[at]
-            counts = self.memory.values[begins[:, None] + np.arange(3)]
-            if not counts[:, 2].all():
-                return 0, 0, 0, "", links[0]
-            totals += counts.sum(axis=0)
-            groups.append(";".join(map(self.memory.notes.__getitem__, at.tolist())))
-            sizes = self.memory.sizes[at] - 3
-            ends = np.cumsum(sizes)
-            links.append(self.memory.values[np.repeat(begins + 3 - ends + sizes, sizes) + np.arange(ends[-1])])
-        return *totals.tolist(), ";".join(groups), np.concatenate(links)
+    def texts(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, str, bytes]]:
+        """Numbers of tokens and groups, the groups and the links of each text."""
+        totals, whole = np.zeros((len(texts), 3), np.int64), np.ones(len(texts), bool)
+        groups: list[list[str]] = [[] for _ in texts]
+        links: list[list[bytes]] = [[] for _ in texts]
+        memory = self.memory
+        for owners, begins, places in memory.read(texts):
+            counts = memory.values[memory.begins[places][:, None] + np.arange(3)]
+            np.add.at(totals, owners, np.add.reduceat(counts, begins[:-1], axis=0))
+            np.logical_and.at(whole, owners, np.minimum.reduceat(counts[:, 2], begins[:-1]) > 0)
+            notes = list(map(memory.notes.__getitem__, places.tolist()))
+            cuts = np.concatenate([[0], np.cumsum(memory.sizes[places] - 3)])[begins].tolist()
+            found = memory.joined(places, 3)
+            for owner, a, b, first, last in zip(owners.tolist(), begins.tolist(), begins[1:].tolist(), cuts, cuts[1:]):
+                groups[owner].append(";".join(notes[a:b]))
+                links[owner].append(found[first:last].tobytes())
+        for number, good in enumerate(whole.tolist()):
+            yield (*totals[number].tolist(), ";".join(groups[number]), b"".join(links[number])) if good else (0, 0, 0, "", b"")
+
+
+@lru_cache(maxsize=1)
+def _aligner(byte_model: str, piece_model: bytes) -> Aligner:
+    return Aligner(byte_model, piece_model)
 
 
 _ALIGNED = pa.schema([("doc_id", pa.int64()), ("block", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()),
@@ -145,14 +153,13 @@ def align_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast((one.read(), two.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, block, size = Aligner(*shared.value), TaskContext.get().partitionId() << 32, 0
+        aligner, block, size = _aligner(*shared.value), TaskContext.get().partitionId() << 32, 0
         for part in slices(batches):
             if size and size + part.column("text").nbytes > BLOCK_BYTES:
                 block, size = block + 1, 0
             size += part.column("text").nbytes
-            rows = [(doc_id, block, *found[:4], found[4].tobytes())
-                    for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist())
-                    for found in [aligner.text(text)]]
+            rows = [(doc_id, block, *found) for doc_id, found in zip(
+                part.column("doc_id").to_pylist(), aligner.texts(part.column("text").to_pylist()))]
             yield pa.RecordBatch.from_pydict(dict(zip(_ALIGNED.names, zip(*rows))), _ALIGNED)
 
     return docs.select("doc_id", "text").mapInArrow(

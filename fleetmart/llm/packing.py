@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,14 +26,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetmart.llm.text import documents, slices
-from fleetmart.llm.word_memory import WordMemory, split_words, text_parts
+from fleetmart.llm.word_memory import WordMemory
 from fleetmart.session import shared_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Pieces of one length that are numbered, or slots that are written out, in one go.
-_BLOCK = 100_000
+_BLOCK = 2_000
 
 
 def default_tokenizer_file() -> str:
@@ -40,6 +41,18 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+@lru_cache(maxsize=1)
+def _word_ids(model: str) -> WordMemory:
+    """The token ids of words by the tokenizer ``model``."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
+    tokenizer = Tokenizer.from_str(model)
+
+    def work(words: list[str]) -> tuple[list[np.ndarray], list[str]]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch(words, add_special_tokens=False)], []
+
+    return WordMemory(work, np.dtype("<u4"))
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, most: int = SEQUENCE_TOKENS,
                  end_id: int = END_ID) -> DataFrame:
     """The token ``ids`` (little-endian unsigned 32-bit) of each document, in pieces of at most ``most`` tokens.
@@ -51,24 +64,20 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, most: int =
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        tokenizer = Tokenizer.from_str(shared.value)
-
-        def work(words: list[str]) -> tuple[list[np.ndarray], list[str]]:
-            found = []
-            for at in range(0, len(words), 10_000):
-                found += [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch(words[at:at + 10_000], add_special_tokens=False)]
-            return found, []
-
-        memory = WordMemory(work, np.uint32)
+        memory, end = _word_ids(shared.value), np.array([end_id], "<u4")
         for part in slices(batches):
+            tokens: list[list[np.ndarray]] = [[] for _ in range(part.num_rows)]
+            for owners, begins, places in memory.read(part.column("text").to_pylist()):
+                cuts = np.concatenate([[0], np.cumsum(memory.sizes[places])])[begins].tolist()
+                ids = memory.joined(places)
+                for owner, a, b in zip(owners.tolist(), cuts, cuts[1:]):
+                    tokens[owner].append(ids[a:b])
             rows = []
-            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                ids = np.concatenate([*(memory.joined(memory.places(split_words(p))) for p in text_parts(text)),
-                                      np.array([end_id], np.uint32)]).astype("<u4")
-                rows += [(doc_id, number, at, len(ids[at:at + most]), ids[at:at + most].tobytes())
+            for doc_id, found in zip(part.column("doc_id").to_pylist(), tokens):
+                ids = np.concatenate([*found, end])
+                rows += [(doc_id, number, at, min(most, len(ids) - at), ids[at:at + most].tobytes())
                          for number, at in enumerate(range(0, len(ids), most))]
-            yield pa.RecordBatch.from_pydict(dict(zip(("doc_id", "piece", "start", "length", "ids"), zip(*rows))), _PIECES)
+            yield pa.RecordBatch.from_pydict(dict(zip(_PIECES.names, zip(*rows))), _PIECES)
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")
 

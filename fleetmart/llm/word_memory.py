@@ -35,33 +35,65 @@ def split_words(part: str) -> list[str]:
 
 
 class WordMemory:
-    """Remembers for each word an array of numbers and a string, as ``work`` gives them for a list of new words."""
+    """Remembers for each word an array of numbers and a string, as ``work`` gives them for a list of new words.
 
-    def __init__(self, work: Callable[[list[str]], tuple[list[np.ndarray], list[str]]], kind: type, most: int = 400_000):
+    Beyond ``most`` words it starts afresh, so its size is bounded. A Python worker may keep it from task to task.
+    """
+
+    def __init__(self, work: Callable[[list[str]], tuple[list[np.ndarray], list[str]]], kind: type, most: int = 600_000):
         self.work, self.kind, self.most = work, kind, most
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.values, self.notes = np.zeros(0, self.kind), []
-        self.begins, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.notes: list[str] = []
+        self.used = 0  # of ``values``, which has room for more
+        self.values, self.begins, self.sizes = np.zeros(1 << 16, self.kind), np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
+
+    def _learn(self, new: list[str]) -> None:
+        arrays, notes = self.work(new)
+        first, last = len(self.known), len(self.known) + len(new)
+        values = np.concatenate(arrays)
+        if last > len(self.begins):
+            self.begins, self.sizes = (np.concatenate([x, np.zeros(last, np.int64)]) for x in (self.begins, self.sizes))
+        if self.used + len(values) > len(self.values):
+            self.values = np.concatenate([self.values, np.zeros(self.used + len(values), self.kind)])
+        self.values[self.used:self.used + len(values)] = values
+        self.sizes[first:last] = np.fromiter(map(len, arrays), np.int64, len(new))
+        self.begins[first:last] = self.used + np.cumsum(self.sizes[first:last]) - self.sizes[first:last]
+        self.used += len(values)
+        self.known.update(zip(new, range(first, last)))
+        self.notes += notes
 
     def places(self, words: list[str]) -> np.ndarray:
         """The number of each word, for use before the next call."""
         if len(self.known) > self.most:
             self.forget()
-        if new := sorted(set(words).difference(self.known)):
-            arrays, notes = self.work(new)
-            sizes = np.array([len(a) for a in arrays], np.int64)
-            self.known.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
-            self.begins = np.concatenate([self.begins, len(self.values) + np.cumsum(sizes) - sizes])
-            self.sizes = np.concatenate([self.sizes, sizes])
-            self.values = np.concatenate([self.values, *arrays]).astype(self.kind)
-            self.notes += notes
+        if new := list(set(words).difference(self.known)):
+            self._learn(new)
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
-    def joined(self, places: np.ndarray) -> np.ndarray:
-        """The arrays of the words at ``places``, one behind the other."""
-        sizes = self.sizes[places]
+    def joined(self, places: np.ndarray, skip: int = 0) -> np.ndarray:
+        """The arrays of the words at ``places``, each without its first ``skip`` numbers, one behind the other."""
+        sizes = self.sizes[places] - skip
         ends = np.cumsum(sizes)
-        return self.values[np.repeat(self.begins[places] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        return self.values[np.repeat(self.begins[places] + skip - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+    def read(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Go through ``texts`` in order, long ones in several parts.
+
+        Gives the numbers of the texts that the parts belong to, where each part's words begin (one more entry
+        than parts), and the places of all words.
+        """
+        owners, words, begins, size = [], [], [0], 0
+        for number, text in enumerate(texts):
+            for part in text_parts(text):
+                owners.append(number)
+                words += split_words(part)
+                begins.append(len(words))
+                size += len(part)
+                if size >= AT_ONCE:
+                    yield np.array(owners), np.array(begins), self.places(words)
+                    owners, words, begins, size = [], [], [0], 0
+        if owners:
+            yield np.array(owners), np.array(begins), self.places(words)
