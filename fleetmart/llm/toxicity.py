@@ -3,8 +3,12 @@
 Besides a weight for each word, the machine learns a short vector for each, and
 adds the products of the vectors of all pairs of words in a text. So an insult
 next to the mention of a group can count for more than both do alone. It is
-fitted on a bounded sample of labelled documents, over the words that toxic
-ones among these use clearly more or less often, and then scores every text.
+fitted on a bounded sample of labelled documents and then scores every text.
+
+Every word that a few of these documents use is known to the machine, also if it
+tells nothing by itself. Words that toxic documents use clearly more or less often
+start with the weight that this suggests, all others with none, and weights are
+drawn back to where they started.
 
 Null and empty texts have no words and get the score of the model's bias.
 """
@@ -60,35 +64,38 @@ class FactorizationMachine:
         return learning.sigmoid(self.slope * self.margin(self.known(terms)) + self.offset)
 
 
-def telling_words(terms: learning.Terms, labels: np.ndarray, least: float = 5.0) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed words whose share of toxic texts is ``least`` standard errors or more off the overall share.
+def known_words(terms: learning.Terms, labels: np.ndarray, texts: int, errors: float) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed words that at least ``texts`` texts have, each with a first weight.
 
-    Each comes with a first weight: how much the odds of a toxic text change with the word.
+    The weight is how much the odds of a toxic text change with the word, if its share of toxic
+    texts is ``errors`` standard errors or more off the overall share, and 0 otherwise.
     """
     first, ids = terms
     size, share = 1 << HASH_BITS, labels.mean() if len(labels) else 0.0
-    texts = np.bincount(ids, minlength=size)
-    toxic = np.bincount(ids, np.repeat(labels, np.diff(first)), minlength=size)
-    error = np.sqrt(np.maximum(texts * share * (1 - share), 1e-9))
-    found = np.flatnonzero((texts > 0) & (np.abs(toxic - texts * share) >= least * error) & (0 < share < 1))
-    odds = (toxic[found] + 0.5) / (texts[found] - toxic[found] + 0.5)
-    return found, np.log(odds) - np.log(share / (1 - share)) if len(found) else np.zeros(0)
+    number = np.bincount(ids, minlength=size)
+    found = np.flatnonzero(number >= texts)
+    if not 0 < share < 1:
+        return found, np.zeros(len(found))
+    number, toxic = number[found], np.bincount(ids, np.repeat(labels, np.diff(first)), size)[found]
+    odds = np.log((toxic + 0.5) / (number - toxic + 0.5)) - np.log(share / (1 - share))
+    return found, np.where(np.abs(toxic - number * share) >= errors * np.sqrt(number * share * (1 - share)), odds, 0.0)
 
 
-def fit_machine(terms: learning.Terms, labels: np.ndarray, factors: int = 4, epochs: int = 20,
-                batch: int = 64, rate: float = 0.2, decay: float = 1e-4, least: float = 5.0,
+def fit_machine(terms: learning.Terms, labels: np.ndarray, factors: int = 4, epochs: int = 15,
+                batch: int = 64, rate: float = 0.05, decay: float = 0.3, texts: int = 5, errors: float = 5.0,
                 seed: int = 7) -> FactorizationMachine:
     """Fit by mini-batch gradient steps with a rate per weight; a fifth of the rows calibrates the scores.
 
-    ``least`` is that of :func:`telling_words`.
+    ``texts`` and ``errors`` are those of :func:`known_words`.
     """
     draw = np.random.default_rng(seed)
-    words, weights = telling_words(terms, labels, least)
+    words, weights = known_words(terms, labels, texts, errors)
     place = np.full(1 << HASH_BITS, -1, np.int32)
     place[words] = np.arange(len(words))
     share = np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
     # One table holds weight and factors of a word, so a step updates both at once.
-    table = np.column_stack([weights, draw.normal(0, 0.05, (len(words), factors))])
+    start = np.column_stack([weights, np.zeros((len(words), factors))])
+    table = start + np.column_stack([np.zeros(len(words)), draw.normal(0, 0.01, (len(words), factors))])
     machine = FactorizationMachine(float(np.log(share / (1 - share))), place, table[:, 0], table[:, 1:])
     if not len(labels):
         return machine
@@ -110,8 +117,9 @@ def fit_machine(terms: learning.Terms, labels: np.ndarray, factors: int = 4, epo
             own, lengths = table[at, 1:], np.diff(begin)
             slope = np.column_stack([np.ones(len(at)), np.repeat(learning.sums(own, begin), lengths, axis=0) - own])
             slope *= np.repeat(error, lengths)[:, None]
-            step = np.stack([np.bincount(at, slope[:, k], len(words)) for k in range(factors + 1)], axis=1)
-            step += decay * table
+            step = np.stack([np.bincount(at, slope[:, k], len(words)) for k in range(factors + 1)],
+                            axis=1).astype(float)  # without any known word these are whole numbers
+            step += decay * (table - start)
             squares += step ** 2
             table -= rate * step / np.sqrt(squares)
     check = held if len(held) >= 100 else order
