@@ -9,6 +9,7 @@ together by an ordered aggregation.
 
 A piece of more than ``LONGEST`` bytes would need as many steps as it has bytes,
 so the ``tiktoken`` library merges these few. Null and empty texts have no tokens.
+Very long texts are encoded and decoded in parts, between which no merge is possible.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetmart.llm.text import documents, slices
+from fleetmart.llm.word_memory import text_parts
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How the vocabulary's authors split text into pieces.
@@ -45,6 +47,8 @@ REMEMBERED = 300_000
 #: Pieces that one recursive query merges; its memory grows with them.
 AT_ONCE = 4_000
 _SLICE = 1 << 18
+#: Characters or tokens from which a text is worked through in parts; shorter than any slice of several texts.
+LONG_TEXT = 1 << 18
 #: One thread, since Spark runs a task on each core, and freed memory goes back at once: the worker shares it with others.
 DATABASE = {"threads": 1, "memory_limit": "200MB", "allocator_flush_threshold": "1MB",
             "allocator_bulk_deallocation_flush_threshold": "1MB"}
@@ -178,6 +182,13 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text."""
+        if len(texts) == 1 and texts[0] and len(texts[0]) > LONG_TEXT:
+            parts = (" " * (number > 0) + part for number, part in enumerate(text_parts(texts[0])))
+            return [np.concatenate([ids for part in parts for ids in self.encode_short([part])])]
+        return self.encode_short(texts)
+
+    def encode_short(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The same for texts that are worked through at once."""
         pieces = [split_pieces(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.forget()
@@ -204,6 +215,8 @@ class Decoder:
 
     def decode(self, texts: list[np.ndarray]) -> list[bytes]:
         """The bytes of each list of ids."""
+        if len(texts) == 1 and len(texts[0]) > LONG_TEXT:
+            return [b"".join(self.decode([texts[0][at:at + LONG_TEXT]])[0] for at in range(0, len(texts[0]), LONG_TEXT))]
         sizes = np.array([len(ids) for ids in texts], np.int64)
         self.db.register("tokens", pa.table({
             "text": np.repeat(np.arange(len(texts)), sizes), "place": np.arange(sizes.sum()),
@@ -226,11 +239,11 @@ def _encoded(batches: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[pa.Rec
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], [*part.schema.names, "ids"])
 
 
-def _decoded(batches: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[pa.RecordBatch]:
+def _decoded(batches: Iterator[pa.RecordBatch], ranks: Ranks, name: str = "decoded") -> Iterator[pa.RecordBatch]:
     with closing(Decoder(ranks)) as decoder:
         for part in slices(batches, "ids", most=2 * _SLICE):
             data = decoder.decode([np.frombuffer(x or b"", "<u4") for x in part.column("ids").to_pylist()])
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(data, pa.binary())], [*part.schema.names, "decoded"])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(data, pa.binary())], [*part.schema.names, name])
 
 
 def _with_binary(docs: DataFrame, *names: str) -> T.StructType:
@@ -249,11 +262,14 @@ def decode(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
     return encoded.mapInArrow(lambda batches: _decoded(batches, shared.value), _with_binary(encoded, "decoded"))
 
 
-def round_trip(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
-    """``docs`` with ``ids`` and ``decoded``, by one Python worker for each task instead of two."""
-    shared, docs = _vocabulary(docs.sparkSession, rank_file or default_rank_file()), docs.drop("ids", "decoded")
-    return docs.mapInArrow(lambda batches: _decoded(_encoded(batches, shared.value), shared.value),
-                           _with_binary(docs, "ids", "decoded"))
+def round_trip(docs: DataFrame, rank_file: str | None = None, decoded: str = "decoded") -> DataFrame:
+    """``docs`` with ``ids`` and the bytes decoded from them, by one Python worker for each task instead of two.
+
+    ``decoded`` names the column of the bytes. It and ``ids`` replace columns of the same name.
+    """
+    shared, docs = _vocabulary(docs.sparkSession, rank_file or default_rank_file()), docs.drop("ids", decoded)
+    return docs.mapInArrow(lambda batches: _decoded(_encoded(batches, shared.value), shared.value, decoded),
+                           _with_binary(docs, "ids", decoded))
 
 
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -265,7 +281,10 @@ def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def add_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """``docs`` with the token ``ids`` of each text, their number, and whether they decode to the text."""
-    whole = round_trip(docs)
-    return (whole.withColumn("n_tokens", F.floor(F.octet_length("ids") / 4))
-            .withColumn("round_trip", F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).drop("decoded"))
+    """``docs`` with the token ``ids`` of each text, their number ``n_tokens``, and whether they decode to the text (``round_trip``).
+
+    Columns of these names are replaced, all others stay.
+    """
+    whole = round_trip(docs, decoded="decoded bytes")
+    same = F.col("decoded bytes") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    return whole.withColumns({"n_tokens": F.floor(F.octet_length("ids") / 4), "round_trip": same}).drop("decoded bytes")
