@@ -7,7 +7,9 @@ words of both sides are compared one by one: ``SPAN`` words in a row of which at
 least ``LEAST_EQUAL`` are equal make the document a leak.
 
 Items of fewer than ``SPAN`` words are searched as a whole and word for word, by
-a hash of all their words.
+a hash of all their words. Those of fewer than ``LEAST_WORDS`` are everyday phrases,
+which say nothing about where a document comes from. They are not searched;
+``unsearched_items`` lists them.
 
 Words are runs of letters and digits in lower case, so punctuation doesn't
 count; in scripts written without spaces each character is a word. Null and
@@ -31,6 +33,8 @@ MASKS = ("1111001101000", "1110110000110", "1001100011011", "1000011110101",
          "0111010011101", "0110101110011", "0001111101110")
 SPAN = len(MASKS[0])
 LEAST_EQUAL = 11
+#: Words of the shortest item that is searched.
+LEAST_WORDS = 6
 #: Bits of the filter that keeps most runs out of the join. Its size is fixed; a huge benchmark only makes it less sharp.
 FILTER_BITS = 24
 _SIDE = SPAN - 1
@@ -88,7 +92,7 @@ def runs(texts: DataFrame, key: str, blank: int, only: np.ndarray | None = None,
         for part in slices(batches):
             words = Words(part.column("text"), lower=True, keep="script")
             starts, hashes = masked_runs(words)
-            short = short_runs(words, range(1, SPAN) if sizes is None else sizes, sizes is None)
+            short = short_runs(words, range(LEAST_WORDS, SPAN) if sizes is None else sizes, sizes is None)
             size = np.concatenate([np.full(len(starts), SPAN), short[2]])
             starts, hashes = np.concatenate([starts, short[0]]), np.concatenate([hashes, short[1]])
             if shared is not None:
@@ -141,9 +145,32 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = total[np.arange(len(size)), _SIDE + size] - total[:, _SIDE]
         equal = np.where(size < SPAN, whole, equal)
         kept = pa.array(np.flatnonzero(equal >= np.where(size < SPAN, size, LEAST_EQUAL)))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(kept), batch.column("item_id").take(kept), batch.column("start").take(kept),
-             pa.array(equal.astype(np.int64)).take(kept)], ["doc_id", "item_id", "start", "equal"])
+        names = ["doc_id", "hash", "other", "start"]
+        yield pa.RecordBatch.from_arrays([*(batch.column(name).take(kept) for name in names),
+                                          pa.array(equal.astype(np.int64)).take(kept)], [*names, "equal"])
+
+
+def unsearched_items(benchmark: DataFrame) -> DataFrame:
+    """``item_id`` and ``n_words`` of the rows of ``benchmark`` that are too short to be searched."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            words = Words(part.column("text"), lower=True, keep="script")
+            yield pa.RecordBatch.from_arrays([part.column("item_id"), pa.array(words.counts)], ["item_id", "n_words"])
+
+    return benchmark.select("item_id", "text").mapInArrow(count, "item_id long, n_words long").where(F.col("n_words") < LEAST_WORDS)
+
+
+def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Places of documents that match one of ``items``: ``doc_id``, ``hash``, ``other``, ``start`` and number of ``equal`` words.
+
+    ``items`` are the runs of a benchmark. A run that many items share is compared once; ``hash`` and ``other`` tell which it is.
+    """
+    sizes = sorted(row["size"] for row in items.where(F.col("size") < SPAN).select("size").distinct().collect())
+    hits = runs(docs, "doc_id", 0, hash_filter(items), sizes).drop("size")
+    pairs = hits.join(items.select("hash", "size", F.col("around").alias("other")).distinct(), "hash")
+    return pairs.select("doc_id", "hash", "start", "size", "around", "other").mapInArrow(
+        _compare, "doc_id long, hash long, other binary, start long, equal long")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -152,12 +179,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A row for each pair of document and item; documents without any passage have none.
     """
     items = runs(benchmark, "item_id", 1)
-    sizes = sorted(row["size"] for row in items.where(F.col("size") < SPAN).select("size").distinct().collect())
-    hits = runs(docs, "doc_id", 0, hash_filter(items), sizes).drop("size")
-    pairs = hits.join(items.select("item_id", "hash", "size", F.col("around").alias("other")).distinct(), "hash")
-    found = pairs.select("doc_id", "item_id", "start", "size", "around", "other").mapInArrow(
-        _compare, "doc_id long, item_id long, start long, equal long")
-    return found.groupBy("doc_id", "item_id").agg(F.min("start").alias("start_word"), F.max("equal").alias("equal_words"))
+    owners = items.select("item_id", "hash", F.col("around").alias("other")).distinct()
+    return find_passages(docs, items).join(owners, ["hash", "other"]).groupBy("doc_id", "item_id").agg(
+        F.min("start").alias("start_word"), F.max("equal").alias("equal_words"))
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,5 +191,5 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """``docs`` without those that hold a passage of ``source_dir``'s benchmark."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    leaks = find_passages(docs, runs(spark.read.parquet(f"{source_dir}/benchmark.parquet"), "item_id", 1))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
