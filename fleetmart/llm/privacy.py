@@ -14,6 +14,7 @@ Null and empty texts hold nothing. Positions count code points, ends exclusive.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -107,10 +108,17 @@ def proposals(text: str) -> list[tuple[int, int, int]]:
             for span in (_number_spans(form, text) if kind in ("card", "phone") else (m.span() for m in form.finditer(text)))]
 
 
+def overlapping(spans: list[Span], start: int, end: int) -> list[Span]:
+    """Those of ``spans`` that overlap a place; they are sorted and don't overlap each other."""
+    first = bisect_right(spans, (start, start))
+    first -= first > 0 and spans[first - 1][1] > start
+    return spans[first:bisect_left(spans, (end, end))]
+
+
 def is_plain(text: str, start: int, end: int, plain: list[Span]) -> bool:
     """Whether a proposal is one of the ``plain`` spans, but for marks at its edges."""
-    return any(start < b and a < end and not any(map(str.isalnum, text[min(a, start):max(a, start)] + text[min(b, end):max(b, end)]))
-               for a, b in plain)
+    return any(not any(map(str.isalnum, text[min(a, start):max(a, start)] + text[min(b, end):max(b, end)]))
+               for a, b in overlapping(plain, start, end))
 
 
 def describe(text: str, kind: int, start: int, end: int) -> list[float]:
@@ -131,8 +139,7 @@ def describe(text: str, kind: int, start: int, end: int) -> list[float]:
 
 def free_proposals(text: str, plain: dict[str, list[Span]]) -> list[tuple[int, int, int]]:
     """The proposals that overlap no plain span."""
-    taken = [span for spans in plain.values() for span in spans]
-    return [f for f in proposals(text) if all(f[2] <= a or b <= f[1] for a, b in taken)]
+    return [f for f in proposals(text) if not any(overlapping(spans, *f[1:]) for spans in plain.values())]
 
 
 def rewritten(text: str, kind: str, span: Span, new: str, behind: str = "") -> list[tuple[list[float], float]]:
@@ -176,8 +183,8 @@ class SpanJudge:
         taken: list[Span] = []
         out = []
         for p, (kind, start, end) in sorted(zip(-sure, found)):
-            if -p >= self.least.get(kind, 2.0) and all(end <= a or b <= start for a, b in taken):
-                taken.append((start, end))
+            if -p >= self.least.get(kind, 2.0) and not overlapping(taken, start, end):
+                insort(taken, (start, end))
                 out.append((KINDS[kind], start, end))
         return out
 
@@ -223,10 +230,13 @@ _SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.Stru
                                    T.StructField("end", T.IntegerType()), T.StructField("plain", T.BooleanType())]))
 
 
-def find_private(docs: DataFrame, judge: SpanJudge) -> DataFrame:
-    """``docs`` with ``spans``: kind, start, end and whether a strict pattern found it, by kind and start."""
+def find_private(docs: DataFrame, judge: SpanJudge, into: str = "spans") -> DataFrame:
+    """``docs`` with spans: kind, start, end and whether a strict pattern found it, by kind and start.
+
+    ``into`` names their column, which replaces one of the same name.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(judge)
-    docs = docs.drop("spans")
+    docs = docs.drop(into)
 
     def search(text: str | None) -> list[dict]:
         if not text:
@@ -240,9 +250,9 @@ def find_private(docs: DataFrame, judge: SpanJudge) -> DataFrame:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("plain", pa.bool_())]))
         for part in slices(batches):
             spans = pa.array([search(text) for text in part.column("text").to_pylist()], kind)
-            yield pa.RecordBatch.from_arrays([*part.columns, spans], [*part.schema.names, "spans"])
+            yield pa.RecordBatch.from_arrays([*part.columns, spans], [*part.schema.names, into])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("spans", _SPANS)]))
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(into, _SPANS)]))
 
 
 def listed(spans: Column) -> Column:
@@ -252,17 +262,18 @@ def listed(spans: Column) -> Column:
 
 def redact(docs: DataFrame, judge: SpanJudge) -> DataFrame:
     """``docs`` with each private span of ``text`` replaced by its kind in brackets; ``n_chars``, if any, follows."""
+    spans = F.col("private spans")
     # From the first span to the last, of those with the same start the longest first. Spans that overlap get one mark.
-    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], (-s["end"]).alias("back"), s["kind"])))
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], (-s["end"]).alias("back"), s["kind"])))
     begin = F.struct(F.lit("").alias("text"), F.lit(0).alias("upto"))
     done = F.aggregate(ordered, begin, lambda a, s: F.struct(
         F.when(s["start"] < a["upto"], a["text"]).otherwise(F.concat(
             a["text"], F.substring("text", a["upto"] + 1, s["start"] - a["upto"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).alias("text"),
         F.greatest(a["upto"], -s["back"]).alias("upto")),
         lambda a: F.concat(a["text"], F.substring("text", a["upto"] + 1, F.length("text"))))
-    clean = find_private(docs, judge).withColumn("text", F.when(F.size("spans") > 0, done).otherwise(F.col("text")))
+    clean = find_private(docs, judge, "private spans").withColumn("text", F.when(F.size(spans) > 0, done).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+        clean = clean.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return clean.select(docs.columns)
 
 
