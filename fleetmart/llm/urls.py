@@ -30,7 +30,7 @@ HOST_RULES = (
 )
 LEAST_SUPPORT = 0.002
 LEAST_CONFIDENCE = 0.9
-#: Parts that a mined rule combines at most.
+#: Parts, or groups of parts that always come together, that a mined rule combines at most.
 MOST_PARTS = 3
 
 
@@ -70,17 +70,32 @@ def url_parts() -> Column:
     return F.array_distinct(F.filter(plain, lambda x: ~x.endswith(":")))
 
 
+def merged_parts(judged: DataFrame, least: float) -> list[list[str]]:
+    """The parts that at least ``least`` rows of ``judged`` have; those that occur in exactly the same rows are one group.
+
+    FP-growth lists every combination of frequent parts, so a long path that many URLs share would give
+    two to the power of its length. There are no more groups than a URL has parts, divided by the support.
+    """
+    row = F.xxhash64("parts").cast("decimal(20,0)")
+    found = (judged.select(row.alias("row"), F.explode("parts").alias("part")).groupBy("part")
+             .agg(F.count("*").alias("count"), F.sum("row").cast("string").alias("rows")).where(F.col("count") >= least)
+             .groupBy("count", "rows").agg(F.sort_array(F.collect_list("part")).alias("group")))
+    return sorted(r["group"] for r in found.collect())
+
+
 def mine_rules(judged: DataFrame, support: float = LEAST_SUPPORT, confidence: float = LEAST_CONFIDENCE) -> list[MinedRule]:
     """Mine rules from ``judged`` (parts, verdict).
 
-    A rule is dropped if one with fewer of its parts is as sure of the same verdict.
-    The number of frequent combinations, and so of rules, depends on ``support`` and
-    the length of URLs, not on the number of rows.
+    Parts that always come together count as one. A rule is dropped if one with fewer of its parts is
+    as sure of the same verdict. The number of frequent combinations, and so of rules, depends on
+    ``support`` and the variety of URLs, not on the number of rows.
     """
     mark = "verdict:"
-    baskets = judged.select(F.concat("parts", F.array(F.concat(F.lit(mark), "verdict"))).alias("items"))
-    if baskets.isEmpty():
+    groups = {group[0]: group for group in merged_parts(judged, support * judged.count())}
+    if not groups:
         return []
+    baskets = judged.select(F.concat(F.array_intersect("parts", F.from_json(F.lit(json.dumps(list(groups))), "array<string>")),
+                                     F.array(F.concat(F.lit(mark), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     rules = (model.associationRules
              .where(F.col("consequent")[0].startswith(mark) & (F.size("antecedent") <= MOST_PARTS)
@@ -91,8 +106,8 @@ def mine_rules(judged: DataFrame, support: float = LEAST_SUPPORT, confidence: fl
         parts, verdict = frozenset(r["antecedent"]), r["consequent"][0].removeprefix(mark)
         if not any(known < parts and to == verdict and rule.confidence >= r["confidence"]
                    for (known, to), rule in kept.items()):
-            order = tuple(sorted(parts, key=lambda x: (often[x], x)))
-            kept[parts, verdict] = MinedRule(order, verdict, r["confidence"], r["support"])
+            order = sorted(parts, key=lambda x: (often[x], x))
+            kept[parts, verdict] = MinedRule(tuple(p for first in order for p in groups[first]), verdict, r["confidence"], r["support"])
     return list(kept.values())
 
 
