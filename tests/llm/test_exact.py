@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -126,6 +128,38 @@ def test_token_round_trip(spark, texts):
         assert bytes(row["decoded"]) == (row["text"] or "").encode()
 
 
+def test_very_long_texts_keep_their_tokens(spark):
+    """A text of 30 MB is worked through in parts."""
+    path = tokens.default_rank_file()
+    library = tiktoken.Encoding("all", pat_str=tokens.PATTERN, mergeable_ranks=tokens.read_ranks(path), special_tokens={})
+    text = "it's a  long\ntext, with 12 words ¡é! \n " * 750_000
+    row = tokens.round_trip(spark.createDataFrame([(1, text)], "doc_id long, text string")).selectExpr(
+        "octet_length(ids) AS n", "sha2(ids, 256) AS digest", "decoded = encode(text, 'UTF-8') AS same").first()
+    expected = np.array(library.encode_ordinary(text), "<u4").tobytes()
+    assert row["same"] and row["n"] == len(expected) and row["digest"] == hashlib.sha256(expected).hexdigest()
+
+
+def test_pipeline_stages_keep_other_columns(spark):
+    docs = spark.createDataFrame([(1, "mail jo@mail.example.com", "a", "b")], "doc_id long, text string, spans string, decoded string")  # made up
+    redacted = privacy.redact(docs, privacy.SpanJudge())
+    assert tuple(redacted.first()) == (1, "mail [EMAIL]", "a", "b")
+    row = tokens.add_tokens(spark, redacted, "").first()
+    assert (row["spans"], row["decoded"], row["round_trip"]) == ("a", "b", True)
+
+
+def test_logs_full_of_addresses():
+    """The spans of a made-up log with 50,000 IP addresses are found in seconds."""
+    text = "\n".join(f"10.{i % 200}.{i // 200 % 200}.7 GET {i}" for i in range(50_000))
+    plain = privacy.plain_spans(text)
+    begin = time.monotonic()
+    assert len(plain["ip"]) == 50_000
+    free = privacy.free_proposals(text, plain)
+    assert time.monotonic() - begin < 60
+    taken = [span for spans in plain.values() for span in spans]
+    some = free[:200]
+    assert all(end <= a or b <= start for _, start, end in some for a, b in taken)
+
+
 def test_plain_private_spans():
     """Against the patterns as they read, on made-up strings of the characters that matter."""
     email, ip = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -166,6 +200,38 @@ def test_url_rules(spark):
     assert found[7][2] is None and found[8][2] is None
 
 
+def test_mined_url_rules(spark):
+    """Against all combinations of up to three parts, on made-up URLs; at equal confidence and support a block wins."""
+    draw = random.Random(11)
+    judged = [(sorted(draw.sample("abcdef", draw.randint(1, 4))), draw.choice(["allow", "block", "block"])) for _ in range(60)]
+    judged += [(["a", "x", "y"], "block")] * 20 + [(["b", "z"], "allow")] * 20
+    sure = {}
+    for size in (1, 2, 3):
+        for parts in itertools.combinations("abcdefxyz", size):
+            verdicts = [v for own, v in judged if set(parts) <= set(own)]
+            for verdict in ("allow", "block"):
+                if verdicts and verdicts.count(verdict) >= max(0.05 * len(judged), 0.8 * len(verdicts)):
+                    sure[parts, verdict] = (verdicts.count(verdict) / len(verdicts), verdicts.count(verdict) / len(judged))
+    rules = urls.mine_rules(spark.createDataFrame(judged, "parts array<string>, verdict string"), 0.05, 0.8)
+    assert rules and all(sure[tuple(sorted(r.parts)), r.verdict] == pytest.approx((r.confidence, r.support)) for r in rules)
+    asked = [list(parts) for size in (1, 2, 3) for parts in itertools.combinations("abcdefxyz", size)]
+    found = spark.createDataFrame([(p,) for p in asked], "parts array<string>").withColumn("verdict", urls.mined_verdict(rules)).collect()
+    together = {"x": {"x", "y"}, "y": {"x", "y"}}  # parts that only come together count as one
+    for row in found:
+        fitting = [(value, v) for (parts, v), value in sure.items()
+                   if set().union(*(together.get(p, {p}) for p in parts)) <= set(row["parts"])]
+        best = max(fitting, default=((0, 0), None))
+        assert row["verdict"] == best[1] or best[0][0] == max(value[0] for value, v in fitting if v == row["verdict"])
+
+
+def test_urls_that_share_a_long_path(spark):
+    """Made-up URLs with 40 parts in common; without merging these there would be 2 ** 40 combinations."""
+    path = "/".join(f"part{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(40))
+    pages = [(i, f"http://example.org/es/{path}/{i}") for i in range(300)] + [(999, f"http://other.net/es/{path}/x"), (1000, "http://other.net/")]
+    found = {r["page_id"]: r["verdict"] for r in urls.judge(spark.createDataFrame(pages, "page_id long, url string")).collect()}
+    assert found[5] == "block" and found[1000] == "allow"
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for run in (similar.group_similar, repeats.remove_repeats, rules.apply_rules, lambda d: tokens.decode(tokens.encode(d))):

@@ -84,10 +84,32 @@ def test_words_that_matter_together():
     labels = np.array([float(t in ({1, 3}, {2, 4})) for t in texts])
     first = np.arange(0, 2 * len(texts) + 1, 2)
     ids = np.array([i for t in texts for i in sorted(t)])
-    machine = toxicity.fit_machine((first, ids), labels, least=0.0, epochs=60)
+    machine = toxicity.fit_machine((first, ids), labels)
     assert ((machine.predict((first, ids)) > 0.5) == (labels > 0)).mean() > 0.95
 
 
+def test_words_that_matter_together_in_prose():
+    """Two words are toxic side by side and harmless alone, in made-up texts of many other words; judged on new texts."""
+    draw = np.random.default_rng(3)
+    texts, labels = [], []
+    for _ in range(6000):
+        one, two = draw.random(2) < 0.3
+        texts.append(np.unique(np.concatenate([draw.zipf(1.3, 80) % 5000 + 100, [1] * int(one), [2] * int(two)])).astype(np.int64))
+        labels.append(float(one and two))
+    first, ids, labels = np.concatenate([[0], np.cumsum(list(map(len, texts)))]), np.concatenate(texts), np.array(labels)
+    machine = toxicity.fit_machine((first[:4001], ids[:first[4000]]), labels[:4000])
+    found = machine.predict((first[4000:] - first[4000], ids[first[4000]:])) >= toxicity.THRESHOLD
+    assert (found == (labels[4000:] > 0)).mean() > 0.99
+
+
+def test_training_without_any_known_word():
+    """Also a batch, or all texts, without a word that the machine knows give a model."""
+    for texts in ([[], [], [], []], [[i] for i in range(200)]):
+        first, ids = np.concatenate([[0], np.cumsum(list(map(len, texts)))]), np.array(sum(texts, []), np.int64)
+        labels = np.arange(len(texts)) % 2.0
+        assert np.allclose(toxicity.fit_machine((first, ids), labels).predict((first, ids)), 0.5, atol=0.1)
+
+
 def test_leaks_with_changed_words(spark):
     draw = random.Random(4)
     words = [f"w{draw.randrange(300)}" for _ in range(30)]
@@ -124,6 +146,18 @@ def test_leaks_of_short_items(spark):
     assert sorted(tuple(r)[:3] for r in found) == [(1, 1, 2), (3, 2, 3), (7, 5, 2)]
 
 
+def test_everyday_phrases_are_no_leaks(spark):
+    """Items of a word or two stand in many documents; they are listed instead. Items that share a long start are told apart."""
+    draw = random.Random(7)
+    start = " ".join(f"w{draw.randrange(300)}" for _ in range(40))
+    items = spark.createDataFrame([(1, "The"), (2, "Yes, it is."), (3, None), *((i, f"{start} now name {i} {i + 1} {i + 2}") for i in range(10, 40))],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Yes, it is. The end of the story."), (2, "so: " + start), (3, "The")], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(2, i) for i in range(10, 40)}
+    assert {tuple(r) for r in decontamination.unsearched_items(items).collect()} == {(1, 1), (2, 3), (3, 0)}
+
+
 def test_folds_leave_null_ids_in_training(spark):
     found = odd(spark).select(learning.in_fold("doc_id", 4, 2).alias("held")).collect()
     assert all(r["held"] in (True, False) for r in found)
