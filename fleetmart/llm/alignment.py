@@ -7,9 +7,10 @@ alike; a stretch without a common end is a group. Within a group, tokens whose b
 overlap are linked. How often a pair of ids is linked in all texts says how well they
 match.
 
-The pairs of a block of texts are counted together before they are shuffled, and each
-block gets the totals of its own pairs back. So neither a table of all pairs nor the
-links of a common pair have to fit anywhere.
+A block of texts is kept as numbers of words, beside the links of each distinct word.
+The pairs of a block are counted together before they are shuffled, and each block gets
+the totals of its own pairs back. So neither a table of all pairs nor the links of a
+common pair have to fit anywhere.
 
 Null and empty texts have no tokens. Neither have texts that a tokenizer doesn't give
 back byte for byte. Rows that repeat a ``doc_id`` are aligned each by itself.
@@ -25,6 +26,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,7 +39,7 @@ from fleetmart.session import shared_dir
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Text whose links are counted together.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 #: A link is one number: the first id times this, plus the second.
 _BASE = 1 << 32
 
@@ -70,16 +72,16 @@ def align(a: list[int], b: list[int], a_sizes: Iterable[int], b_sizes: Iterable[
 
     Groups read ``a1,a2|b1;a3|b2``: ids of the first, then of the second sequence.
     """
+    if len(a) == 1 or len(b) == 1:  # no cut is possible
+        return [x * _BASE + y for x in a for y in b], ",".join(map(str, a)) + "|" + ",".join(map(str, b))
     a_ends, b_ends = list(accumulate(a_sizes)), list(accumulate(b_sizes))
     links, groups, i, j = [], [], 0, 0
     for cut in shared_cuts(a_ends, b_ends):
-        first, second = i, j
-        while True:
+        first, second, end = i, j, -1
+        while end < cut:
             links.append(a[i] * _BASE + b[j])
             end = min(a_ends[i], b_ends[j])
             i, j = i + (a_ends[i] == end), j + (b_ends[j] == end)
-            if end == cut:
-                break
         groups.append(",".join(map(str, a[first:i])) + "|" + ",".join(map(str, b[second:j])))
     return links, ";".join(groups)
 
@@ -99,7 +101,7 @@ class Aligner:
                         for i in range(len(self.second)) for piece in [self.second.id_to_piece(i)]]
         self.memory = WordMemory(self.work, np.int64)
 
-    def work(self, words: list[str]) -> tuple[list[np.ndarray], list[str]]:
+    def work(self, words: list[str]) -> tuple[list[list[int]], list[str]]:
         """For each word: its numbers of tokens and groups, then its links. A word that isn't given back has none."""
         values, notes = [], []
         firsts = self.first.encode_batch([" " + word for word in words], add_special_tokens=False)
@@ -109,28 +111,37 @@ class Aligner:
             links, groups = [], ""
             if b"".join(a_bytes) == whole == b"".join(b_bytes):
                 links, groups = align(a, b, map(len, a_bytes), map(len, b_bytes))
-            values.append(np.array([len(a), len(b), groups.count("|"), *links], np.int64))
+            values.append([len(a), len(b), groups.count("|"), *links])
             notes.append(groups)
         return values, notes
 
-    def texts(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, str, bytes]]:
-        """Numbers of tokens and groups, the groups and the links of each text."""
+    def block(self, texts: list[str | None]) -> tuple[list[tuple[int, int, int, str, bytes]], list[bytes]]:
+        """The numbers of tokens and groups, the groups and the ``words`` of each text; and the table of these words.
+
+        The table has for each word how often it occurs, how many links it has, and the links.
+        """
         totals, whole = np.zeros((len(texts), 3), np.int64), np.ones(len(texts), bool)
         groups: list[list[str]] = [[] for _ in texts]
-        links: list[list[bytes]] = [[] for _ in texts]
-        memory = self.memory
+        words: list[list[bytes]] = [[] for _ in texts]
+        occurrences, tables, size, memory = [], [], 0, self.memory
         for owners, begins, places in memory.read(texts):
-            counts = memory.values[memory.begins[places][:, None] + np.arange(3)]
-            np.add.at(totals, owners, np.add.reduceat(counts, begins[:-1], axis=0))
-            np.logical_and.at(whole, owners, np.minimum.reduceat(counts[:, 2], begins[:-1]) > 0)
+            distinct, own = np.unique(places, return_inverse=True)
+            counts = memory.values[memory.begins[distinct][:, None] + np.arange(3)]
+            np.add.at(totals, owners, np.add.reduceat(counts[own], begins[:-1], axis=0))
+            np.logical_and.at(whole, owners, np.minimum.reduceat(counts[own, 2], begins[:-1]) > 0)
             notes = list(map(memory.notes.__getitem__, places.tolist()))
-            cuts = np.concatenate([[0], np.cumsum(memory.sizes[places] - 3)])[begins].tolist()
-            found = memory.joined(places, 3)
-            for owner, a, b, first, last in zip(owners.tolist(), begins.tolist(), begins[1:].tolist(), cuts, cuts[1:]):
+            numbers = (own + size).astype(np.uint32)
+            for owner, a, b in zip(owners.tolist(), begins.tolist(), begins[1:].tolist()):
                 groups[owner].append(";".join(notes[a:b]))
-                links[owner].append(found[first:last].tobytes())
-        for number, good in enumerate(whole.tolist()):
-            yield (*totals[number].tolist(), ";".join(groups[number]), b"".join(links[number])) if good else (0, 0, 0, "", b"")
+                words[owner].append(numbers[a:b].tobytes())
+            occurrences.append((numbers, np.repeat(owners, np.diff(begins))))
+            tables.append(((memory.sizes[distinct] - 3).astype(np.uint32), memory.joined(distinct, 3)))
+            size += len(distinct)
+        rows = [(*totals[i].tolist(), ";".join(groups[i]), b"".join(words[i])) if good else (0, 0, 0, "", b"")
+                for i, good in enumerate(whole.tolist())]
+        # Words of texts that turned out to have no tokens don't count.
+        times = sum((np.bincount(numbers[whole[owner]], minlength=size) for numbers, owner in occurrences), np.zeros(size, np.int64))
+        return rows, [times.astype(np.uint32).tobytes(), *([np.concatenate(column).tobytes() for column in zip(*tables)] or [b"", b""])]
 
 
 @lru_cache(maxsize=1)
@@ -138,32 +149,32 @@ def _aligner(byte_model: str, piece_model: bytes) -> Aligner:
     return Aligner(byte_model, piece_model)
 
 
-_ALIGNED = pa.schema([("doc_id", pa.int64()), ("block", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()),
-                      ("n_groups", pa.int64()), ("groups", pa.string()), ("links", pa.binary())])
+_TABLE = ("times", "sizes", "links")
+_ALIGNED = pa.schema([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("groups", pa.string()),
+                      ("words", pa.binary()), ("block", pa.int64()), *((name, pa.binary()) for name in _TABLE)])
 
 
 def align_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """For each row of ``docs`` its numbers of tokens and groups, the ``groups`` and the ``links``.
+    """For each row of ``docs`` its numbers of tokens and groups, and the ``groups``.
 
-    ``links`` are pairs of ids as 64-bit numbers. Rows of the same ``block`` come from one task and hold about
-    ``BLOCK_BYTES`` of text. ``folder`` has the tokenizer files and defaults to the environment variable ``TOKENIZER_DIR``.
+    ``words``, ``block`` and the table of the block's words, which only its first row has, are for :func:`rate_links`.
+    ``folder`` has the tokenizer files and defaults to the environment variable ``TOKENIZER_DIR``.
     """
     folder = folder or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, BYTE_FILE), encoding="utf-8") as one, open(os.path.join(folder, PIECE_FILE), "rb") as two:
         shared = docs.sparkSession.sparkContext.broadcast((one.read(), two.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, block, size = _aligner(*shared.value), TaskContext.get().partitionId() << 32, 0
-        for part in slices(batches):
-            if size and size + part.column("text").nbytes > BLOCK_BYTES:
-                block, size = block + 1, 0
-            size += part.column("text").nbytes
-            rows = [(doc_id, block, *found) for doc_id, found in zip(
-                part.column("doc_id").to_pylist(), aligner.texts(part.column("text").to_pylist()))]
-            yield pa.RecordBatch.from_pydict(dict(zip(_ALIGNED.names, zip(*rows))), _ALIGNED)
+        aligner, first = _aligner(*shared.value), TaskContext.get().partitionId() << 32
+        for block, part in enumerate(slices(batches, most=BLOCK_BYTES), first):
+            rows, table = aligner.block(part.column("text").to_pylist())
+            columns = [part.column("doc_id").to_pylist(), *zip(*rows), [block] * len(rows),
+                       *([values, *[None] * (len(rows) - 1)] for values in table)]
+            yield pa.RecordBatch.from_pydict(dict(zip(_ALIGNED.names, columns)), _ALIGNED)
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, block long, n_a long, n_b long, n_groups long, groups string, links binary")
+        run, "doc_id long, n_a long, n_b long, n_groups long, groups string, words binary, block long, "
+             "times binary, sizes binary, links binary")
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
@@ -171,37 +182,38 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = batch.column("block").to_numpy()
-            for a, b in _stretches(blocks):
-                pairs, found = np.unique(np.frombuffer(b"".join(batch.column("links")[a:b].to_pylist()), np.int64), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), blocks[a])), pa.array(pairs), pa.array(found)],
+            for block, *table in zip(*(column.to_pylist() for column in batch.columns)):
+                times, sizes, links = (np.frombuffer(x, kind) for x, kind in zip(table, (np.uint32, np.uint32, np.int64)))
+                pairs, own = np.unique(links, return_inverse=True)
+                found = np.bincount(own, np.repeat(times, sizes), len(pairs)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), block)), pa.array(pairs), pa.array(found)],
                                                  ["block", "pair", "count"])
 
-    return aligned.select("block", "links").mapInArrow(count, "block long, pair long, count long")
-
-
-def _stretches(keys: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Where each run of equal keys begins and ends."""
-    edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]])) if len(keys) else np.zeros(0, int)
-    return zip(edges.tolist(), edges[1:].tolist())
+    return (aligned.where("links IS NOT NULL").select("block", *_TABLE).mapInArrow(count, "block long, pair long, count long")
+            .where("count > 0"))
 
 
 def _rate(rows: pa.Table, totals: pa.Table) -> pa.Table:
     """Links of each text of a block, those with the best count of their second id, and the sum of all counts."""
     totals = totals.sort_by("pair")
-    pairs, counts = totals.column("pair").to_numpy(), totals.column("total").to_numpy()
-    best = totals.column("best").to_numpy(zero_copy_only=False)
-    found = []
-    for links in rows.column("links"):
-        at = np.searchsorted(pairs, np.frombuffer(links.as_py(), np.int64))
-        found.append((len(at), int(best[at].sum()), int(counts[at].sum())))
-    for name, values in zip(("n_links", "n_best", "count_sum"), zip(*found)):
-        rows = rows.append_column(name, pa.array(values, pa.int64()))
-    return rows.drop_columns(["block", "links"])
+    table = rows.filter(pc.is_valid(rows.column("links")))
+    sizes, links = (np.frombuffer(table.column(name)[0].as_py(), kind) for name, kind in (("sizes", np.uint32), ("links", np.int64)))
+    counts, best = totals.column("total").to_numpy(), totals.column("best").to_numpy().astype(np.int64)
+    at = np.searchsorted(totals.column("pair").to_numpy(), links)
+    ends = np.cumsum(sizes, dtype=np.int64)
+    # Pairs of texts without tokens have no total; nothing asks for their words.
+    of_words = [sizes.astype(np.int64)] + [
+        np.diff(np.append(0, np.cumsum(np.append(values, 0)[np.minimum(at, len(values))]))[np.append(0, ends)]) for values in (best, counts)]
+    words = [np.frombuffer(text.as_py(), np.uint32) for text in rows.column("words")]
+    cuts = np.cumsum([0, *map(len, words)])
+    flat = np.concatenate(words)
+    for name, values in zip(("n_links", "n_best", "count_sum"), of_words):
+        rows = rows.append_column(name, pa.array(np.diff(np.append(0, np.cumsum(values[flat]))[cuts])))
+    return rows.drop_columns(["block", "words", *_TABLE])
 
 
 def rate_links(aligned: DataFrame) -> DataFrame:
-    """``aligned`` with ``n_links``, ``n_best`` and ``count_sum`` of each row instead of ``block`` and ``links``.
+    """``aligned`` with ``n_links``, ``n_best`` and ``count_sum`` of each row instead of the columns about words.
 
     ``aligned`` is read more than once, so it should be stored.
     """
@@ -209,9 +221,9 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     totals = counts.groupBy("pair").agg(F.sum("count").alias("total"))
     second = F.col("pair") % _BASE
     # There are as many rows here as pairs of ids that share bytes, however large the corpus is.
-    rated = totals.withColumn("best", F.col("total") == F.max("total").over(Window.partitionBy(second)))
-    asked = counts.select("block", "pair").distinct().join(rated, "pair")
-    kept = [field for field in aligned.schema if field.name not in ("block", "links")]
+    rated = totals.withColumn("best", (F.col("total") == F.max("total").over(Window.partitionBy(second))).cast("int"))
+    asked = counts.select("block", "pair").join(rated, "pair")
+    kept = [field for field in aligned.schema if field.name not in ("block", "words", *_TABLE)]
     kind = ", ".join([*(f"`{field.name}` {field.dataType.simpleString()}" for field in kept),
                       "n_links long, n_best long, count_sum long"])
     return aligned.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(_rate, kind)

@@ -14,6 +14,7 @@ each by itself.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
@@ -34,6 +35,9 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Pieces of one length that are numbered, or slots that are written out, in one go.
 _BLOCK = 2_000
+#: How the vocabulary splits words of printable ASCII characters, in lower case.
+_PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+_KNOWN_PIECES = 300_000
 
 
 def default_tokenizer_file() -> str:
@@ -47,10 +51,26 @@ def _word_ids(model: str) -> WordMemory:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
     tokenizer = Tokenizer.from_str(model)
 
-    def work(words: list[str]) -> tuple[list[np.ndarray], list[str]]:
-        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch(words, add_special_tokens=False)], []
-
-    return WordMemory(work, np.dtype("<u4"))
+    model, known = tokenizer.model, {}
+
+    def plain_ids(word: str) -> list[int]:
+        ids = []
+        for piece in _PLAIN_PIECES.findall(word.lower()):
+            if piece not in known:
+                known[piece] = [token.id for token in model.tokenize(piece)]
+            ids += known[piece]
+        return ids
+
+    def work(words: list[str]) -> tuple[list[list[int]], list[str]]:
+        if len(known) > _KNOWN_PIECES:
+            known.clear()
+        # Plain words need none of the tokenizer's Unicode rules. "<|" may begin a special token.
+        plain = [word.isascii() and word.isprintable() and "<|" not in word for word in words]
+        others = iter(tokenizer.encode_batch_fast([w for w, is_plain in zip(words, plain) if not is_plain], add_special_tokens=False))
+        return [plain_ids(word) if is_plain else next(others).ids for word, is_plain in zip(words, plain)], []
+
+    # This vocabulary has no white space, so every space may part words.
+    return WordMemory(work, np.dtype("<u4"), lambda text: text.split(" "))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, most: int = SEQUENCE_TOKENS,

@@ -8,7 +8,8 @@ apart, and texts repeat few distinct words.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -35,27 +36,39 @@ def split_words(part: str) -> list[str]:
 
 
 class WordMemory:
-    """Remembers for each word an array of numbers and a string, as ``work`` gives them for a list of new words.
+    """Remembers for each word some numbers and a string, as ``work`` gives them for a list of new words.
 
-    Beyond ``most`` words it starts afresh, so its size is bounded. A Python worker may keep it from task to task.
+    Beyond ``most`` words it forgets those met only once, and all if there still are too many, so its size is
+    bounded. A Python worker may keep it from task to task.
     """
 
-    def __init__(self, work: Callable[[list[str]], tuple[list[np.ndarray], list[str]]], kind: type, most: int = 600_000):
-        self.work, self.kind, self.most = work, kind, most
+    def __init__(self, work: Callable[[list[str]], tuple[list[Sequence[int]], list[str]]], kind: np.dtype | type,
+                 split: Callable[[str], list[str]] = split_words, most: int = 600_000):
+        self.work, self.kind, self.split, self.most = work, kind, split, most
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.notes: list[str] = []
-        self.used = 0  # of ``values``, which has room for more
+        self.used = 0  # of ``values``, which has room for more, like the arrays of a number for each word
+        self.times = np.zeros(1 << 14, np.int64)
         self.values, self.begins, self.sizes = np.zeros(1 << 16, self.kind), np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
 
-    def _learn(self, new: list[str]) -> None:
-        arrays, notes = self.work(new)
+    def _tidy(self) -> None:
+        """Make room by keeping only the words met more than once."""
+        kept = np.flatnonzero(self.times[:len(self.known)] > 1)
+        words, notes = list(self.known), self.notes
+        arrays = [self.values[a:a + n].tolist() for a, n in zip(self.begins[kept].tolist(), self.sizes[kept].tolist())]
+        self.forget()
+        if 0 < len(kept) <= self.most // 2:
+            self._add([words[i] for i in kept], arrays, [notes[i] for i in kept] if notes else [])
+
+    def _add(self, new: list[str], arrays: list[Sequence[int]], notes: list[str]) -> None:
         first, last = len(self.known), len(self.known) + len(new)
-        values = np.concatenate(arrays)
+        values = np.fromiter(chain.from_iterable(arrays), self.kind)
         if last > len(self.begins):
-            self.begins, self.sizes = (np.concatenate([x, np.zeros(last, np.int64)]) for x in (self.begins, self.sizes))
+            self.begins, self.sizes, self.times = (np.concatenate([x, np.zeros(last, np.int64)])
+                                                   for x in (self.begins, self.sizes, self.times))
         if self.used + len(values) > len(self.values):
             self.values = np.concatenate([self.values, np.zeros(self.used + len(values), self.kind)])
         self.values[self.used:self.used + len(values)] = values
@@ -68,13 +81,15 @@ class WordMemory:
     def places(self, words: list[str]) -> np.ndarray:
         """The number of each word, for use before the next call."""
         if len(self.known) > self.most:
-            self.forget()
+            self._tidy()
         if new := list(set(words).difference(self.known)):
-            self._learn(new)
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            self._add(new, *self.work(new))
+        places = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        self.times[:len(self.known)] += np.bincount(places, minlength=len(self.known))
+        return places
 
     def joined(self, places: np.ndarray, skip: int = 0) -> np.ndarray:
-        """The arrays of the words at ``places``, each without its first ``skip`` numbers, one behind the other."""
+        """The numbers of the words at ``places``, each without its first ``skip`` numbers, one behind the other."""
         sizes = self.sizes[places] - skip
         ends = np.cumsum(sizes)
         return self.values[np.repeat(self.begins[places] + skip - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
@@ -89,7 +104,7 @@ class WordMemory:
         for number, text in enumerate(texts):
             for part in text_parts(text):
                 owners.append(number)
-                words += split_words(part)
+                words += self.split(part)
                 begins.append(len(words))
                 size += len(part)
                 if size >= AT_ONCE:

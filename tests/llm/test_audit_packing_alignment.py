@@ -33,7 +33,7 @@ def texts():
     odd = [None, "", " ", "  two  spaces ", "\n x \n \ny", "a   b", "bell\x1c x", "▁ low", "<|endoftext|> end", "<s> <0x41>",
            "one", "one", "e ́ x", "end ", " start", "\x00 null", "ΣΑΣ ΟΔΟΣ"]
     prose = [" ".join(draw.choice(words) for _ in range(draw.randint(1, 300))) for _ in range(60)]
-    return [*odd, *prose, *prose[:9], "long text " * 6000, "w" * 3000, None]
+    return [*odd, *prose, *prose[:9], "long text " * 6000, "w" * 3000, "the cat " * 40_000 + "▁", None]
 
 
 def test_audit(spark, texts):
@@ -147,6 +147,7 @@ def test_aligned_texts(spark, texts, monkeypatch):
     best = collections.Counter()
     for (_, second), number in counts.items():
         best[second] = max(best[second], number)
+    # Rows are dealt over tasks, so that common pairs come from several blocks.
     found = {r["doc_id"]: r for r in alignment.rate_links(alignment.align_texts(table(spark, texts)).checkpoint()).collect()}
     assert len(found) == len(texts) and any(not e[0] and texts[i] for i, e in expected.items())
     for i, links in linked.items():
