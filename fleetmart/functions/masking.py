@@ -9,7 +9,6 @@ the same job as the data it protects, before any row leaves it.
   inputs give equal tokens, different inputs different tokens (SHA-256), and
   the token never equals or contains its input.
 * :func:`keep_last` - keep the last ``n`` characters, replace the rest, same length.
-* :func:`nullify`  - drop the value.
 """
 
 from __future__ import annotations
@@ -20,11 +19,12 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmart.session import shared_dir
+
 Masker = Callable[[Column], Column]
 
 #: Session setting with the secret that tokens are salted with.
 SALT_CONF = "fleetmart.masking.salt"
-_SESSION_SALT = secrets.token_hex(16)
 # Tokens are written with these sixteen letters instead of hex digits, so a
 # token holds no digits and no upper-case letters and cannot contain a code,
 # plate or VIN.
@@ -40,13 +40,27 @@ def constant(value: str = "MASKED") -> Masker:
 
 
 def session_salt() -> str:
-    """The salt that the session sets, or else a random one that holds as long as the process.
+    """The salt that the session sets, or else a random one kept in the shared folder.
 
-    Set it to get the same tokens in every run. Without it, nobody can tell later
-    which value a token stands for by hashing all possible ones.
+    So tokens are the same in every run that uses the same folder. Whoever may not
+    learn which values tokens stand for must not be able to read that folder, or the
+    setting should name a secret instead.
     """
     spark = SparkSession.getActiveSession()
-    return (spark and spark.conf.get(SALT_CONF, None)) or _SESSION_SALT
+    if spark is None:
+        raise RuntimeError(f"masking needs a Spark session, for the salt in {SALT_CONF} or its shared folder")
+    return spark.conf.get(SALT_CONF, None) or _stored_salt(spark, f"{shared_dir(spark)}/fleetmart/masking_salt")
+
+
+_STORED: dict[str, str] = {}
+
+
+def _stored_salt(spark: SparkSession, path: str) -> str:
+    if path not in _STORED:
+        # "ignore" leaves the salt of an earlier run as it is.
+        spark.createDataFrame([(secrets.token_hex(16),)], "salt string").coalesce(1).write.mode("ignore").text(path)
+        _STORED[path] = spark.read.text(path).agg({"value": "min"}).first()[0]
+    return _STORED[path]
 
 
 def token(salt: str | None = None) -> Masker:
@@ -76,11 +90,6 @@ def keep_last(n: int = 3, fill: str = "X") -> Masker:
     return mask
 
 
-def nullify() -> Masker:
-    """Replace the value by NULL of the same type."""
-    return lambda c: F.lit(None).cast("string")
-
-
 def mask_columns(df: DataFrame, policy: Mapping[str, Masker]) -> DataFrame:
     """Apply ``policy`` to the columns it names (absent names are ignored), in one projection."""
     by_lower = {name.lower(): m for name, m in policy.items()}

@@ -3,7 +3,8 @@
 Each file states a job's result independently of the Spark plan, in plain SQL
 over the input tables registered under their own names (it runs on any
 engine with standard SQL, e.g. DuckDB over the same Parquet files). The test
-suite compares every job with its reference.
+suite compares every job with its reference. Files in ``sql/without_tokens/`` say of
+masked columns only whether they are null.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ masked copy is published, and every subsidiary's outcome is reported.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import logging
 import uuid
@@ -24,6 +25,7 @@ from fleetmart.operators.schema import conform_columns
 from fleetmart.plans.common import AS_OF, PERIOD, fleet_period, inputs
 from fleetmart.session import table_path
 from fleetmart.sources import sinks
+from fleetmart.sources.tables import register_tables
 
 log = logging.getLogger("fleetmart")
 
@@ -52,7 +54,11 @@ def refresh_schedule(spark: SparkSession, source_dir: str, month: dt.date = dt.d
     A wave is a working-day number, so the refresh date is the wave-th working
     day of the month in the subsidiary's country (NULL without a country).
     """
-    t = inputs(spark, source_dir)
+    return refresh_dates(inputs(spark, source_dir), month)
+
+
+def refresh_dates(t, month: dt.date) -> DataFrame:
+    """Each subsidiary of the tables ``t`` with its ``refresh_date`` in ``month``."""
     first = month.replace(day=1)
     last = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
     cal = (calendar.working_day_calendar(t.subsidiaries.select(F.col("ISO_COUNTRY_CODE").alias("country")),
@@ -125,7 +131,7 @@ def refresh_report(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF)
 
 def refreshed_rows(t, status: DataFrame) -> DataFrame:
     """Fleet rows of refreshed subsidiaries at their period: automated rows, plus manual rows
-    (non-NULL campaign) conformed to the automated layout."""
+    (non-NULL campaign) conformed to the automated layout, each with its feed in ``SOURCE_TABLE``."""
     ok = status.where(F.col("status") == "refreshed").select(
         F.col("subsidiaryCode").alias("__sub"), F.col("period").alias("__period"))
     auto = t.fleet_auto.join(ok, (F.col("CD_COMPANY") == F.col("__sub"))
@@ -136,7 +142,8 @@ def refreshed_rows(t, status: DataFrame) -> DataFrame:
               .withColumns({"DATE_FROM": F.col("DATE_SNAPSHOT"),
                             "KEY_CONTRACT": X.composite_key("CD_COMPANY", "CD_CONTRACT"),
                             "FUNDED_FLEET": X.funded_flag("HOLDING_CONTRACT_TYPE")}))
-    return auto.unionByName(conform_columns(manual, t.fleet_auto.schema))
+    return (auto.withColumn("SOURCE_TABLE", F.lit("FLEET"))
+            .unionByName(conform_columns(manual, t.fleet_auto.schema).withColumn("SOURCE_TABLE", F.lit("FLEET_CSV"))))
 
 
 def monthly_refresh(spark: SparkSession, t, as_of: dt.date, current_table: str,
@@ -166,8 +173,7 @@ def monthly_refresh(spark: SparkSession, t, as_of: dt.date, current_table: str,
     sinks.refresh_partitions(rows, current_table, ["CD_COMPANY"])
 
     expected = previous_month_end(as_of)
-    current = spark.read.schema(t.fleet_auto.schema).parquet(current_table) \
-        .select(*t.fleet_auto.columns)
+    current = spark.read.schema(rows.schema).parquet(current_table).select(*rows.columns)
     incoming = current.where(F.col("DATE_FROM") == F.lit(expected))
     load_snapshot(spark, incoming, snapshot_table, expected)
 
@@ -208,6 +214,33 @@ def monthly_fleet_refresh(spark: SparkSession, source_dir: str, as_of: dt.date =
                          rows.cast("bigint").alias("rows"))
 
 
+PUBLISHED_INPUTS = ("fleet_auto", "fleet_manual", "subsidiaries", "holidays")
+
+
+def published_fleet_table(spark: SparkSession, source_dir: str, month: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
+    """The fleet table as published after all refresh waves of ``month``, masked.
+
+    It starts with the reports of two months before. On each day on which a wave falls in some country the
+    refresh runs as it would then, so a subsidiary without a new report, or never due, keeps its old rows.
+    """
+    name = "published_fleet"
+    base = table_path(spark, name, source_dir)
+    t = register_tables(spark, source_dir, f"{name}_{hashlib.sha1(source_dir.encode()).hexdigest()[:12]}",
+                        PUBLISHED_INPUTS, f"{base}/catalog")
+    before = previous_month_end(previous_month_end(month))
+    start = t.subsidiaries.select("subsidiaryCode", F.lit("refreshed").alias("status"), F.lit(before).alias("period"))
+    current, published = f"{base}/fleet_current", f"{base}/fleet_current_masked"
+    sinks.overwrite_table(refreshed_rows(t, start), current, partition_by=["CD_COMPANY"])
+    sinks.overwrite_table(masking.mask_columns(spark.read.parquet(current), masking.default_policy()), published)
+    waves = refresh_dates(t, month).where(F.col("refresh_date").isNotNull()).select("refresh_date").distinct()
+    for day in sorted(row[0] for row in waves.collect()):  # days of one month
+        monthly_refresh(spark, t, day, current_table=current, snapshot_table=f"{base}/fleet_snapshots",
+                        publish_table=published, status_path=f"{base}/status_json")
+    return spark.read.parquet(published).select(
+        "SOURCE_TABLE", "CD_COMPANY", "CD_CONTRACT", "KEY_CONTRACT", F.col("DATE_FROM").alias("SNAPSHOT_PERIOD"),
+        "FUNDED_FLEET", "ACCOUNT_NAME", "CD_PLATE")
+
+
 def monthly_refresh_rerun(spark: SparkSession, source_dir: str,
                           days=(AS_OF, AS_OF, AS_OF + dt.timedelta(days=1))) -> DataFrame:
     """The refresh run on each of ``days`` from an empty fleet table, to show what a rerun and the next day change.

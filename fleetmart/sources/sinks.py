@@ -32,7 +32,7 @@ def overwrite_table(df: DataFrame, dest: str, fmt: str = "parquet",
     repartition); by default adaptive execution sizes them. Delta targets get
     schema merging.
     """
-    out = df.repartition(partitions) if partitions else df
+    out = df.repartition(partitions) if partitions else gathered(df, partition_by)
     writer = out.write.format(fmt).mode("overwrite")
     if fmt == "delta":
         writer = writer.option("mergeSchema", "true")
@@ -44,13 +44,21 @@ def overwrite_table(df: DataFrame, dest: str, fmt: str = "parquet",
         writer.saveAsTable(dest)
 
 
+def gathered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` with the rows of each partition value in few tasks, so that a partition gets few files.
+
+    Adaptive execution puts small partitions together and splits large ones.
+    """
+    return df.hint("rebalance", *keys) if keys else df
+
+
 def refresh_partitions(df: DataFrame, dest: str, keys: Sequence[str], fmt: str = "parquet") -> None:
     """Replace only the partitions (values of ``keys``) present in ``df``; leave the rest.
 
     Rerunning with the same input rewrites the same partitions with the same
     rows, so the table does not change.
     """
-    writer = (df.write.format(fmt).mode("overwrite").partitionBy(*keys)
+    writer = (gathered(df, keys).write.format(fmt).mode("overwrite").partitionBy(*keys)
                 .option("partitionOverwriteMode", "dynamic"))
     if _is_path(dest):
         writer.save(dest)
@@ -84,7 +92,8 @@ def merge_by_key(rows: DataFrame, dest: str, keys: Sequence[str], reduce: Callab
     that ``rows`` touch are read and rewritten. ``reduce`` gets their stored
     and new rows together, told apart by the boolean ``incoming``, and returns
     one row per key without that column. ``start_empty`` drops what was stored.
-    ``buckets`` must stay the same for the life of a table.
+    ``buckets`` must stay the same for the life of a table; take one for every few
+    gigabytes that it is to hold. Adaptive execution deals a large bucket to several tasks.
     """
     bucket = F.pmod(F.hash(*keys), F.lit(buckets))
     both = rows.withColumn("incoming", F.lit(True))
@@ -93,7 +102,7 @@ def merge_by_key(rows: DataFrame, dest: str, keys: Sequence[str], reduce: Callab
         touched = rows.select(bucket.alias(BUCKET_COL)).distinct()
         both = both.unionByName(stored.join(touched, BUCKET_COL, "left_semi")
                                 .select(*rows.columns, F.lit(False).alias("incoming")))
-    merged = reduce(both).withColumn(BUCKET_COL, bucket).repartition(BUCKET_COL)
+    merged = reduce(both).withColumn(BUCKET_COL, bucket)
     if start_empty:
         overwrite_table(merged, dest, partition_by=[BUCKET_COL])
     else:
@@ -106,7 +115,7 @@ def export_dataset(df: DataFrame, dest: str, fmt: str = "parquet",
 
     The folder is overwritten as a whole, so a rerun leaves the same export.
     """
-    writer = df.write.format(fmt).mode("overwrite").options(**(options or {}))
+    writer = gathered(df, partition_by).write.format(fmt).mode("overwrite").options(**(options or {}))
     if fmt == "csv":
         writer = writer.option("header", "true")
     if partition_by:

@@ -8,6 +8,7 @@ pruning and filter pushdown apply to every query built on top.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,3 +72,29 @@ class TableSet:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name, self.fmt)
         return self._cache[name]
+
+
+class CatalogTables(TableSet):
+    """The same access to input tables that are registered in the catalog, in ``database``."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        super().__init__(spark, database)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in TABLE_SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._cache:
+            self._cache[name] = scan_table(self.spark, name, self.folder, name)
+        return self._cache[name]
+
+
+def register_tables(spark: SparkSession, folder: str, database: str, names: Sequence[str], location: str) -> CatalogTables:
+    """Make the Parquet tables ``names`` of ``folder`` known to the catalog as tables of ``database``.
+
+    The tables stay where they are. A new database gets ``location`` as its folder.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :location", args={"location": location})
+    for name in names:
+        if not spark.catalog.tableExists(f"{database}.{name}"):
+            spark.catalog.createTable(f"{database}.{name}", os.path.join(folder, f"{name}.parquet"), "parquet")
+    return CatalogTables(spark, database)

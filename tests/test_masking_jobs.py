@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
 import pytest
 from pyspark.sql import functions as F
 
+from fleetmart.functions import masking
 from fleetmart.plans import refresh
+from fleetmart.session import shared_dir
 from tests.conftest import data_dir
 
 FOLDERS = ["sf0.01", "odd"]
@@ -58,3 +63,19 @@ def test_mask_used_sales_columns(spark, folder):
         else:
             assert len(masked) == len(plate) and masked[-3:] == plate[-3:]
             assert set(masked[:-3]) <= {"X"}
+
+
+OTHER_PROCESS = """
+import sys
+from fleetmart.functions import masking
+from fleetmart.session import build_session
+spark = build_session("local[1]", **{"spark.checkpoint.dir": sys.argv[1]})
+print(spark.range(1).select(masking.token()(masking.F.lit("AB-123"))).first()[0])
+"""
+
+
+def test_tokens_are_the_same_in_another_process(spark):
+    """Without a configured salt, runs that share a folder mask alike. The plate is made up."""
+    own = spark.range(1).select(masking.token()(F.lit("AB-123"))).first()[0]
+    other = subprocess.run([sys.executable, "-c", OTHER_PROCESS, shared_dir(spark)], capture_output=True, text=True, check=True)
+    assert other.stdout.split()[-1] == own

@@ -7,12 +7,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetmart.plans import refresh
 from fleetmart.plans.common import inputs
+from fleetmart.plans.reference import reference_sql
 from tests.conftest import data_dir
-from tests.oracle import normalized
+from tests.oracle import assert_same, duck, normalized
 
 
 def paths(base):
@@ -81,3 +83,17 @@ def test_rerun_changes_nothing_and_the_next_day_adds_its_wave(spark):
     loaded = {run: {sub for sub, (_, rows) in by_sub.items() if rows} for run, by_sub in runs.items()}
     assert loaded[1] < loaded[3]
     assert {sub for sub, (status, _) in runs[3].items() if status == "refreshed"} >= loaded[3] - loaded[1]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_published_fleet_after_all_waves(spark, folder):
+    """Several waves, with 1 December a holiday in some countries; a second run publishes the same rows."""
+    sql = reference_sql("without_tokens/published_fleet_table")
+    found = refresh.published_fleet_table(spark, data_dir(folder))
+    first = normalized(found.collect())
+    con = duck(data_dir(folder))
+    assert_same(found.withColumn("CD_PLATE", F.col("CD_PLATE").isNull()), con, sql)
+    plates = {row[-1] for row in con.execute(sql.replace("CD_PLATE IS NULL AS CD_PLATE", "CD_PLATE")).fetchall()} - {None}
+    tokens = {row[-1] for row in first} - {None}
+    assert len(tokens) == len(plates) and not any(plate in token for plate in plates for token in list(tokens)[:50])
+    assert normalized(refresh.published_fleet_table(spark, data_dir(folder)).collect()) == first

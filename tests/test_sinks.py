@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -45,6 +46,17 @@ def test_refresh_partitions_replaces_only_incoming(spark):
     assert once == twice == [("A", "new-a1"), ("A", "new-a2"), ("B", "old-b")]
 
 
+def test_partitions_get_few_files(spark):
+    """Sixteen tasks that hold rows of every partition write one file for each."""
+    rows = spark.range(0, 8000, 1, 16).selectExpr("id % 5 AS part", "id")
+    for write in (sinks.refresh_partitions, lambda df, dest, keys: sinks.export_dataset(df, dest, partition_by=keys),
+                  lambda df, dest, keys: sinks.overwrite_table(df, dest, partition_by=keys)):
+        dest = os.path.join(tempfile.mkdtemp(prefix="files-"), "t")
+        write(rows, dest, ["part"])
+        assert len(glob.glob(f"{dest}/part=*/*.parquet")) == 5
+        assert spark.read.parquet(dest).count() == 8000
+
+
 def test_overwrite_replaces_whole_table(spark):
     dest = os.path.join(tempfile.mkdtemp(prefix="overwrite-"), "t")
     sinks.overwrite_table(spark.createDataFrame([(1,), (2,)], "x INT"), dest, partitions=2)
