@@ -19,6 +19,7 @@ back byte for byte. Rows that repeat a ``doc_id`` are aligned each by itself.
 from __future__ import annotations
 
 import os
+import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -27,6 +28,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,7 +41,7 @@ from fleetmart.session import shared_dir
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Text whose links are counted together.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 22
 #: A link is one number: the first id times this, plus the second.
 _BASE = 1 << 32
 
@@ -115,33 +117,35 @@ class Aligner:
             notes.append(groups)
         return values, notes
 
-    def block(self, texts: list[str | None]) -> tuple[list[tuple[int, int, int, str, bytes]], list[bytes]]:
-        """The numbers of tokens and groups, the groups and the ``words`` of each text; and the table of these words.
+    def block(self, texts: list[str | None]) -> tuple[list[tuple[int, int, int, str, int, int]], list[np.ndarray]]:
+        """For each text its numbers of tokens and groups, the groups, and from where to where its words go; and the table of words.
 
-        The table has for each word how often it occurs, how many links it has, and the links.
+        The table has the number of each word in the order of the texts, and for each distinct word how often it occurs,
+        how many links it has, and the links.
         """
-        totals, whole = np.zeros((len(texts), 3), np.int64), np.ones(len(texts), bool)
+        totals, whole, lengths = np.zeros((len(texts), 3), np.int64), np.ones(len(texts), bool), np.zeros(len(texts), np.int64)
         groups: list[list[str]] = [[] for _ in texts]
-        words: list[list[bytes]] = [[] for _ in texts]
-        occurrences, tables, size, memory = [], [], 0, self.memory
-        for owners, begins, places in memory.read(texts):
+        numbers, sizes, links, size, memory = [], [], [], 0, self.memory
+        for owners, begins, places in memory.read(texts, BLOCK_BYTES):
             distinct, own = np.unique(places, return_inverse=True)
             counts = memory.values[memory.begins[distinct][:, None] + np.arange(3)]
             np.add.at(totals, owners, np.add.reduceat(counts[own], begins[:-1], axis=0))
+            np.add.at(lengths, owners, np.diff(begins))
             np.logical_and.at(whole, owners, np.minimum.reduceat(counts[own, 2], begins[:-1]) > 0)
             notes = list(map(memory.notes.__getitem__, places.tolist()))
-            numbers = (own + size).astype(np.uint32)
             for owner, a, b in zip(owners.tolist(), begins.tolist(), begins[1:].tolist()):
                 groups[owner].append(";".join(notes[a:b]))
-                words[owner].append(numbers[a:b].tobytes())
-            occurrences.append((numbers, np.repeat(owners, np.diff(begins))))
-            tables.append(((memory.sizes[distinct] - 3).astype(np.uint32), memory.joined(distinct, 3)))
+            numbers.append(own + size)
+            sizes.append(memory.sizes[distinct] - 3)
+            links.append(memory.joined(distinct, 3))
             size += len(distinct)
-        rows = [(*totals[i].tolist(), ";".join(groups[i]), b"".join(words[i])) if good else (0, 0, 0, "", b"")
-                for i, good in enumerate(whole.tolist())]
-        # Words of texts that turned out to have no tokens don't count.
-        times = sum((np.bincount(numbers[whole[owner]], minlength=size) for numbers, owner in occurrences), np.zeros(size, np.int64))
-        return rows, [times.astype(np.uint32).tobytes(), *([np.concatenate(column).tobytes() for column in zip(*tables)] or [b"", b""])]
+        ends = np.cumsum(lengths)
+        rows = [(*totals[i].tolist(), ";".join(groups[i]), end - length, end) if good else (0, 0, 0, "", 0, 0)
+                for i, (good, end, length) in enumerate(zip(whole.tolist(), ends.tolist(), lengths.tolist()))]
+        words = np.concatenate([np.zeros(0, np.int64), *numbers])
+        # Words of texts that have no tokens don't count.
+        times = np.bincount(words[np.repeat(whole, lengths)], minlength=size)
+        return rows, [words, times, *(np.concatenate([np.zeros(0, np.int64), *x]) for x in (sizes, links))]
 
 
 @lru_cache(maxsize=1)
@@ -149,15 +153,21 @@ def _aligner(byte_model: str, piece_model: bytes) -> Aligner:
     return Aligner(byte_model, piece_model)
 
 
-_TABLE = ("times", "sizes", "links")
+_TABLE = ("words", "times", "sizes", "links")
+_BLOCK = ("from_word", "to_word", "block", *_TABLE)
 _ALIGNED = pa.schema([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("groups", pa.string()),
-                      ("words", pa.binary()), ("block", pa.int64()), *((name, pa.binary()) for name in _TABLE)])
+                      *((name, pa.binary() if name in _TABLE else pa.int64()) for name in _BLOCK)])
+
+
+def _unpack(column: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(column), np.int64)
 
 
 def align_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """For each row of ``docs`` its numbers of tokens and groups, and the ``groups``.
 
-    ``words``, ``block`` and the table of the block's words, which only its first row has, are for :func:`rate_links`.
+    The other columns are for :func:`rate_links`. They say where in a ``block`` the text's words are, and the
+    block's first row holds the table of its words, compressed.
     ``folder`` has the tokenizer files and defaults to the environment variable ``TOKENIZER_DIR``.
     """
     folder = folder or os.environ["TOKENIZER_DIR"]
@@ -169,12 +179,12 @@ def align_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
         for block, part in enumerate(slices(batches, most=BLOCK_BYTES), first):
             rows, table = aligner.block(part.column("text").to_pylist())
             columns = [part.column("doc_id").to_pylist(), *zip(*rows), [block] * len(rows),
-                       *([values, *[None] * (len(rows) - 1)] for values in table)]
+                       *([zstandard.compress(values.tobytes()), *[None] * (len(rows) - 1)] for values in table)]
             yield pa.RecordBatch.from_pydict(dict(zip(_ALIGNED.names, columns)), _ALIGNED)
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_a long, n_b long, n_groups long, groups string, words binary, block long, "
-             "times binary, sizes binary, links binary")
+        run, "doc_id long, n_a long, n_b long, n_groups long, groups string, from_word long, to_word long, block long, "
+             "words binary, times binary, sizes binary, links binary")
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
@@ -183,33 +193,31 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, *table in zip(*(column.to_pylist() for column in batch.columns)):
-                times, sizes, links = (np.frombuffer(x, kind) for x, kind in zip(table, (np.uint32, np.uint32, np.int64)))
+                times, sizes, links = map(_unpack, table)
                 pairs, own = np.unique(links, return_inverse=True)
                 found = np.bincount(own, np.repeat(times, sizes), len(pairs)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), block)), pa.array(pairs), pa.array(found)],
                                                  ["block", "pair", "count"])
 
-    return (aligned.where("links IS NOT NULL").select("block", *_TABLE).mapInArrow(count, "block long, pair long, count long")
-            .where("count > 0"))
+    return (aligned.where("links IS NOT NULL").select("block", "times", "sizes", "links")
+            .mapInArrow(count, "block long, pair long, count long").where("count > 0"))
 
 
 def _rate(rows: pa.Table, totals: pa.Table) -> pa.Table:
     """Links of each text of a block, those with the best count of their second id, and the sum of all counts."""
     totals = totals.sort_by("pair")
     table = rows.filter(pc.is_valid(rows.column("links")))
-    sizes, links = (np.frombuffer(table.column(name)[0].as_py(), kind) for name, kind in (("sizes", np.uint32), ("links", np.int64)))
-    counts, best = totals.column("total").to_numpy(), totals.column("best").to_numpy().astype(np.int64)
+    words, _, sizes, links = (_unpack(table.column(name)[0].as_py()) for name in _TABLE)
     at = np.searchsorted(totals.column("pair").to_numpy(), links)
-    ends = np.cumsum(sizes, dtype=np.int64)
-    # Pairs of texts without tokens have no total; nothing asks for their words.
-    of_words = [sizes.astype(np.int64)] + [
-        np.diff(np.append(0, np.cumsum(np.append(values, 0)[np.minimum(at, len(values))]))[np.append(0, ends)]) for values in (best, counts)]
-    words = [np.frombuffer(text.as_py(), np.uint32) for text in rows.column("words")]
-    cuts = np.cumsum([0, *map(len, words)])
-    flat = np.concatenate(words)
-    for name, values in zip(("n_links", "n_best", "count_sum"), of_words):
-        rows = rows.append_column(name, pa.array(np.diff(np.append(0, np.cumsum(values[flat]))[cuts])))
-    return rows.drop_columns(["block", "words", *_TABLE])
+    begin, end = rows.column("from_word").to_numpy(), rows.column("to_word").to_numpy()
+    ends = np.append(0, np.cumsum(sizes))
+    for name, column in (("n_links", None), ("n_best", "best"), ("count_sum", "total")):
+        # Pairs of texts without tokens may have no total; nothing asks for their words.
+        of_links = np.append(totals.column(column).to_numpy(), 0)[np.minimum(at, len(totals))] if column else np.ones(len(links), np.int64)
+        of_words = np.diff(np.append(0, np.cumsum(of_links))[ends])
+        until = np.append(0, np.cumsum(of_words[words]))
+        rows = rows.append_column(name, pa.array(until[end] - until[begin]))
+    return rows.drop_columns([*_BLOCK])
 
 
 def rate_links(aligned: DataFrame) -> DataFrame:
@@ -221,9 +229,9 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     totals = counts.groupBy("pair").agg(F.sum("count").alias("total"))
     second = F.col("pair") % _BASE
     # There are as many rows here as pairs of ids that share bytes, however large the corpus is.
-    rated = totals.withColumn("best", (F.col("total") == F.max("total").over(Window.partitionBy(second))).cast("int"))
+    rated = totals.withColumn("best", (F.col("total") == F.max("total").over(Window.partitionBy(second))).cast("long"))
     asked = counts.select("block", "pair").join(rated, "pair")
-    kept = [field for field in aligned.schema if field.name not in ("block", "words", *_TABLE)]
+    kept = [field for field in aligned.schema if field.name not in _BLOCK]
     kind = ", ".join([*(f"`{field.name}` {field.dataType.simpleString()}" for field in kept),
                       "n_links long, n_best long, count_sum long"])
     return aligned.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(_rate, kind)
@@ -231,8 +239,10 @@ def rate_links(aligned: DataFrame) -> DataFrame:
 
 def document_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """How two tokenizers cut each document, and how usual the links between their tokens are."""
-    shared_dir(spark)  # names the checkpoint folder where the session does not
     aligned = align_texts(documents(spark, source_dir)).withColumn(
         "groups", F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")).withColumnRenamed("groups", "groups_sha256")
-    return rate_links(aligned.checkpoint()).select(
+    # A written table is compressed, which a checkpoint isn't.
+    path = f"{shared_dir(spark)}/alignment-{uuid.uuid4()}"
+    aligned.write.parquet(path)
+    return rate_links(spark.read.parquet(path)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

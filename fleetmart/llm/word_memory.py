@@ -94,11 +94,11 @@ class WordMemory:
         ends = np.cumsum(sizes)
         return self.values[np.repeat(self.begins[places] + skip - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
-    def read(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def read(self, texts: list[str | None], at_once: int = AT_ONCE) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Go through ``texts`` in order, long ones in several parts.
 
-        Gives the numbers of the texts that the parts belong to, where each part's words begin (one more entry
-        than parts), and the places of all words.
+        For about ``at_once`` characters each, gives the numbers of the texts that the parts belong to, where
+        each part's words begin (one more entry than parts), and the places of all words.
         """
         owners, words, begins, size = [], [], [0], 0
         for number, text in enumerate(texts):
@@ -107,7 +107,7 @@ class WordMemory:
                 words += self.split(part)
                 begins.append(len(words))
                 size += len(part)
-                if size >= AT_ONCE:
+                if size >= at_once:
                     yield np.array(owners), np.array(begins), self.places(words)
                     owners, words, begins, size = [], [], [0], 0
         if owners:
