@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 
 PLAN_MODULES = ["fleetmart.plans.feeds", "fleetmart.plans.enrichment", "fleetmart.plans.mart",
-                "fleetmart.plans.refresh", "fleetmart.plans.reports", "fleetmart.plans.usage", "fleetmart.plans.sketches",
+                "fleetmart.plans.refresh", "fleetmart.plans.reports", "fleetmart.plans.usage", "fleetmart.plans.identity", "fleetmart.plans.sketches",
                 "fleetmart.plans.models", "fleetmart.streaming.jobs"]
 
 

@@ -242,3 +242,15 @@ def test_validate_rows_counts_every_rule_per_group(spark):
     out = quality.validate_rows(df, {"positive": "price > 0"}, "g", unique_key=["g", "c"])
     assert rows(out) == [("A", "key_unique", 3, 3), ("A", "positive", 3, 2),
                          (None, "key_unique", 1, 1), (None, "positive", 1, 0)]
+
+
+def test_codes_that_differ_in_one_character_share_a_gapped_form(spark):
+    from fleetmart.plans.identity import with_gaps
+    codes = ["AB1", "AB2", "A1", "BA1", "A", "B", "AAAA", "AAAB", "1:AB"]
+    forms = {}
+    for row in with_gaps(spark.createDataFrame([(c,) for c in codes], "code string"), "code").collect():
+        forms.setdefault(row["code"], set()).add(row["gapped"])
+    for one in codes:
+        for other in codes:
+            differ = len(one) == len(other) and sum(a != b for a, b in zip(one, other)) == 1
+            assert one == other or bool(forms[one] & forms[other]) == differ
