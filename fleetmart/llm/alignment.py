@@ -41,7 +41,7 @@ from fleetmart.session import shared_dir
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Text whose links are counted together.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 #: A link is one number: the first id times this, plus the second.
 _BASE = 1 << 32
 
@@ -101,7 +101,7 @@ class Aligner:
                         for token, i in self.first.get_vocab().items()}
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
                         for i in range(len(self.second)) for piece in [self.second.id_to_piece(i)]]
-        self.memory = WordMemory(self.work, np.int64)
+        self.memory = WordMemory(self.work, np.int64, most=250_000)
 
     def work(self, words: list[str]) -> tuple[list[list[int]], list[str]]:
         """For each word: its numbers of tokens and groups, then its links. A word that isn't given back has none."""
