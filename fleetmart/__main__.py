@@ -17,7 +17,8 @@ import inspect
 import sys
 
 JOB_MODULES = ("fleetmart.plans.mart", "fleetmart.plans.feeds", "fleetmart.plans.enrichment",
-               "fleetmart.plans.refresh", "fleetmart.plans.reports", "fleetmart.plans.sketches",
+               "fleetmart.plans.refresh", "fleetmart.plans.reports", "fleetmart.plans.usage", "fleetmart.plans.identity",
+               "fleetmart.plans.lifetime", "fleetmart.plans.consolidated", "fleetmart.plans.sketches",
                "fleetmart.plans.models", "fleetmart.streaming.jobs")
 
 

@@ -56,3 +56,32 @@ def test_top_models_thresholds(spark, folder):
             assert model not in got
     for model, est in got.items():
         assert abs(est - exact[model]) <= 0.005 * n
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_shared_vehicles_within_error(spark, folder):
+    src = data_dir(folder)
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in sketches.fleet_overlap_by_month(spark, src).collect()}
+    months = {}
+    for company, month, vins in duck(src).execute(
+            "SELECT CD_COMPANY, DATE_FROM, list(DISTINCT VIN) FROM fleet_auto WHERE VIN IS NOT NULL AND DATE_FROM IS NOT NULL "
+            "GROUP BY 1, 2").fetchall():
+        months.setdefault(company, {})[month] = set(vins)
+    exact = {(company, a, b): (len(x & y), len(x - y), len(y - x)) for company, own in months.items()
+             for a, x in own.items() for b, y in own.items() if a < b}
+    assert got.keys() == exact.keys()
+    for key, (both, earlier, later) in exact.items():
+        assert all(abs(g - e) <= 0.05 * (both + earlier + later) + 2 for g, e in zip(got[key], (both, earlier, later)))
+
+
+def test_new_month_leaves_stored_sketches_alone(spark, tmp_path):
+    path = str(tmp_path / "sketches")
+    kind = "CD_COMPANY string, DATE_FROM date, VIN string"
+    october, november = (spark.sql(f"SELECT 'A' AS CD_COMPANY, DATE '{day}' AS DATE_FROM, string(id) AS VIN FROM range({n})").to(
+        spark.createDataFrame([], kind).schema) for day, n in (("2025-10-31", 10), ("2025-11-30", 15)))
+    sketches.store_month_sketches(october, path)
+    before = {p: p.stat().st_mtime_ns for p in tmp_path.glob("sketches/month=2025-10-31/*")}
+    sketches.store_month_sketches(november, path)
+    assert before == {p: p.stat().st_mtime_ns for p in tmp_path.glob("sketches/month=2025-10-31/*")}
+    row, = sketches.overlap_of_months(spark.read.parquet(path)).collect()
+    assert tuple(row)[3:] == (10, 0, 5)
