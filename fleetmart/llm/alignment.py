@@ -53,9 +53,9 @@ def letters_of_bytes() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(256 + place): byte for place, byte in enumerate(others)}
 
 
-def shared_cuts(a: list[int], b: list[int]) -> list[int]:
-    """The ends that two rising lists of token ends share; both end alike."""
-    found, todo = [a[-1]], [(0, len(a) - 1, 0, len(b) - 1)]
+def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+    """The places in two rising lists of token ends that hold the same end; the last of both do."""
+    found, todo = [(len(a) - 1, len(b) - 1)], [(0, len(a) - 1, 0, len(b) - 1)]
     while todo:
         low, high, left, right = todo.pop()  # a[low:high] and b[left:right] lie between known cuts
         middle = (low + high) // 2
@@ -63,10 +63,14 @@ def shared_cuts(a: list[int], b: list[int]) -> list[int]:
             at = middle + (step + 1) // 2 * (-1 if step % 2 else 1)
             other = bisect_left(b, a[at], left, right)
             if other < right and b[other] == a[at]:
-                found.append(a[at])
-                todo += [(low, at, left, other), (at + 1, high, other + 1, right)]
+                found.append((at, other))
+                if low < at and left < other:
+                    todo.append((low, at, left, other))
+                if at + 1 < high and other + 1 < right:
+                    todo.append((at + 1, high, other + 1, right))
                 break
-    return sorted(found)
+    found.sort()
+    return found
 
 
 def align(a: list[int], b: list[int], a_sizes: Iterable[int], b_sizes: Iterable[int]) -> tuple[list[int], str]:
@@ -78,13 +82,18 @@ def align(a: list[int], b: list[int], a_sizes: Iterable[int], b_sizes: Iterable[
         return [x * _BASE + y for x in a for y in b], ",".join(map(str, a)) + "|" + ",".join(map(str, b))
     a_ends, b_ends = list(accumulate(a_sizes)), list(accumulate(b_sizes))
     links, groups, i, j = [], [], 0, 0
-    for cut in shared_cuts(a_ends, b_ends):
-        first, second, end = i, j, -1
-        while end < cut:
+    for last, other in shared_cuts(a_ends, b_ends):
+        if i == last and j == other:  # most groups are one token each
             links.append(a[i] * _BASE + b[j])
-            end = min(a_ends[i], b_ends[j])
-            i, j = i + (a_ends[i] == end), j + (b_ends[j] == end)
-        groups.append(",".join(map(str, a[first:i])) + "|" + ",".join(map(str, b[second:j])))
+            groups.append(f"{a[i]}|{b[j]}")
+        else:
+            groups.append(",".join(map(str, a[i:last + 1])) + "|" + ",".join(map(str, b[j:other + 1])))
+            while i < last or j < other:
+                links.append(a[i] * _BASE + b[j])
+                end, second = a_ends[i], b_ends[j]
+                i, j = i + (end <= second), j + (second <= end)
+            links.append(a[i] * _BASE + b[j])
+        i, j = last + 1, other + 1
     return links, ";".join(groups)
 
 
