@@ -80,16 +80,6 @@ def flag_to_string(flag: ColumnLike) -> Column:
     return _col(flag).cast("string")
 
 
-def backfill(value: ColumnLike, fallback: ColumnLike) -> Column:
-    """Keep ``value`` unless NULL (an empty string is kept), else ``fallback``."""
-    return F.coalesce(_col(value), _col(fallback))
-
-
-def default_rate(rate: ColumnLike) -> Column:
-    """A NULL or zero rate becomes 1; negative rates pass through."""
-    return F.coalesce(F.nullif(_col(rate), F.lit(0.0)), F.lit(1.0))
-
-
 def overdue_flag(existing: ColumnLike, due: ColumnLike, as_of: dt.date | str | Column) -> Column:
     """Keep a supplied flag, else ``Y`` when the due date is before ``as_of``, else ``N``."""
     derived = F.when(F.to_date(_col(due)) < _date(as_of), F.lit("Y")).otherwise(F.lit("N"))
@@ -108,11 +98,6 @@ def normalize_name(name: ColumnLike) -> Column:
     return F.upper(_col(name))
 
 
-def month_start(date: ColumnLike) -> Column:
-    """First day of the date's month."""
-    return F.trunc(F.to_date(_col(date)), "month")
-
-
 def months_between_ends(later: ColumnLike, earlier: ColumnLike) -> Column:
     """Whole calendar months from ``earlier`` to ``later`` (month ends or any day)."""
     a, b = F.to_date(_col(later)), F.to_date(_col(earlier))

@@ -70,10 +70,11 @@ def enrich_contract(df: DataFrame, contracts: DataFrame, as_of: dt.date,
 
 
 def enrich_vehicle(df: DataFrame, vehicles: DataFrame, subsidiary: str = SUB,
-                   vehicle: str = VEHICLE, keep_model_code: bool = True) -> DataFrame:
+                   vehicle: str = VEHICLE, keep_model_code: bool = True, spread_by: str | None = None) -> DataFrame:
     """Attach vehicle characteristics on (subsidiary, vehicle code) and fill a missing VIN.
 
-    The model code is carried as ``MODEL_CODE`` for :func:`enrich_battery`.
+    The model code is carried as ``MODEL_CODE`` for :func:`enrich_battery`. ``spread_by``
+    names a column that deals out rows without a vehicle code, such as the contract.
     """
     cols = dict(VEHICLE_FACT_COLUMNS)
     cols["VIN"] = "vehicleIdentificationNumber"
@@ -81,7 +82,7 @@ def enrich_vehicle(df: DataFrame, vehicles: DataFrame, subsidiary: str = SUB,
         cols[MODEL_CODE] = "vehCharJatoCode"
     fill = ["VIN"] if "VIN" in df.columns else []
     return lookup(df, vehicles, {subsidiary: "subsidiaryCode", vehicle: "vehicleCode"}, cols,
-                  fill=fill)
+                  fill=fill, spread_by=spread_by)
 
 
 def battery_averages(specs: DataFrame) -> DataFrame:
@@ -93,16 +94,16 @@ def battery_averages(specs: DataFrame) -> DataFrame:
 
 
 def enrich_battery(df: DataFrame, specs: DataFrame, subsidiary: str = SUB,
-                   model_code: str = MODEL_CODE, drop_code: bool = True) -> DataFrame:
+                   model_code: str = MODEL_CODE, drop_code: bool = True, spread_by: str | None = None) -> DataFrame:
     """Attach battery averages on (subsidiary, model code); then drop the model code.
 
-    The averages have one row per (subsidiary, model code), a catalogue-sized
-    table, broadcast once its size is proven small.
+    The averages have one row per (subsidiary, model code), a catalogue-sized table.
+    ``spread_by`` names a column that deals out rows without a model code.
     """
     out = lookup(df, battery_averages(specs),
                  {subsidiary: "dataHeader_subsidiaryCode", model_code: "jatocode"},
                  {"BATTERY_CAPACITY_NOMINAL": "BATTERY_CAPACITY_NOMINAL",
-                  "BATTERY_RANGE": "BATTERY_RANGE"})
+                  "BATTERY_RANGE": "BATTERY_RANGE"}, spread_by=spread_by)
     return out.drop(model_code) if drop_code else out
 
 

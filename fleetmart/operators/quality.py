@@ -47,15 +47,3 @@ def validate_rows(df: DataFrame, rules: Mapping[str, str], by: str,
     return per_group.selectExpr(ident(by), "CAST(rows AS BIGINT) AS rows",
                                 f"stack({len(cols)}, {pairs}) AS (rule, violations)") \
         .select(by, "rule", "rows", "violations")
-
-
-def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys held by two or more rows: ``copies`` and ``distinct_versions`` (distinct full rows).
-
-    NULLs compare equal. Rows are first grouped on every column, so exact
-    repeats combine map-side.
-    """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    return (per_row.groupBy(*keys)
-            .agg(F.sum("__copies").alias("copies"), F.count(F.lit(1)).alias("distinct_versions"))
-            .where(F.col("copies") >= 2))

@@ -20,7 +20,7 @@ def _cols(cols: str | Sequence[str]) -> list[str]:
 
 
 def lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str] | Sequence[str],
-           columns: Mapping[str, str | Column], *, fill: Sequence[str] = ()) -> DataFrame:
+           columns: Mapping[str, str | Column], *, fill: Sequence[str] = (), spread_by: str | None = None) -> DataFrame:
     """Left-join ``dim`` and attach ``columns`` (target name -> dim column or expression).
 
     ``on`` maps left key columns to dim key columns (or lists shared names).
@@ -32,6 +32,9 @@ def lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str] | Sequence[str],
     Spark chooses the join: it broadcasts the dim side when its size estimate
     is under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution
     re-checks the real size at run time) and shuffles both sides beyond it.
+
+    Rows whose last key is NULL match nothing, yet a shuffle would send them all to one
+    task. With ``spread_by``, they are dealt out by that column instead.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {k: k for k in on}
     prefix = "__lk_"
@@ -43,9 +46,16 @@ def lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str] | Sequence[str],
             right_cols.append(f"{ident(src)} AS {ident(prefix + name)}")
         else:
             right_cols.append(ident(prefix + name))
-    right = base.selectExpr(*right_cols)
     cond = " AND ".join(f"{ident(left)} = {prefix}key_{i}" for i, left in enumerate(pairs))
-    joined = df.join(right, F.expr(cond), "left")
+    left_rows = df
+    if spread_by:
+        key, dim_key = list(pairs.items())[-1]
+        # 0 on both sides where there is a key, so it changes no match.
+        left_rows = df.withColumn(f"{prefix}deal", F.expr(f"if({ident(key)} IS NULL, xxhash64({ident(spread_by)}), 0L)"))
+        right_cols.append(f"if({ident(dim_key)} IS NULL, 1L, 0L) AS {prefix}no_key")
+        cond += f" AND {prefix}deal = {prefix}no_key"
+    right = base.selectExpr(*right_cols)
+    joined = left_rows.join(right, F.expr(cond), "left")
     out = []
     existing = set(df.columns)
     for c in df.columns:
@@ -65,11 +75,6 @@ def current_rows(df: DataFrame, flag: str) -> DataFrame:
     return df.where(F.col(flag))
 
 
-def distinct_keys(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """Distinct values of ``keys`` (never collected)."""
-    return df.select(*_cols(keys)).distinct()
-
-
 def exclude_covered_groups(df: DataFrame, preferred: DataFrame, key: str,
                            preferred_key: str | None = None) -> DataFrame:
     """Source precedence: drop every row of ``df`` whose ``key`` appears in ``preferred``.
@@ -82,12 +87,6 @@ def exclude_covered_groups(df: DataFrame, preferred: DataFrame, key: str,
               .join(covered, F.col(key) == F.col("__covered"), "left_anti"))
 
 
-def max_per_group(df: DataFrame, keys: str | Sequence[str], col: str,
-                  alias: str | None = None) -> DataFrame:
-    """Greatest ``col`` per ``keys`` (NULL values ignored), a partial-then-final aggregate."""
-    return df.groupBy(*_cols(keys)).agg(F.max(col).alias(alias or col))
-
-
 def latest_batch(df: DataFrame, group: str, batch: str) -> DataFrame:
     """Keep all rows of each group's highest ``batch``; NULL group or batch rows are dropped.
 
@@ -117,16 +116,6 @@ def latest_per_key(df: DataFrame, keys: str | Sequence[str], order: str,
               .where(F.col("__rn") == 1).drop("__rn"))
 
 
-def dedupe_rows(df: DataFrame) -> DataFrame:
-    """Whole-row distinct; rows differing in any column all survive."""
-    return df.distinct()
-
-
-def row_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Row counts, optionally per ``by``."""
-    return df.groupBy(*by).count() if by else df.groupBy().count()
-
-
 def union_feeds(feeds: Iterable[DataFrame]) -> DataFrame:
     """Stack conformed feeds by name, without deduplication or precedence."""
     feeds = list(feeds)
@@ -142,8 +131,3 @@ def unreported(stock: DataFrame, reported_keys: DataFrame, key: str,
     rk = reported_key or key
     keys = reported_keys.where(F.col(rk).isNotNull()).select(F.col(rk).alias("__rk")).distinct()
     return stock.join(keys, F.col(key) == F.col("__rk"), "left_anti")
-
-
-def append_missing(df: DataFrame, fallback: DataFrame, key: str) -> DataFrame:
-    """Gap fill: append the ``fallback`` rows whose ``key`` is absent from ``df``."""
-    return df.unionByName(unreported(fallback, df.select(key), key))

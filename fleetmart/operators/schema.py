@@ -12,7 +12,7 @@ projection costs one call into the JVM per column instead of several.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,15 +47,6 @@ def map_columns(df: DataFrame, mapping: Mapping[str, ColumnSpec]) -> DataFrame:
     return base.selectExpr(*out)
 
 
-def tag_source(df: DataFrame, tag: str, constants: Mapping[str, object] | None = None,
-               column: str = "SOURCE_TABLE") -> DataFrame:
-    """Add the lineage tag and constant columns."""
-    cols = {column: F.lit(tag)}
-    for k, v in (constants or {}).items():
-        cols[k] = v if isinstance(v, Column) else F.lit(v)
-    return df.withColumns(cols)
-
-
 def _cast_sql(src: str, t: DataType, strict: bool) -> str:
     fn = "CAST" if strict else "try_cast"
     return f"{fn}({ident(src)} AS {t.simpleString()})"
@@ -95,10 +86,3 @@ def cast_to_schema(df: DataFrame, schema: StructType | str, strict: bool = False
         else:
             out.append(f"{_cast_sql(current.name, t, strict)} AS {ident(current.name)}")
     return df.selectExpr(*out)
-
-
-def replace_columns(df: DataFrame, columns: Mapping[str, Column],
-                    drop: Sequence[str] = ()) -> DataFrame:
-    """Replace (or add) ``columns`` and drop helper columns; absent names are ignored."""
-    out = df.withColumns(dict(columns)) if columns else df
-    return out.drop(*[c for c in drop if c in out.columns])

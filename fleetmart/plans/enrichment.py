@@ -36,7 +36,7 @@ def enrich_vehicle(spark: SparkSession, source_dir: str, period: dt.date = PERIO
     """Fleet rows with vehicle characteristics via the contract's vehicle code; VIN filled."""
     t, fleet = _fleet(spark, source_dir, period, "VIN")
     rows = ops.enrich_contract(fleet, t.contract_master, as_of, **KEYS)
-    rows = ops.enrich_vehicle(rows, t.vehicle_master, subsidiary="CD_COMPANY", keep_model_code=False)
+    rows = ops.enrich_vehicle(rows, t.vehicle_master, subsidiary="CD_COMPANY", keep_model_code=False, spread_by="CD_CONTRACT")
     return rows.select("CD_COMPANY", "CD_CONTRACT", "VEHICLECODE", *ops.VEHICLE_FACT_COLUMNS, "VIN")
 
 
@@ -50,8 +50,8 @@ def enrich_battery(spark: SparkSession, source_dir: str, period: dt.date = PERIO
     """Fleet rows with battery averages via the vehicle's model code."""
     t, fleet = _fleet(spark, source_dir, period)
     rows = ops.enrich_contract(fleet, t.contract_master, as_of, **KEYS)
-    rows = ops.enrich_vehicle(rows, t.vehicle_master, subsidiary="CD_COMPANY")
-    rows = ops.enrich_battery(rows, t.battery_specs, subsidiary="CD_COMPANY")
+    rows = ops.enrich_vehicle(rows, t.vehicle_master, subsidiary="CD_COMPANY", spread_by="CD_CONTRACT")
+    rows = ops.enrich_battery(rows, t.battery_specs, subsidiary="CD_COMPANY", spread_by="CD_CONTRACT")
     return rows.select("CD_COMPANY", "CD_CONTRACT", "BATTERY_CAPACITY_NOMINAL", "BATTERY_RANGE")
 
 

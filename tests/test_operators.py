@@ -254,3 +254,19 @@ def test_codes_that_differ_in_one_character_share_a_gapped_form(spark):
         for other in codes:
             differ = len(one) == len(other) and sum(a != b for a, b in zip(one, other)) == 1
             assert one == other or bool(forms[one] & forms[other]) == differ
+
+
+def test_rows_without_a_key_are_dealt_out(spark):
+    """Rows without a key reach many partitions of a shuffled join, and the result stays the same."""
+    left = spark.range(4000).selectExpr("'A' AS sub", "if(id < 3900, NULL, string(id)) AS code", "string(id) AS contract")
+    dim = spark.range(3900, 4000).selectExpr("'A' AS s", "nullif(string(id), '') AS c", "id AS found")
+    with_hint = dim.hint("merge")
+    plain, dealt = (relational.lookup(left, with_hint, {"sub": "s", "code": "c"}, {"found": "found"}, spread_by=by) for by in (None, "contract"))
+    assert rows(plain) == rows(dealt)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        fixed = relational.lookup(left, with_hint, {"sub": "s", "code": "c"}, {"found": "found"}, spread_by="contract")
+        sizes = fixed.withColumn("task", F.spark_partition_id()).where("code IS NULL").groupBy("task").count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(sizes) > 1 and max(row["count"] for row in sizes) < 2000
