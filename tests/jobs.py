@@ -7,7 +7,7 @@ import importlib
 PLAN_MODULES = ["fleetmart.plans.feeds", "fleetmart.plans.enrichment", "fleetmart.plans.mart",
                 "fleetmart.plans.refresh", "fleetmart.plans.reports", "fleetmart.plans.usage",
                 "fleetmart.plans.identity", "fleetmart.plans.lifetime", "fleetmart.plans.consolidated", "fleetmart.plans.sketches",
-                "fleetmart.plans.models", "fleetmart.streaming.jobs"]
+                "fleetmart.plans.models", "fleetmart.plans.profiling", "fleetmart.streaming.jobs"]
 
 
 def find_job(name: str):

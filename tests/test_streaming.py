@@ -3,6 +3,7 @@ and a rerun with nothing new changes nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -79,3 +80,28 @@ def test_stream_reads_a_table_stored_as_a_folder(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="latest-"), "table")
     found = jobs.upsert_latest_accounting(spark, jobs.read_stream(spark, folder, "lease_accounting"), target)
     assert found.count() == rows.select("subsidiaryCode", "contractCode").distinct().count()
+
+
+def test_missing_reports_alert_once_after_their_deadline(spark):
+    august, september = dt.date(2025, 8, 31), dt.date(2025, 9, 30)
+    folder, base = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="alerts-")
+    subsidiaries = spark.createDataFrame([("A",), ("B",), ("C",), ("C",)], "subsidiaryCode string")
+    schema = "subsidiaryCode string, period date, arrived date"
+
+    def run(today: dt.date, *rows) -> list[tuple]:
+        """The alerts on that day, after these rows came in."""
+        if rows:
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(schema).parquet(folder)
+        found = jobs.alert_missing_reports(spark, stream, subsidiaries, [august, september], today, base)
+        return sorted((r.subsidiaryCode, r.period) for r in found.collect())
+
+    # A reports in time, B on the day after its deadline, C not at all. A newer report comes in first.
+    assert run(dt.date(2025, 9, 10), ("A", september, dt.date(2025, 10, 1)), (None, august, None)) == []
+    late = [("B", august), ("C", august)]
+    assert run(dt.date(2025, 9, 11), ("A", august, dt.date(2025, 9, 10)), ("B", august, dt.date(2025, 9, 11))) == late
+    assert run(dt.date(2025, 9, 11)) == late
+    # A report read after the alert doesn't withdraw it.
+    assert run(dt.date(2025, 10, 10), ("C", august, dt.date(2025, 9, 1)), ("B", september, dt.date(2025, 10, 10))) == late
+    assert run(dt.date(2025, 10, 11)) == [*late, ("C", september)]
+    assert run(dt.date(2025, 10, 12)) == [*late, ("C", september)]
