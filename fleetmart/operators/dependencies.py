@@ -9,6 +9,9 @@ counts of single columns first rule out the pairs that cannot qualify:
   the dependent is NULL can't help by more than their number.
 * With ``d`` determinant values, at most ``d`` dependent values can be kept, so all
   rows but those of the ``d`` commonest are exceptions.
+
+Then one determinant value in eight is looked at. If these alone have too many
+exceptions, so has the pair. The pairs that are left are counted in full.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from pyspark.sql import functions as F
 
 #: Most exceptions, in percent of the rows that don't hold the dependent's commonest value.
 MOST_EXCEPTIONS = 5
+#: One in so many determinant values is looked at first.
+FIRST_LOOK = 8
 PAIR = ["determinant", "dependent"]
 
 
@@ -25,8 +30,11 @@ def _values(rows: DataFrame) -> Column:
     return F.array(*(F.col(f"`{name}`").cast("string") for name in rows.columns))
 
 
-def possible_pairs(rows: DataFrame) -> list[tuple[int, int]]:
-    """Places of the (determinant, dependent) columns that the counts of single columns don't rule out."""
+def possible_pairs(rows: DataFrame) -> dict[tuple[int, int], int]:
+    """Places of the (determinant, dependent) columns that the counts of single columns don't rule out.
+
+    With each comes the most rows that may differ from the dependent's commonest value.
+    """
     counts = (rows.select(F.posexplode(_values(rows)).alias("column", "value"))
               .groupBy("column", "value").agg(F.count("*").alias("rows")))
     # From here on, one row for each column and number of rows that a value has.
@@ -45,7 +53,7 @@ def possible_pairs(rows: DataFrame) -> list[tuple[int, int]]:
     kept = F.sum(F.col("rows") * F.greatest(F.lit(0), F.least("values", F.col("d") - F.col("before"))))
     able = (ranked.join(F.broadcast(pairs), "dependent").groupBy(*PAIR, "d_filled", "filled", "varied").agg(kept.alias("kept"))
             .where(100 * (F.col("filled") - (total - F.col("d_filled")) - F.col("kept")) <= MOST_EXCEPTIONS * F.col("varied")))
-    return [(a, b) for a, b in able.select(*PAIR).collect()]
+    return {(a, b): varied for a, b, varied in able.select(*PAIR, "varied").collect()}
 
 
 def _side_by_side(rows: DataFrame, pairs: list[tuple[int, int]], *keep: Column) -> DataFrame:
@@ -57,6 +65,18 @@ def _side_by_side(rows: DataFrame, pairs: list[tuple[int, int]], *keep: Column)
             .where("value IS NOT NULL AND other IS NOT NULL"))
 
 
+def _after_first_look(rows: DataFrame, pairs: dict[tuple[int, int], int]) -> list[tuple[int, int]]:
+    """``pairs`` without those that have too many exceptions among a share of the determinant's values."""
+    if not pairs:
+        return []
+    exceptions = (_side_by_side(rows, list(pairs)).where(F.pmod(F.xxhash64("value"), F.lit(FIRST_LOOK)) == 0)
+                  .groupBy(*PAIR, "value", "other").agg(F.count("*").alias("rows"))
+                  .groupBy(*PAIR, "value").agg((F.sum("rows") - F.max("rows")).alias("exceptions"))
+                  .groupBy(*PAIR).agg(F.sum("exceptions").alias("exceptions")))
+    ruled_out = {(a, b) for a, b, n in exceptions.collect() if 100 * n > MOST_EXCEPTIONS * pairs[a, b]}
+    return [pair for pair in pairs if pair not in ruled_out]
+
+
 def find_dependencies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The dependencies between the columns of ``rows``, and the rows that break them.
 
@@ -69,7 +89,7 @@ def find_dependencies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     Repeated rows count as often as they occur. An empty table has no dependencies.
     """
     names = F.array(*(F.lit(name) for name in rows.columns))
-    pairs = possible_pairs(rows) or [(0, 0)]  # a column beside itself is never reported
+    pairs = _after_first_look(rows, possible_pairs(rows)) or [(0, 0)]  # a column beside itself is never reported
     once = sorted({(min(p), max(p)) for p in pairs})
     counts = _side_by_side(rows, once).groupBy(*PAIR, "value", "other").agg(F.count("*").alias("rows")).checkpoint()
     swapped = counts.select(F.col("dependent").alias("determinant"), F.col("determinant").alias("dependent"),
