@@ -76,8 +76,10 @@ def token(salt: str | None = None) -> Masker:
         digest = F.sha2(F.concat(F.lit(secret + "|"), v), 256)
         usual = F.concat(F.lit(TOKEN_PREFIX), F.translate(digest, "0123456789abcdef", TOKEN_ALPHABET))
         other = F.translate(digest, "0123456789abcdef", OTHER_ALPHABET)
+        # Writing a token takes longest, so only inputs of its own letters are searched for in it.
+        searched = v.rlike(f"^[{TOKEN_PREFIX}{TOKEN_ALPHABET}]*$")
         return F.when(v.isNull(), F.lit(None).cast("string")) \
-                .when(F.instr(usual, v) > 0, other).otherwise(usual)
+                .when(searched & (F.instr(usual, v) > 0), other).otherwise(usual)
     return mask
 
 

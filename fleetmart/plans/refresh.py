@@ -384,7 +384,7 @@ def load_snapshot(spark: SparkSession, incoming: DataFrame, table: str, period:
     if month_number(period) >= oldest:
         slots[month_number(period) % keep] = rows
     for slot, content in slots.items():
-        sinks.overwrite_table(content, f"{table}/slot={slot}", partition_by=[period_col])
+        sinks.overwrite_table(content, f"{table}/slot={slot}", partition_by=[period_col], gather=False)  # one period
     return sinks.stored_rows(spark, table, incoming.schema).select(*incoming.columns)
 
 

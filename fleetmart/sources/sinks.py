@@ -25,14 +25,15 @@ def _is_path(dest: str) -> bool:
 
 
 def overwrite_table(df: DataFrame, dest: str, fmt: str = "parquet",
-                    partitions: int | None = None, partition_by: Sequence[str] = ()) -> None:
+                    partitions: int | None = None, partition_by: Sequence[str] = (), gather: bool = True) -> None:
     """Replace the whole table at ``dest``.
 
     ``partitions`` fixes the number of output files' writers (a round-robin
-    repartition); by default adaptive execution sizes them. Delta targets get
-    schema merging.
+    repartition); by default adaptive execution sizes them. Without ``gather``
+    each task writes the rows it has, which suits rows of a single partition
+    value. Delta targets get schema merging.
     """
-    out = df.repartition(partitions) if partitions else gathered(df, partition_by)
+    out = df.repartition(partitions) if partitions else gathered(df, partition_by if gather else ())
     writer = out.write.format(fmt).mode("overwrite")
     if fmt == "delta":
         writer = writer.option("mergeSchema", "true")

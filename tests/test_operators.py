@@ -189,6 +189,13 @@ def test_snapshots_keep_three_months_on_disk(spark, tmp_path):
     assert sorted(r[0] for r in held.collect()) == [D(2025, 10, 31)] * 2 + [D(2025, 12, 31)]
 
 
+def test_every_task_writes_its_rows_of_a_snapshot(spark, tmp_path):
+    """The rows of a month aren't brought together first, which would leave the writing to few tasks."""
+    rows = spark.range(0, 400, 1, 4).select("id", F.lit(D(2025, 11, 30)).alias("DATE_FROM"))
+    held = refresh.load_snapshot(spark, rows, str(tmp_path / "snapshots"), D(2025, 11, 30))
+    assert held.count() == 400 and len(list(tmp_path.rglob("*.parquet"))) == 4
+
+
 def test_token_mask_is_opaque_and_consistent(spark):
     # Made-up identifiers for the test.
     df = spark.createDataFrame([("WVW123",), ("WVW123",), (None,), ("7",), ("gh",)], "vin STRING")
