@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding, with the merges done by a recursive DuckDB query in each task.
 
 A task splits its texts into pieces (words with their leading blank, numbers,
-runs of symbols, white space). The pieces it hasn't met before become rows of
+runs of symbols, white space). The pieces its worker hasn't met before become rows of
 adjacent tokens. The query joins these with the table of merges and contracts, in
 each step, the leftmost pair of lowest rank of every piece, until no pair can be
 merged. Decoding joins token ids with the bytes they stand for and puts these
@@ -42,7 +42,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: The same for texts without the characters that Python's ``re`` puts in other classes; twice as fast.
 PLAIN_PATTERN = re.compile(r"""'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+""")
 LONGEST = 64
-#: Pieces whose tokens a Python worker remembers within a task; it starts afresh beyond that.
+#: Pieces whose tokens a Python worker remembers; it starts afresh beyond that.
 REMEMBERED = 300_000
 #: Pieces that one recursive query merges; its memory grows with them.
 AT_ONCE = 4_000
@@ -232,11 +232,21 @@ def _vocabulary(spark: SparkSession, path: str):
     return spark.sparkContext.broadcast(read_ranks(path))
 
 
+_KEPT: list[Encoder] = []
+
+
+def _worker_encoder(ranks: Ranks) -> Encoder:
+    """The encoder for ``ranks`` that this Python worker keeps from task to task, with the pieces it has met."""
+    if not _KEPT or _KEPT[0].ranks != ranks:
+        _KEPT[:] = [Encoder(ranks)]
+    return _KEPT[0]
+
+
 def _encoded(batches: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[pa.RecordBatch]:
-    with closing(Encoder(ranks)) as encoder:
-        for part in slices(batches, most=_SLICE):
-            ids = [x.astype("<u4").tobytes() for x in encoder.encode(part.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], [*part.schema.names, "ids"])
+    encoder = _worker_encoder(ranks)
+    for part in slices(batches, most=_SLICE):
+        ids = [x.astype("<u4").tobytes() for x in encoder.encode(part.column("text").to_pylist())]
+        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], [*part.schema.names, "ids"])
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], ranks: Ranks, name: str = "decoded") -> Iterator[pa.RecordBatch]:

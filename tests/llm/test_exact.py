@@ -9,6 +9,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -128,6 +129,15 @@ def test_token_round_trip(spark, texts):
         assert bytes(row["decoded"]) == (row["text"] or "").encode()
 
 
+def test_next_task_knows_the_pieces_of_the_last(monkeypatch):
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"ab": 256}
+    batch = pa.RecordBatch.from_pydict({"text": ["abab abba", None]})
+    first = [part.to_pydict() for part in tokens._encoded(iter([batch]), ranks)]
+    monkeypatch.setattr(tokens.Encoder, "learn", lambda self, pieces: pytest.fail(f"merged again: {pieces}"))
+    assert [part.to_pydict() for part in tokens._encoded(iter([batch]), dict(ranks))] == first
+    assert first[0]["ids"] == [np.array([256, 256, 32, 256, 98, 97], "<u4").tobytes(), b""]
+
+
 def test_very_long_texts_keep_their_tokens(spark):
     """A text of 30 MB is worked through in parts."""
     path = tokens.default_rank_file()
