@@ -36,7 +36,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from fleetmart.llm.text import documents, slices
-from fleetmart.llm.word_memory import WordMemory
+from fleetmart.llm.word_memory import WordMemory, letters_of_bytes
 from fleetmart.session import shared_dir
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -46,13 +46,6 @@ BLOCK_BYTES = 1 << 21
 _BASE = 1 << 32
 
 
-def letters_of_bytes() -> dict[str, int]:
-    """How byte-level vocabularies write bytes: printable ones as themselves, the others as letters from 256 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [byte for byte in range(256) if byte not in plain]
-    return {chr(byte): byte for byte in plain} | {chr(256 + place): byte for place, byte in enumerate(others)}
-
-
 def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """The places in two rising lists of token ends that hold the same end; the last of both do."""
     found, todo = [(len(a) - 1, len(b) - 1)], [(0, len(a) - 1, 0, len(b) - 1)]
@@ -126,14 +119,14 @@ class Aligner:
             notes.append(groups)
         return values, notes
 
-    def block(self, texts: list[str | None]) -> tuple[list[tuple[int, int, int, str, int, int]], list[np.ndarray]]:
+    def block(self, texts: pa.Array) -> tuple[list[tuple[int, int, int, str, int, int]], list[np.ndarray]]:
         """For each text its numbers of tokens and groups, the groups, and from where to where its words go; and the table of words.
 
         The table has the number of each word in the order of the texts, and for each distinct word how often it occurs,
         how many links it has, and the links.
         """
         totals, whole, lengths = np.zeros((len(texts), 3), np.int64), np.ones(len(texts), bool), np.zeros(len(texts), np.int64)
-        groups: list[list[str]] = [[] for _ in texts]
+        groups: list[list[str]] = [[] for _ in range(len(texts))]
         numbers, sizes, links, size, memory = [], [], [], 0, self.memory
         for owners, begins, places in memory.read(texts, BLOCK_BYTES):
             distinct, own = np.unique(places, return_inverse=True)
@@ -186,7 +179,7 @@ def align_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, first = _aligner(*shared.value), TaskContext.get().partitionId() << 32
         for block, part in enumerate(slices(batches, most=BLOCK_BYTES), first):
-            rows, table = aligner.block(part.column("text").to_pylist())
+            rows, table = aligner.block(part.column("text"))
             columns = [part.column("doc_id").to_pylist(), *zip(*rows), [block] * len(rows),
                        *([zstandard.compress(values.tobytes()), *[None] * (len(rows) - 1)] for values in table)]
             yield pa.RecordBatch.from_pydict(dict(zip(_ALIGNED.names, columns)), _ALIGNED)

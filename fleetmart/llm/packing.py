@@ -16,8 +16,9 @@ from __future__ import annotations
 import os
 import re
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetmart.llm.text import documents, slices
-from fleetmart.llm.word_memory import WordMemory
+from fleetmart.llm.word_memory import WordMemory, letters_of_bytes, spaces_and_stops
 from fleetmart.session import shared_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -35,8 +36,12 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Pieces of one length that are numbered, or slots that are written out, in one go.
 _BLOCK = 2_000
-#: How the vocabulary splits words of printable ASCII characters, in lower case.
-_PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+#: Words of printable ASCII characters and of Latin and Cyrillic letters that need no Unicode rule but lower case.
+_PLAIN_WORD = re.compile(r"[!-~À-\u012f\u0131-\u024f\u0400-\u045f]*")
+#: How the vocabulary splits them, in lower case.
+_PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|[0-9]|(?:[^\s\w]|_)+")
+#: Text that is encoded at once; the more there is, the more words repeat.
+_SLICE = 1 << 22
 _KNOWN_PIECES = 300_000
 
 
@@ -52,25 +57,28 @@ def _word_ids(model: str) -> WordMemory:
     tokenizer = Tokenizer.from_str(model)
 
     model, known = tokenizer.model, {}
+    letters = {byte: letter for letter, byte in letters_of_bytes().items()}
 
-    def plain_ids(word: str) -> list[int]:
-        ids = []
-        for piece in _PLAIN_PIECES.findall(word.lower()):
-            if piece not in known:
-                known[piece] = [token.id for token in model.tokenize(piece)]
-            ids += known[piece]
-        return ids
+    def piece_ids(piece: str) -> tuple[int, ...]:
+        if piece not in known:
+            written = piece if piece.isascii() else piece.encode().decode("latin-1").translate(letters)
+            known[piece] = tuple([token.id for token in model.tokenize(written)])
+        return known[piece]
 
-    def work(words: list[str]) -> tuple[list[list[int]], list[str]]:
+    def plain_ids(word: str) -> tuple[int, ...]:
+        word = word.lower()
+        return piece_ids(word) if word.isalpha() else tuple(chain.from_iterable(map(piece_ids, _PLAIN_PIECES.findall(word))))
+
+    def work(words: list[str]) -> tuple[list[Sequence[int]], list[str]]:
         if len(known) > _KNOWN_PIECES:
             known.clear()
-        # Plain words need none of the tokenizer's Unicode rules. "<|" may begin a special token.
-        plain = [word.isascii() and word.isprintable() and "<|" not in word for word in words]
+        # "<|" may begin a special token.
+        plain = [_PLAIN_WORD.fullmatch(word) is not None and "<|" not in word for word in words]
         others = iter(tokenizer.encode_batch_fast([w for w, is_plain in zip(words, plain) if not is_plain], add_special_tokens=False))
         return [plain_ids(word) if is_plain else next(others).ids for word, is_plain in zip(words, plain)], []
 
-    # This vocabulary has no white space, so every space may part words.
-    return WordMemory(work, np.dtype("<u4"), lambda text: text.split(" "))
+    # This vocabulary has no white space, so all of it may part words, and stops are no part of a word.
+    return WordMemory(work, np.dtype("<u4"), spaces_and_stops)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, most: int = SEQUENCE_TOKENS,
@@ -85,9 +93,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, most: int =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory, end = _word_ids(shared.value), np.array([end_id], "<u4")
-        for part in slices(batches):
+        for part in slices(batches, most=_SLICE):
             tokens: list[list[np.ndarray]] = [[] for _ in range(part.num_rows)]
-            for owners, begins, places in memory.read(part.column("text").to_pylist()):
+            for owners, begins, places in memory.read(part.column("text")):
                 cuts = np.concatenate([[0], np.cumsum(memory.sizes[places])])[begins].tolist()
                 ids = memory.joined(places)
                 for owner, a, b in zip(owners.tolist(), cuts, cuts[1:]):

@@ -10,11 +10,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from fleetmart.llm import alignment, filter_audit, packing
+from fleetmart.llm import alignment, filter_audit, packing, word_memory
 from tests.conftest import data_dir
 
 #: With columns whose names the operators use themselves, too.
@@ -174,3 +175,22 @@ def test_jobs_cover_every_document(spark, job):
         assert {r[0] for r in found.select("doc_id").collect()} == ids
     else:
         assert found.where("step = 1 AND filter_order = 'ABCDE'").selectExpr("sum(kept + removed)").first()[0] == len(ids)
+
+
+def test_words_are_parted_at_single_spaces_only(texts):
+    """The distinct words and their numbers give every text back, whatever white space it has."""
+    texts = [*texts[:70], "a\u3000 b c\xa0 d e \u2003f \x85 g é h", " ", "x "]
+    counts, numbers, words = word_memory.distinct_words(pa.array(texts), word_memory.single_spaces)
+    found = iter([words[i] for i in numbers])
+    assert len(set(words)) == len(words)
+    assert [list(itertools.islice(found, n)) for n in counts] == [re.split(r"(?<=\S) (?=\S)", text) if text else [] for text in texts]
+
+
+def test_packing_encodes_a_word_once(monkeypatch):
+    """Line ends and stops don't make new words of known ones."""
+    with open(packing.default_tokenizer_file(), encoding="utf-8") as file:
+        memory = packing._word_ids.__wrapped__(file.read())
+    given, work = [], memory.work
+    monkeypatch.setattr(memory, "work", lambda words: given.extend(words) or work(words))
+    list(memory.read(pa.array(["end. end\nend, end", "end"])))
+    assert sorted(given) == [",", ".", "end"]
