@@ -108,7 +108,7 @@ class Aligner:
     def work(self, words: list[str]) -> tuple[list[list[int]], list[str]]:
         """For each word: its numbers of tokens and groups, then its links. A word that isn't given back has none."""
         values, notes = [], []
-        firsts = self.first.encode_batch([" " + word for word in words], add_special_tokens=False)
+        firsts = self.first.encode_batch_fast([" " + word for word in words], add_special_tokens=False)
         for word, one, b in zip(words, firsts, self.second.encode(words, num_threads=1)):
             a, whole = one.ids, (" " + word).encode()
             a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
