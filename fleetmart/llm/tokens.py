@@ -42,11 +42,14 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: The same for texts without the characters that Python's ``re`` puts in other classes; twice as fast.
 PLAIN_PATTERN = re.compile(r"""'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+""")
 LONGEST = 64
-#: Pieces whose tokens a Python worker remembers; it starts afresh beyond that.
+#: Pieces whose tokens a Python worker remembers; beyond that it forgets those met only once.
 REMEMBERED = 300_000
-#: Pieces that one recursive query merges; its memory grows with them.
-AT_ONCE = 4_000
-_SLICE = 1 << 18
+#: Rows of adjacent tokens, over all steps, that one recursive query may make; its memory grows with them.
+MOST_ROWS = 1_000_000
+#: Text that is encoded at once. Each query has a fixed cost, so few large ones are cheaper.
+_SLICE = 1 << 21
+#: Bytes of token ids that are decoded at once.
+_DECODED_SLICE = 1 << 19
 #: Characters or tokens from which a text is worked through in parts; shorter than any slice of several texts.
 LONG_TEXT = 1 << 18
 #: One thread, since Spark runs a task on each core, and freed memory goes back at once: the worker shares it with others.
@@ -143,6 +146,18 @@ class Encoder:
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.begins, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.times = np.zeros(0, np.int64)
+
+    def tidy(self) -> None:
+        """Make room by keeping only the pieces met more than once, or none if these are too many."""
+        kept = np.flatnonzero(self.times > 1)
+        pieces, ids, begins, sizes = list(self.known), self.ids, self.begins[kept], self.sizes[kept]
+        self.forget()
+        if 0 < len(kept) <= REMEMBERED // 2:
+            self.known = {pieces[i]: place for place, i in enumerate(kept.tolist())}
+            ends = np.cumsum(sizes)
+            self.ids = ids[np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1])]
+            self.begins, self.sizes, self.times = ends - sizes, sizes, np.ones(len(kept), np.int64)
 
     def contract(self, pieces: list[bytes]) -> list[np.ndarray]:
         """Tokens of pieces that have between two and ``LONGEST`` bytes and are no token themselves."""
@@ -171,13 +186,18 @@ class Encoder:
                 done[piece] = self.long.encode_ordinary(piece)
             else:
                 rest.append(piece)
-        for start in range(0, len(rest), AT_ONCE):
-            part = rest[start:start + AT_ONCE]
-            done.update(zip(part, self.contract([p.encode() for p in part])))
+        data = [piece.encode() for piece in rest]
+        # A piece loses a row in each step, so it makes half as many rows as the square of its size.
+        query = np.cumsum([len(p) ** 2 // 2 for p in data], dtype=np.int64) // MOST_ROWS
+        cuts = [0, *(np.flatnonzero(np.diff(query)) + 1).tolist(), len(rest)]
+        for start, end in zip(cuts, cuts[1:]):
+            if start < end:
+                done.update(zip(rest[start:end], self.contract(data[start:end])))
         sizes = np.array([len(ids) for ids in done.values()], np.int64)
         self.known.update(zip(done, range(len(self.sizes), len(self.sizes) + len(done))))
         self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
+        self.times = np.concatenate([self.times, np.zeros(len(sizes), np.int64)])
         self.ids = np.concatenate([self.ids, np.concatenate(list(done.values())).astype(np.uint32)])
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -191,11 +211,12 @@ class Encoder:
         """The same for texts that are worked through at once."""
         pieces = [split_pieces(text) for text in texts]
         if len(self.known) > REMEMBERED:
-            self.forget()
+            self.tidy()
         if new := set(chain.from_iterable(pieces)).difference(self.known):
             self.learn(new)
         counts = np.array([len(p) for p in pieces], np.int64)
         at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), np.int64, counts.sum())
+        self.times += np.bincount(at, minlength=len(self.times))
         sizes = self.sizes[at]
         ends = np.cumsum(sizes)
         ids = self.ids[np.repeat(self.begins[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
@@ -251,7 +272,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[pa.Rec
 
 def _decoded(batches: Iterator[pa.RecordBatch], ranks: Ranks, name: str = "decoded") -> Iterator[pa.RecordBatch]:
     with closing(Decoder(ranks)) as decoder:
-        for part in slices(batches, "ids", most=2 * _SLICE):
+        for part in slices(batches, "ids", most=_DECODED_SLICE):
             data = decoder.decode([np.frombuffer(x or b"", "<u4") for x in part.column("ids").to_pylist()])
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(data, pa.binary())], [*part.schema.names, name])
 

@@ -15,7 +15,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from fleetmart.llm import alignment, filter_audit, packing, word_memory
+from fleetmart.llm import alignment, filter_audit, packing, tokens, word_memory
 from tests.conftest import data_dir
 
 #: With columns whose names the operators use themselves, too.
@@ -194,3 +194,27 @@ def test_packing_encodes_a_word_once(monkeypatch):
     monkeypatch.setattr(memory, "work", lambda words: given.extend(words) or work(words))
     list(memory.read(pa.array(["end. end\nend, end", "end"])))
     assert sorted(given) == [",", ".", "end"]
+
+
+def test_merges_need_few_queries(monkeypatch):
+    """Short pieces share a query, and many long ones don't."""
+    encoder, sizes = tokens.Encoder(tokens.read_ranks(tokens.default_rank_file())), []
+    contract = encoder.contract
+    monkeypatch.setattr(encoder, "contract", lambda pieces: sizes.append(len(pieces)) or contract(pieces))
+    encoder.learn({f"#{n:05}" for n in range(9_000)})
+    assert sum(sizes) == 9_000 and len(sizes) == 1
+    encoder.learn({f"#{n:05}" * 10 for n in range(1_500)})
+    assert sum(sizes) == 10_500 and len(sizes) > 2
+    encoder.close()
+
+
+def test_repeated_pieces_are_kept(monkeypatch):
+    """A worker that has met too many pieces forgets only those that came once."""
+    monkeypatch.setattr(tokens, "REMEMBERED", 6)
+    encoder = tokens.Encoder(tokens.read_ranks(tokens.default_rank_file()))
+    first = encoder.encode(["qzxv qzxv qzxv jkwq bbvx zzqj wwqk vvxz qqqz"])[0].tolist()
+    learned, learn = [], encoder.learn
+    monkeypatch.setattr(encoder, "learn", lambda pieces: learned.extend(pieces) or learn(pieces))
+    assert encoder.encode(["qzxv qzxv qzxv jkwq bbvx zzqj wwqk vvxz qqqz"])[0].tolist() == first
+    assert " qzxv" not in learned and " jkwq" in learned
+    encoder.close()
