@@ -165,9 +165,10 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Places of documents that match one of ``items``: ``doc_id``, ``hash``, ``other``, ``start`` and number of ``equal`` words.
 
     ``items`` are the runs of a benchmark. A run that many items share is compared once; ``hash`` and ``other`` tell which it is.
+    Runs are found and compared in tasks of their own, so no task holds two Python workers at once.
     """
     sizes = sorted(row["size"] for row in items.where(F.col("size") < SPAN).select("size").distinct().collect())
-    hits = runs(docs, "doc_id", 0, hash_filter(items), sizes).drop("size")
+    hits = runs(docs, "doc_id", 0, hash_filter(items), sizes).drop("size").repartition("doc_id")
     pairs = hits.join(items.select("hash", "size", F.col("around").alias("other")).distinct(), "hash")
     return pairs.select("doc_id", "hash", "start", "size", "around", "other").mapInArrow(
         _compare, "doc_id long, hash long, other binary, start long, equal long")

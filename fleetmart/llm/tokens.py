@@ -19,6 +19,7 @@ import os
 import re
 import sys
 import unicodedata
+import weakref
 from collections.abc import Iterator
 from contextlib import closing
 from functools import lru_cache
@@ -248,18 +249,27 @@ class Decoder:
         return out
 
 
+class SharedRanks(dict):
+    """Ranks that Spark gives to a Python worker, and takes back once the worker has a task that doesn't use them."""
+
+
 def _vocabulary(spark: SparkSession, path: str):
     """The vocabulary, for all tasks; its size is that of the file."""
-    return spark.sparkContext.broadcast(read_ranks(path))
+    return spark.sparkContext.broadcast(SharedRanks(read_ranks(path)))
 
 
 _KEPT: list[Encoder] = []
 
 
 def _worker_encoder(ranks: Ranks) -> Encoder:
-    """The encoder for ``ranks`` that this Python worker keeps from task to task, with the pieces it has met."""
+    """The encoder for ``ranks`` that this Python worker keeps from task to task, with the pieces it has met.
+
+    It goes with the ranks that Spark takes back, so a worker has its memory free for other work.
+    """
     if not _KEPT or _KEPT[0].ranks != ranks:
-        _KEPT[:] = [Encoder(ranks)]
+        _KEPT[:] = [Encoder(dict(ranks))]
+        if isinstance(ranks, SharedRanks):
+            weakref.finalize(ranks, _KEPT.clear)
     return _KEPT[0]
 
 

@@ -138,6 +138,16 @@ def test_next_task_knows_the_pieces_of_the_last(monkeypatch):
     assert first[0]["ids"] == [np.array([256, 256, 32, 256, 98, 97], "<u4").tobytes(), b""]
 
 
+def test_workers_forget_their_encoder_with_other_work(spark):
+    """The memory of known pieces is free once a Python worker turns to another task."""
+    def kept(batches):
+        yield pa.RecordBatch.from_pydict({"n": [len(tokens._KEPT) + 0 * sum(batch.num_rows for batch in batches)]})
+
+    assert tokens.encode(spark.range(64, numPartitions=16).selectExpr("id AS doc_id", "concat('abba ', id) AS text")).count() == 64
+    found = spark.range(64, numPartitions=32).mapInArrow(kept, "n long").collect()
+    assert [row["n"] for row in found] == [0] * 32
+
+
 def test_very_long_texts_keep_their_tokens(spark):
     """A text of 30 MB is worked through in parts."""
     path = tokens.default_rank_file()

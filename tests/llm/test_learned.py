@@ -125,6 +125,13 @@ def test_leaks_with_changed_words(spark):
     assert decontamination.find_leaks(docs, items.where("false")).collect() == []
 
 
+def test_runs_are_found_and_compared_in_different_tasks(spark):
+    texts = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    items = decontamination.runs(texts.withColumnRenamed("doc_id", "item_id"), "item_id", 1)
+    plan = decontamination.find_passages(texts, F.broadcast(items))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(doc_id" in plan.split("MapInArrow")[1]
+
+
 def test_any_two_changed_words_leave_a_mask_whole():
     words = [f"w{i}" for i in range(13)]
     _, known = decontamination.masked_runs(Words(pa.array([" ".join(words)])))
