published_fleet_table: search the fleet reports once per refresh

Symptom: on 0.05 GB of tables the query reads 8,657,776 rows to publish 174,221.
Evidence: each of four refreshes scans the reports in full three times: for the newest periods, for the rows to load and for checking their rules. The first masked copy is overwritten unread.
Fix: look up the newest periods once for all refreshes, check rules on the rows as stored (only the refreshed subsidiaries' partitions), let the scan for new rows skip files and row groups of older periods, and write the first masked copy only if no refresh follows.
Effect: at 1 GB of input CPU 994 -> 1009 s, shuffle 1.20 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.23 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 3544 -> 3296 s, shuffle 7.24 -> 7.22 GB, spill 1.03 -> 1.03 GB, read 26.10 -> 13.21 GB, longest task 35 -> 39 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 970 -> 873 s, shuffle 1.20 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.23 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -87,10 +87,14 @@ def newest_periods(t) -> DataFrame:
     return auto.join(manual, "__sub", "full").where(F.col("__sub").isNotNull())
 
 
-def freshness_by_subsidiary(t, as_of: dt.date) -> DataFrame:
-    """Every subsidiary with its newest period, the feed that reaches it and its freshness."""
+def freshness_by_subsidiary(t, as_of: dt.date, periods: DataFrame | None = None) -> DataFrame:
+    """Every subsidiary with its newest period, the feed that reaches it and its freshness.
+
+    ``periods`` is the result of :func:`newest_periods`, if it is there already.
+    """
     expected = previous_month_end(as_of)
-    subs = t.subsidiaries.join(newest_periods(t), F.col("subsidiaryCode") == F.col("__sub"), "left")
+    periods = newest_periods(t) if periods is None else periods
+    subs = t.subsidiaries.join(periods, F.col("subsidiaryCode") == F.col("__sub"), "left")
     newest = F.greatest("__auto", "__manual")
     return subs.select(
         "*", newest.alias("newest_period"),
@@ -107,9 +111,9 @@ def source_freshness(spark: SparkSession, source_dir: str, as_of: dt.date = AS_O
                                                     "freshness")
 
 
-def refresh_status(t, as_of: dt.date) -> DataFrame:
+def refresh_status(t, as_of: dt.date, periods: DataFrame | None = None) -> DataFrame:
     """Per subsidiary: wave, working day, period, status (refreshed/skipped/failed), reason, rows."""
-    fresh = freshness_by_subsidiary(t, as_of)
+    fresh = freshness_by_subsidiary(t, as_of, periods)
     day = calendar.working_day_on(fresh, t.holidays, as_of)
     due = F.coalesce(F.col("working_day") == F.col("REFRESH_WAVE"), F.lit(False))
     status = (F.when(~due, "skipped").when(F.col("freshness") == "fresh", "refreshed")
@@ -146,9 +150,17 @@ def refreshed_rows(t, status: DataFrame) -> DataFrame:
             .unionByName(conform_columns(manual, t.fleet_auto.schema).withColumn("SOURCE_TABLE", F.lit("FLEET_CSV"))))
 
 
+def stored_refreshed_rows(current: DataFrame, status: DataFrame) -> DataFrame:
+    """The rows of refreshed subsidiaries in the current fleet table, read from their partitions alone."""
+    ok = status.where(F.col("status") == "refreshed").select(F.col("subsidiaryCode").alias("__sub"))
+    # Partition folders hold an empty code as NULL.
+    return (current.withColumn("CD_COMPANY", F.coalesce("CD_COMPANY", F.lit("")))
+            .join(ok, F.col("CD_COMPANY") == F.col("__sub"), "left_semi"))
+
+
 def monthly_refresh(spark: SparkSession, t, as_of: dt.date, current_table: str,
                     snapshot_table: str, publish_table: str, status_path: str,
-                    jdbc_url: str | None = None, policy=None) -> DataFrame:
+                    jdbc_url: str | None = None, policy=None, periods: DataFrame | None = None) -> DataFrame:
     """Run the refresh on ``as_of`` and return the per-subsidiary status.
 
     1. Rows of refreshed subsidiaries replace their partitions of
@@ -164,15 +176,18 @@ def monthly_refresh(spark: SparkSession, t, as_of: dt.date, current_table: str,
     Rerunning on the same day rewrites the same partitions with the same rows.
     The status (one row per subsidiary) is computed once and written next to
     the JSON document, one folder per refresh day; every later step reads it
-    from there.
+    from there. The rules are checked on the rows as stored in ``current_table``,
+    so the reports are not searched for them again. Who refreshes several days
+    from the same reports can pass their :func:`newest_periods` as ``periods``.
     """
     status_table = f"{status_path}_by_day/as_of={as_of.isoformat()}"
-    sinks.overwrite_table(refresh_status(t, as_of), status_table)
+    sinks.overwrite_table(refresh_status(t, as_of, periods), status_table)
     status = spark.read.parquet(status_table)
-    rows = refreshed_rows(t, status)
+    expected = previous_month_end(as_of)
+    # No older period is refreshed; saying so lets the scans of the reports skip older files and row groups.
+    rows = refreshed_rows(t, status.where(F.col("period") >= F.lit(expected)))
     sinks.refresh_partitions(rows, current_table, ["CD_COMPANY"])
 
-    expected = previous_month_end(as_of)
     current = spark.read.schema(rows.schema).parquet(current_table).select(*rows.columns)
     incoming = current.where(F.col("DATE_FROM") == F.lit(expected))
     load_snapshot(spark, incoming, snapshot_table, expected)
@@ -182,7 +197,8 @@ def monthly_refresh(spark: SparkSession, t, as_of: dt.date, current_table: str,
         sinks.publish_jdbc(current, jdbc_url, "fleet_current", policy)
     else:
         sinks.overwrite_table(masking.mask_columns(current, policy), publish_table)
-    violations = validate_rows(rows, FLEET_RULES, "CD_COMPANY", unique_key=["CD_COMPANY", "CD_CONTRACT"])
+    violations = validate_rows(stored_refreshed_rows(current, status), FLEET_RULES, "CD_COMPANY",
+                               unique_key=["CD_COMPANY", "CD_CONTRACT"])
     sinks.overwrite_table(violations, f"{status_path}_violations/as_of={as_of.isoformat()}")
 
     doc = status.select(F.to_json(F.struct("subsidiaryCode", "wave", "working_day",
@@ -231,11 +247,15 @@ def published_fleet_table(spark: SparkSession, source_dir: str, month: dt.date =
     start = t.subsidiaries.select("subsidiaryCode", F.lit("refreshed").alias("status"), F.lit(before).alias("period"))
     current, published = f"{base}/fleet_current", f"{base}/fleet_current_masked"
     sinks.overwrite_table(refreshed_rows(t, start), current, partition_by=["CD_COMPANY"])
-    sinks.overwrite_table(masking.mask_columns(spark.read.parquet(current), masking.default_policy()), published)
     waves = refresh_dates(t, month).where(F.col("refresh_date").isNotNull()).select("refresh_date").distinct()
-    for day in sorted(row[0] for row in waves.collect()):  # days of one month
+    days = sorted(row[0] for row in waves.collect())  # days of one month
+    if not days:  # else each refresh publishes the table
+        sinks.overwrite_table(masking.mask_columns(spark.read.parquet(current), masking.default_policy()), published)
+    sinks.overwrite_table(newest_periods(t), f"{base}/newest_periods")
+    periods = spark.read.parquet(f"{base}/newest_periods")
+    for day in days:
         monthly_refresh(spark, t, day, current_table=current, snapshot_table=f"{base}/fleet_snapshots",
-                        publish_table=published, status_path=f"{base}/status_json")
+                        publish_table=published, status_path=f"{base}/status_json", periods=periods)
     return spark.read.parquet(published).select(
         "SOURCE_TABLE", "CD_COMPANY", "CD_CONTRACT", "KEY_CONTRACT", F.col("DATE_FROM").alias("SNAPSHOT_PERIOD"),
         "FUNDED_FLEET", "ACCOUNT_NAME", "CD_PLATE")

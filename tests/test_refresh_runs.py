@@ -6,10 +6,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetmart.operators.quality import validate_rows
+from fleetmart.operators.schema import conform_columns
 from fleetmart.plans import refresh
 from fleetmart.plans.common import inputs
 from fleetmart.plans.reference import reference_sql
@@ -85,6 +88,47 @@ def test_rerun_changes_nothing_and_the_next_day_adds_its_wave(spark):
     assert {sub for sub, (status, _) in runs[3].items() if status == "refreshed"} >= loaded[3] - loaded[1]
 
 
+def test_rules_are_checked_on_the_stored_rows(spark, monkeypatch):
+    """Violations are those of the refreshed rows, also for an empty code, repeated rows and missing contracts."""
+    t = inputs(spark, data_dir("sf0.001"))
+    day, period = dt.date(2025, 12, 2), dt.date(2025, 11, 30)
+    rows = [("", "1", period), ("", "1", period), ("A", None, period), ("A", "2", period), ("A", "2", dt.date(2025, 10, 31)),
+            ("B", "3", period), (None, "4", period)]
+    fleet = conform_columns(spark.createDataFrame(rows, "CD_COMPANY string, CD_CONTRACT string, DATE_FROM date"), t.fleet_auto.schema)
+    subsidiaries = spark.createDataFrame([("", 2), ("A", 2), ("B", 9), ("C", 2)], "subsidiaryCode string, REFRESH_WAVE int").withColumn(
+        "ISO_COUNTRY_CODE", F.lit("XX"))
+    made_up = SimpleNamespace(fleet_auto=fleet, fleet_manual=t.fleet_manual.limit(0), subsidiaries=subsidiaries, holidays=t.holidays)
+    checked = []
+    monkeypatch.setattr(refresh, "validate_rows", lambda rows, *a, **b: checked.append(rows) or validate_rows(rows, *a, **b))
+    p = paths(tempfile.mkdtemp(prefix="refresh-"))
+    status = refresh.monthly_refresh(spark, made_up, day, **p)
+    expected = validate_rows(refresh.refreshed_rows(made_up, status), refresh.FLEET_RULES, "CD_COMPANY", unique_key=["CD_COMPANY", "CD_CONTRACT"])
+    found = spark.read.parquet(f"{p['status_path']}_violations/as_of={day}").select(*expected.columns)
+    assert normalized(found.collect()) == normalized(expected.collect())
+    assert {(r.CD_COMPANY, r.rows) for r in found.collect()} == {("", 2), ("A", 2)}
+    assert any(f"{p['current_table']}/" in file for file in checked[0].inputFiles())
+
+
+def test_newest_reports_are_looked_up_once_for_all_waves(spark, monkeypatch):
+    calls = []
+    newest_periods = refresh.newest_periods
+    monkeypatch.setattr(refresh, "newest_periods", lambda t: calls.append(t) or newest_periods(t))
+    refresh.published_fleet_table(spark, data_dir("sf0.001"))
+    assert len(calls) == 1
+
+
+def test_fleet_is_published_in_a_month_without_waves(spark):
+    """Without any wave the table holds the rows that it started with."""
+    folder = tempfile.mkdtemp(prefix="no-waves-")
+    t = inputs(spark, data_dir("sf0.001"))
+    for name in refresh.PUBLISHED_INPUTS:
+        table = getattr(t, name)
+        (table.withColumn("ISO_COUNTRY_CODE", F.lit(None).cast("string")) if name == "subsidiaries" else table).write.parquet(f"{folder}/{name}.parquet")
+    found = refresh.published_fleet_table(spark, folder)
+    assert {r[0] for r in found.select("SNAPSHOT_PERIOD").distinct().collect()} == {dt.date(2025, 10, 31)}
+    assert {r[0] for r in found.select("ACCOUNT_NAME").distinct().collect()} == {"MASKED"}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_published_fleet_after_all_waves(spark, folder):
     """Several waves, with 1 December a holiday in some countries; a second run publishes the same rows."""
