column_dependencies: carry row hashes, not whole rows, to find exceptions

Symptom: on 0.05 GB of tables the query writes 398 MB of shuffle data.
Evidence: 148 MB of it are whole rows, shuffled once for each dependency with exceptions; only 1,377 rows break one.
Fix: match pairs of values with a hash of each row beside them, then look up the breaking rows by it. Their number is known by then, so up to 50,000 are broadcast; more are joined by a shuffle of the whole rows, once for all dependencies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 728 -> 652 s, shuffle 3.23 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 420 -> 386 MB; at 6 GB of input CPU 3013 -> 2229 s, shuffle 21.04 -> 13.00 GB, spill 1.08 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 1410 -> 671 MB; with hot keys, at 1 GB of input CPU 728 -> 577 s, shuffle 3.24 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 420 -> 386 MB.

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 MOST_EXCEPTIONS = 5
 #: One in so many determinant values is looked at first.
 FIRST_LOOK = 8
+#: Tables of more rows are not broadcast.
+MOST_BROADCAST = 50_000
 PAIR = ["determinant", "dependent"]
 
 
@@ -77,6 +79,22 @@ def _after_first_look(rows: DataFrame, pairs: dict[tuple[int, int], int]) -> lis
     return [pair for pair in pairs if pair not in ruled_out]
 
 
+def _breaking_rows(rows: DataFrame, pairs: list[tuple[int, int]], broken: DataFrame, exceptions: int) -> DataFrame:
+    """The ``exceptions`` of ``pairs`` with their whole rows; ``broken`` has the determinant values that they hold.
+
+    Only a hash of each row is carried along for every pair. Then the few whole rows are looked up by it.
+    """
+    small = F.broadcast if exceptions <= MOST_BROADCAST else lambda table: table  # neither table has more rows than that
+    row_hash = F.xxhash64(_values(rows)).alias("row_hash")
+    found = (_side_by_side(rows, pairs, row_hash).join(small(broken), [*PAIR, "value"])
+             .where("other <> expected").distinct())  # repeated rows share a hash
+    whole = F.struct(*(F.col(f"`{name}`") for name in rows.columns)).alias("row")
+    values = F.array(*(F.col("row").getField(name).cast("string") for name in rows.columns))
+    # Other rows may have the same hash by chance.
+    return (rows.select(row_hash, whole).join(small(found), "row_hash")
+            .where((values[F.col("determinant")] == F.col("value")) & (values[F.col("dependent")] == F.col("other"))))
+
+
 def find_dependencies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The dependencies between the columns of ``rows``, and the rows that break them.
 
@@ -104,11 +122,9 @@ def find_dependencies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
              .join(commonest, PAIR).withColumn("varied", F.col("rows") - F.col("commonest")).drop("commonest")
              .where(f"rows >= 2 * determinant_values AND varied > 0 AND 100 * exceptions <= {MOST_EXCEPTIONS} * varied")).checkpoint()
 
-    reported = [(a, b) for a, b in found.where("exceptions > 0").select(*PAIR).collect()] or [(0, 0)]
+    exceptions = {(a, b): n for a, b, n in found.where("exceptions > 0").select(*PAIR, "exceptions").collect()}
     broken = by_value.where("rows > most").join(found.select(*PAIR), PAIR, "left_semi").select(*PAIR, "value", "expected")
-    whole = F.struct(*(F.col(f"`{name}`") for name in rows.columns)).alias("row")
-    breaking = (_side_by_side(rows, reported, whole)
-                .join(broken, [*PAIR, "value"]).where("other <> expected"))
+    breaking = _breaking_rows(rows, list(exceptions) or [(0, 0)], broken, sum(exceptions.values()))
 
     def named(df: DataFrame) -> DataFrame:
         return df.withColumns({name: names[F.col(name)] for name in PAIR})

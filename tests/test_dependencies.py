@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from fleetmart.operators import dependencies
 from fleetmart.operators.dependencies import find_dependencies
 from fleetmart.session import shared_dir
 
@@ -50,6 +51,28 @@ def test_matches_brute_force(spark, seed):
         assert r.expected == ("petrol" if r.value < "d" else "diesel")
 
 
+@pytest.mark.parametrize("most_broadcast", [0, 50_000])
+def test_breaking_rows_come_whole_and_as_often_as_they_occur(spark, monkeypatch, most_broadcast):
+    """Also if they are too many to broadcast, if a row breaks two dependencies, and beside NULL and empty values."""
+    shared_dir(spark)
+    monkeypatch.setattr(dependencies, "MOST_BROADCAST", most_broadcast)
+    rows = [(model, fuel, "", None) for model, fuel in (("a", "petrol"), ("b", "diesel")) for _ in range(100)]
+    odd = [("a", "diesel", "x", None), ("a", "diesel", "x", None), (None, "diesel", "", 1)]
+    found, breaking = find_dependencies(spark.createDataFrame(rows + odd, "model string, fuel string, note string, number long"))
+    assert {("model", "fuel"), ("fuel", "model")} <= {(r.determinant, r.dependent) for r in found.collect()}
+    broken = Counter((r.determinant, r.value, r.dependent, r.other, r.expected, tuple(r.row)) for r in breaking.collect())
+    assert broken == {("model", "a", "fuel", "diesel", "petrol", odd[0]): 2, ("fuel", "diesel", "model", "a", "b", odd[0]): 2}
+
+
+def test_whole_rows_are_not_shuffled_for_every_dependency(spark):
+    """Few breaking rows are looked up where the rows are."""
+    shared_dir(spark)
+    rows = spark.range(2000).selectExpr("id % 4 AS model", "if(id = 5, 9, id % 4) AS fuel", "string(id) AS number")
+    _, breaking = find_dependencies(rows)
+    plan = breaking._jdf.queryExecution().optimizedPlan().toString()
+    assert breaking.count() > 0 and plan.count("strategy=broadcast") == 2
+
+
 def test_empty_table(spark):
     shared_dir(spark)
     found, breaking = find_dependencies(spark.createDataFrame([], "a string, b long"))
