column_dependencies: drop unrelated columns after half of the first look

Symptom: on 0.05 GB of tables the query writes 251 MB of shuffle data.
Evidence: 106 MB of it come from the first look, which counts an eighth of the determinant values for 1,326 pairs of columns; most of these have too many exceptions long before the end.
Fix: count half of that share for all pairs and the other half only for pairs that are left. The share is picked before the dependents are listed. The pairs that remain are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 728 -> 652 s, shuffle 3.23 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 420 -> 386 MB; at 6 GB of input CPU 3013 -> 2229 s, shuffle 21.04 -> 13.00 GB, spill 1.08 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 1410 -> 671 MB; with hot keys, at 1 GB of input CPU 728 -> 577 s, shuffle 3.24 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 420 -> 386 MB.

@@ -10,12 +10,16 @@ counts of single columns first rule out the pairs that cannot qualify:
 * With ``d`` determinant values, at most ``d`` dependent values can be kept, so all
   rows but those of the ``d`` commonest are exceptions.
 
-Then one determinant value in eight is looked at. If these alone have too many
-exceptions, so has the pair. The pairs that are left are counted in full.
+Then one determinant value in eight is looked at: half of them for all pairs, the rest
+only for those that are left. If these alone have too many exceptions, so has the pair.
+The pairs that are still left are counted in full.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,25 +62,36 @@ def possible_pairs(rows: DataFrame) -> dict[tuple[int, int], int]:
     return {(a, b): varied for a, b, varied in able.select(*PAIR, "varied").collect()}
 
 
-def _side_by_side(rows: DataFrame, pairs: list[tuple[int, int]], *keep: Column) -> DataFrame:
-    """Each row once for every pair of columns that it fills, as (determinant, dependent, value, other)."""
-    listed = F.expr("array(" + ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in pairs) + ")")
+def _side_by_side(rows: DataFrame, pairs: Iterable[tuple[int, int]], *keep: Column, where: str = "true") -> DataFrame:
+    """Each row once for every pair of columns that it fills, as (determinant, dependent, value, other).
+
+    ``where`` is a condition on the determinant and its value. It is checked before the dependents are set beside them.
+    """
+    dependents = defaultdict(list)
+    for a, b in pairs:
+        dependents[a].append(b)
+    listed = F.expr("array(" + ", ".join(f"struct({a} AS a, array({', '.join(map(str, b))}) AS b)" for a, b in dependents.items()) + ")")
     return (rows.select(*keep, _values(rows).alias("values")).withColumn("p", F.explode(listed))
-            .withColumns({"determinant": F.col("p.a"), "dependent": F.col("p.b"),
-                          "value": F.col("values")[F.col("p.a")], "other": F.col("values")[F.col("p.b")]}).drop("values", "p")
-            .where("value IS NOT NULL AND other IS NOT NULL"))
+            .withColumns({"determinant": F.col("p.a"), "value": F.col("values")[F.col("p.a")]}).where("value IS NOT NULL").where(where)
+            .withColumn("dependent", F.explode("p.b")).withColumn("other", F.col("values")[F.col("dependent")]).drop("values", "p")
+            .where("other IS NOT NULL"))
 
 
 def _after_first_look(rows: DataFrame, pairs: dict[tuple[int, int], int]) -> list[tuple[int, int]]:
-    """``pairs`` without those that have too many exceptions among a share of the determinant's values."""
-    if not pairs:
-        return []
-    exceptions = (_side_by_side(rows, list(pairs)).where(F.pmod(F.xxhash64("value"), F.lit(FIRST_LOOK)) == 0)
-                  .groupBy(*PAIR, "value", "other").agg(F.count("*").alias("rows"))
-                  .groupBy(*PAIR, "value").agg((F.sum("rows") - F.max("rows")).alias("exceptions"))
-                  .groupBy(*PAIR).agg(F.sum("exceptions").alias("exceptions")))
-    ruled_out = {(a, b) for a, b, n in exceptions.collect() if 100 * n > MOST_EXCEPTIONS * pairs[a, b]}
-    return [pair for pair in pairs if pair not in ruled_out]
+    """``pairs`` without those that have too many exceptions among a share of the determinant's values.
+
+    Most that go do so after half of the share, and the other half is counted without them.
+    """
+    exceptions: Counter[tuple[int, int]] = Counter()
+    for half in (0, FIRST_LOOK):
+        if pairs:
+            found = (_side_by_side(rows, pairs, where=f"pmod(xxhash64(value), {2 * FIRST_LOOK}) = {half}")
+                     .groupBy(*PAIR, "value", "other").agg(F.count("*").alias("rows"))
+                     .groupBy(*PAIR, "value").agg((F.sum("rows") - F.max("rows")).alias("exceptions"))
+                     .groupBy(*PAIR).agg(F.sum("exceptions").alias("exceptions")))
+            exceptions.update({(a, b): n for a, b, n in found.collect()})
+        pairs = {pair: varied for pair, varied in pairs.items() if 100 * exceptions[pair] <= MOST_EXCEPTIONS * varied}
+    return list(pairs)
 
 
 def _breaking_rows(rows: DataFrame, pairs: list[tuple[int, int]], broken: DataFrame, exceptions: int) -> DataFrame:

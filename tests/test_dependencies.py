@@ -73,6 +73,17 @@ def test_whole_rows_are_not_shuffled_for_every_dependency(spark):
     assert breaking.count() > 0 and plan.count("strategy=broadcast") == 2
 
 
+def test_pairs_ruled_out_are_not_looked_at_again(spark, monkeypatch):
+    """Unrelated columns are left aside after half of the first look."""
+    shared_dir(spark)
+    rows = spark.range(8000).selectExpr("id % 400 AS model", "id % 400 % 7 AS fuel", "pmod(hash(id), 11) AS colour", "pmod(hash(-id), 13) AS doors")
+    looks, side_by_side = [], dependencies._side_by_side
+    monkeypatch.setattr(dependencies, "_side_by_side", lambda rows, pairs, *a, **b: looks.append(set(pairs)) or side_by_side(rows, pairs, *a, **b))
+    left = dependencies._after_first_look(rows, dependencies.possible_pairs(rows))
+    assert looks[1] < looks[0] and (2, 1) in looks[0] - looks[1]
+    assert (0, 1) in left and (2, 1) not in left
+
+
 def test_empty_table(spark):
     shared_dir(spark)
     found, breaking = find_dependencies(spark.createDataFrame([], "a string, b long"))
